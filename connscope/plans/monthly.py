@@ -179,3 +179,71 @@ def except_clients(spark: SparkSession, data_dir: str, start=None, end=None, as_
         F.col("a").alias("entries__raw__application__name"),
         F.col("p").alias("entries__raw__platform"),
     ).distinct()
+
+
+# ---------------------------------------------------------------------------
+# Publishing: the history table (partitioned by year and month), the
+# latest-month table and the trends table.
+
+
+class MonthlyTables:
+    """Locations of the monthly history, latest-month and trends tables."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.history = f"{self.root}/drivers_monthly"
+        self.latest = f"{self.root}/drivers_latest_month"
+        self.trends = f"{self.root}/drivers_monthly_trends"
+
+    def read_history(self, spark: SparkSession) -> DataFrame | None:
+        from connscope.streaming.merge import read_table_or_none
+
+        df = read_table_or_none(spark, self.history, list(schemas.MONTHLY_COLUMNS))
+        if df is None:
+            return None
+        return df.withColumns({"m": F.col("m").cast("int"), "y": F.col("y").cast("int")})
+
+
+def publish_months(usage: DataFrame, tables: MonthlyTables, latest_month, trends_start) -> bool:
+    """Replace the months ``usage`` holds in the history, replace the latest-month
+    table with ``latest_month``'s rows (sorted by driver), and rebuild the trends.
+
+    An empty ``usage`` writes nothing.  Returns whether anything was written.
+    """
+    from connscope.sinks import publish, replace_partitions
+
+    spark = usage.sparkSession
+    usage = usage.persist()
+    try:
+        if usage.isEmpty():
+            return False
+        replace_partitions(usage, tables.history, ["y", "m"])
+        lm = to_date(latest_month)
+        latest = usage.where((F.col("y") == lm.year) & (F.col("m") == lm.month)).orderBy("d")
+        publish(latest, tables.latest, skip_empty=False)
+        publish(trends_frame(tables.read_history(spark), trends_start), tables.trends, skip_empty=False)
+        return True
+    finally:
+        usage.unpersist()
+
+
+def refresh_month(spark: SparkSession, data_dir: str, tables: MonthlyTables, month) -> bool:
+    """Monthly entry point for one month: publish its usage, then rebuild the trends.
+
+    Rerunning a month replaces it, never duplicating it.
+    """
+    start = add_months(to_date(month), 0)
+    hs = read_handshakes(spark, table_path(data_dir, "handshakes"))
+    return publish_months(monthly_usage_frame(hs, start, add_months(start, 1)), tables, start, start)
+
+
+def backfill_months(spark: SparkSession, data_dir: str, tables: MonthlyTables, first_month, last_month) -> bool:
+    """Rebuild the history for a range of months in one pass.
+
+    Each month's partition is replaced, so a rerun after a stop (from the
+    first unfinished month or from the start) leaves every month once.  The
+    latest-month table ends with the last month and the trends start there.
+    """
+    hs = read_handshakes(spark, table_path(data_dir, "handshakes"))
+    last = add_months(to_date(last_month), 0)
+    return publish_months(monthly_history_frame(hs, first_month, last), tables, last, last)
