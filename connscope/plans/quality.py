@@ -162,3 +162,10 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     return out.select(
         "period", "rows", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p95", "p99"))]
     )
+
+
+def app_name_variant_groups(spark: SparkSession, data_dir: str, min_length: int = 5) -> DataFrame:
+    """Application names grouped with their spelling variants."""
+    from connscope.operators.variants import variant_groups
+
+    return variant_groups(_hs(spark, data_dir).select(F.col(APP).alias("name")), min_length)
