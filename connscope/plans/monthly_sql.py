@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from connscope import vocab
-from connscope.plans.oracle_fragments import excluded_app_sql, gid_sql, platform_sql, sql_list, ts_utc
+from connscope.plans.oracle_fragments import excluded_app_sql, family_sql, gid_sql, platform_sql, sql_list, ts_utc
 
 
 def monthly_rows_sql(start: str, end: str) -> str:
@@ -43,3 +43,84 @@ def monthly_history_sql(first: str = "2024-01-01", last: str = "2024-09-01") ->
 
 
 MONTHLY_USAGE_SQL = monthly_usage_sql()
+
+
+def _history(first: str = "2024-01-01", last: str = "2024-09-01") -> str:
+    return f"({monthly_history_sql(first, last)})"
+
+
+MONTHLY_TRENDS_SQL = f"""
+SELECT CAST(m AS INTEGER) AS m, CAST(y AS INTEGER) AS y, family AS d,
+       CAST(count(DISTINCT gid) AS BIGINT) AS gid_count, min(ts) AS ts
+FROM (SELECT *, {family_sql('d')} AS family FROM {_history('2024-02-01', '2024-08-01')})
+WHERE ts >= TIMESTAMP '2024-02-01 00:00:00'
+GROUP BY y, m, family"""
+
+EXCEPT_CLIENTS_SQL = f"""
+SELECT DISTINCT ts AS rt, gid AS gid__oid, sv AS mv, processed_date,
+       d AS entries__raw__driver__name, dv AS entries__raw__driver__version,
+       os AS entries__raw__os__name, osa AS entries__raw__os__architecture,
+       osv AS entries__raw__os__version, a AS entries__raw__application__name, p AS entries__raw__platform
+FROM ({monthly_rows_sql('2024-08-01', '2024-09-01')})
+WHERE NOT coalesce(contains(d, 'java') AND (starts_with(dv, '018') OR starts_with(dv, '019'))
+                   AND starts_with(osv, '3T'), false)"""
+
+MONTHLY_ACTIVE_PROJECTS_SQL = f"""
+SELECT y, m, CAST(count(DISTINCT gid) AS BIGINT) AS active_projects,
+       CAST(count(*) AS BIGINT) AS configurations, CAST(count(DISTINCT d) AS BIGINT) AS drivers
+FROM {_history()} GROUP BY y, m"""
+
+DRIVER_VERSION_ADOPTION_SQL = f"""
+WITH h AS (SELECT * FROM {_history()} WHERE gid IS NOT NULL),
+v AS (SELECT y, m, d, dv, count(DISTINCT gid) AS projects FROM h GROUP BY y, m, d, dv),
+t AS (SELECT y, m, d, count(DISTINCT gid) AS driver_projects FROM h GROUP BY y, m, d)
+SELECT v.y, v.m, v.d, v.dv, CAST(projects AS BIGINT) AS projects, CAST(driver_projects AS BIGINT) AS driver_projects,
+       CAST(projects AS DOUBLE) / driver_projects AS share
+FROM v JOIN t ON v.y = t.y AND v.m = t.m AND v.d = t.d"""
+
+LANGUAGE_VERSION_MONTHLY_SQL = f"""
+SELECT y, m, {family_sql('d')} AS family, lver, CAST(count(DISTINCT gid) AS BIGINT) AS projects
+FROM {_history()} WHERE gid IS NOT NULL AND lver IS NOT NULL GROUP BY ALL"""
+
+FRAMEWORK_USAGE_MONTHLY_SQL = f"""
+SELECT y, m, d, fr, CAST(count(DISTINCT gid) AS BIGINT) AS projects,
+       CAST(count(DISTINCT fr_version) AS BIGINT) AS versions
+FROM {_history()} WHERE gid IS NOT NULL AND fr IS NOT NULL GROUP BY y, m, d, fr"""
+
+OS_DISTRIBUTION_MONTHLY_SQL = f"""
+SELECT y, m, os, osa, CAST(count(DISTINCT gid) AS BIGINT) AS projects, CAST(count(*) AS BIGINT) AS configurations
+FROM {_history()} GROUP BY y, m, os, osa"""
+
+SERVER_DRIVER_MATRIX_SQL = f"""
+SELECT y, m, {family_sql('d')} AS family, sv, CAST(count(DISTINCT gid) AS BIGINT) AS projects
+FROM {_history()} GROUP BY ALL"""
+
+PROJECT_CHURN_MONTHLY_SQL = f"""
+WITH pm AS (SELECT DISTINCT gid, y * 12 + m - 1 AS mi FROM {_history()} WHERE gid IS NOT NULL),
+months AS (SELECT unnest(generate_series(2024 * 12 + 1, 2024 * 12 + 8)) AS mi)
+SELECT make_date(CAST(months.mi // 12 AS BIGINT), CAST(months.mi % 12 + 1 AS BIGINT), 1) AS period,
+  (SELECT CAST(count(*) AS BIGINT) FROM pm WHERE pm.mi = months.mi) AS active,
+  (SELECT CAST(count(*) AS BIGINT) FROM pm a WHERE a.mi = months.mi
+     AND NOT EXISTS (SELECT 1 FROM pm b WHERE b.gid = a.gid AND b.mi < months.mi)) AS new,
+  (SELECT CAST(count(*) AS BIGINT) FROM pm a WHERE a.mi = months.mi
+     AND NOT EXISTS (SELECT 1 FROM pm b WHERE b.gid = a.gid AND b.mi = months.mi - 1)
+     AND EXISTS (SELECT 1 FROM pm b WHERE b.gid = a.gid AND b.mi < months.mi - 1)) AS returning,
+  (SELECT CAST(count(*) AS BIGINT) FROM pm a WHERE a.mi = months.mi
+     AND EXISTS (SELECT 1 FROM pm b WHERE b.gid = a.gid AND b.mi = months.mi - 1)) AS retained,
+  (SELECT CAST(count(*) AS BIGINT) FROM pm a WHERE a.mi = months.mi - 1
+     AND NOT EXISTS (SELECT 1 FROM pm b WHERE b.gid = a.gid AND b.mi = months.mi)) AS churned
+FROM months"""
+
+RETENTION_COHORTS_SQL = f"""
+WITH pm AS (SELECT DISTINCT gid, y * 12 + m - 1 AS mi FROM {_history()} WHERE gid IS NOT NULL),
+c AS (SELECT gid, min(mi) AS cohort FROM pm GROUP BY gid),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort),
+grid AS (SELECT cohort, cohort_size, unnest(generate_series(0, 2024 * 12 + 8 - cohort)) AS k FROM sizes)
+SELECT make_date(CAST(grid.cohort // 12 AS BIGINT), CAST(grid.cohort % 12 + 1 AS BIGINT), 1) AS cohort,
+       CAST(k AS INTEGER) AS month_offset, CAST(cohort_size AS BIGINT) AS cohort_size,
+       CAST((SELECT count(*) FROM c JOIN pm USING (gid) WHERE c.cohort = grid.cohort AND pm.mi = grid.cohort + k)
+            AS BIGINT) AS retained
+FROM grid"""
+
+MONTHLY_HISTORY_SQL = monthly_history_sql()
+MONTHLY_REFRESH_SQL = monthly_history_sql("2024-07-01", "2024-08-01")
