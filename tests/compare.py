@@ -56,8 +56,8 @@ def assert_same_rows(left, right, label=""):
         )
 
 
-def assert_matches_sql(df, con, sql, label=""):
+def assert_matches_sql(df, con, sql, label="", allow_empty=False):
     cols, left = rows_of_spark(df)
     right = rows_of_duck(con, sql, cols)
-    assert left, f"{label}: empty result"
+    assert left or allow_empty, f"{label}: empty result"
     assert_same_rows(left, right, label)
