@@ -147,27 +147,27 @@ def too_late(rt: str = "rt", processed: str = "processed_date") -> F.Column:
 
 def stream_hourly_into(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
                        trigger: dict | None = None):
-    """Per (hour, family, project) running handshake counts from Spark's state store.
+    """Per micro-batch, partial handshake counts per (hour, family, project).
 
     Rows beyond the lateness bound are dropped by a column rule, so the
-    result does not depend on arrival order.  The state store emits the
-    updated running totals each batch; they replace the stored values, which
-    is idempotent under replay.
+    result does not depend on arrival order.  Each batch's partial counts
+    go to a folder named by its epoch, overwritten if the epoch is replayed
+    after a failure, so every batch counts exactly once; the hourly report
+    sums the partials.  No state store and no table rewrite per batch.
     """
     base = root.rstrip("/")
-    stream = _stream(spark, source, schemas.HANDSHAKES, files_per_trigger)
-    kept = stream.where(in_names(F.col("entries__raw__driver__name"), vocab.MONTHLY_DRIVERS) & ~too_late())
-    counts = kept.groupBy(
-        F.date_trunc("hour", F.col("rt")).alias("window_start"),
-        driver_family(F.col("entries__raw__driver__name")).alias("family"),
-        F.col("gid__oid").alias("gid"),
-    ).agg(F.count(F.lit(1)).alias("handshakes"))
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        updates = batch.withColumn("date", F.to_date("window_start"))
-        merge_into(updates, f"{base}/hourly", ["date", "window_start", "family", "gid"], {"handshakes": "max"}, ["date"])
+    def append(batch: DataFrame, epoch: int) -> None:
+        kept = batch.where(in_names(F.col("entries__raw__driver__name"), vocab.MONTHLY_DRIVERS) & ~too_late())
+        partial = kept.groupBy(
+            F.date_trunc("hour", F.col("rt")).alias("window_start"),
+            driver_family(F.col("entries__raw__driver__name")).alias("family"),
+            F.col("gid__oid").alias("gid"),
+        ).agg(F.count(F.lit(1)).alias("handshakes"))
+        partial.write.mode("overwrite").parquet(f"{base}/hourly/epoch={epoch}")
 
-    return _run(counts, upsert, f"{base}/_checkpoints/hourly", output_mode="update", trigger=trigger)
+    stream = _stream(spark, source, schemas.HANDSHAKES, files_per_trigger)
+    return _run(stream, append, f"{base}/_checkpoints/hourly", trigger=trigger)
 
 
 def read_hourly(spark: SparkSession, root: str) -> DataFrame:
