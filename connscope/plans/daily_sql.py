@@ -1,9 +1,9 @@
-"""DuckDB reference queries for the daily tables, from the nested documents."""
+"""DuckDB check queries for the daily tables, from the nested documents."""
 
 from __future__ import annotations
 
 from connscope import vocab
-from connscope.plans.oracle_fragments import internal_app_sql, platform_sql, sql_list, ts_utc
+from connscope.plans.sql_fragments import internal_app_sql, platform_sql, sql_list, ts_utc
 
 
 def entry_rows_sql(start: str = "2024-01-01", end: str = "2024-10-08") -> str:

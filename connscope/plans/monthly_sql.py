@@ -1,9 +1,9 @@
-"""DuckDB reference queries for the monthly reports."""
+"""DuckDB check queries for the monthly reports."""
 
 from __future__ import annotations
 
 from connscope import vocab
-from connscope.plans.oracle_fragments import excluded_app_sql, family_sql, gid_sql, platform_sql, sql_list, ts_utc
+from connscope.plans.sql_fragments import excluded_app_sql, family_sql, gid_sql, platform_sql, sql_list, ts_utc
 
 
 def monthly_rows_sql(start: str, end: str) -> str:

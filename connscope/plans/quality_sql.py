@@ -1,10 +1,10 @@
-"""DuckDB reference queries for the data-quality, ingest, lifecycle and streaming reports."""
+"""DuckDB check queries for the data-quality, ingest, lifecycle and streaming reports."""
 
 from __future__ import annotations
 
 from connscope import vocab
 from connscope.functions.platform import MONTHLY
-from connscope.plans.oracle_fragments import family_sql, gid_sql, internal_app_sql, platform_sql, sql_list, ts_utc
+from connscope.plans.sql_fragments import family_sql, gid_sql, internal_app_sql, platform_sql, sql_list, ts_utc
 
 FLAT = ("gid__oid, mv, processed_date, entries__raw__driver__name, entries__raw__driver__version, "
         "entries__raw__os__name, entries__raw__os__architecture, entries__raw__os__version, "

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference queries that state what the jobs return.
+"""Shared pieces of the DuckDB check queries that state what the jobs return.
 
-The reference queries run on DuckDB over the same Parquet tables, each
+The check queries run on DuckDB over the same Parquet tables, each
 registered as a view under its table name.  They are written independently
 of the Spark plans and serve as their tests.
 """
