@@ -36,14 +36,22 @@ def active_projects(history: DataFrame) -> DataFrame:
 
 
 def driver_version_adoption(history: DataFrame) -> DataFrame:
-    """Share of each driver's monthly projects that run each driver version."""
-    h = history.where(F.col("gid").isNotNull())
-    per_version = h.groupBy("y", "m", "d", "dv").agg(F.countDistinct("gid").alias("projects"))
-    per_driver = h.groupBy("y", "m", "d").agg(F.countDistinct("gid").alias("driver_projects"))
-    return per_version.join(per_driver, ["y", "m", "d"]).select(
-        "y", "m", "d", "dv", "projects", "driver_projects",
-        (F.col("projects") / F.col("driver_projects")).cast("double").alias("share"),
+    """Share of each driver's monthly projects that run each driver version.
+
+    One pass: after reducing to distinct (month, driver, version, project),
+    each project's smallest version marks it once per driver, so the
+    driver's distinct projects are a sum of markers.  The windows run over
+    one project's versions, then over one driver's version rows.
+    """
+    pairs = history.where(F.col("gid").isNotNull()).select("y", "m", "d", "dv", "gid").distinct()
+    first = F.row_number().over(Window.partitionBy("y", "m", "d", "gid").orderBy(F.col("dv").asc_nulls_first())) == 1
+    per_version = pairs.withColumn("first", first.cast("long")).groupBy("y", "m", "d", "dv").agg(
+        F.count(F.lit(1)).alias("projects"), F.sum("first").alias("firsts")
     )
+    driver_projects = F.sum("firsts").over(Window.partitionBy("y", "m", "d"))
+    return per_version.select(
+        "y", "m", "d", "dv", "projects", driver_projects.cast("long").alias("driver_projects"),
+    ).withColumn("share", (F.col("projects") / F.col("driver_projects")).cast("double"))
 
 
 def language_versions(history: DataFrame) -> DataFrame:
@@ -97,36 +105,31 @@ def churn(history: DataFrame, first_month, last_month) -> DataFrame:
     One row per month after the first: a project active this month is
     retained (also active last month), returning (active some earlier month
     but not last month) or new; churned counts last month's projects that
-    are not active this month.
+    are not active this month.  One pass: each (project, month) emits its
+    status for that month and, when the project skips the next month, a
+    churn event for it; one aggregation counts both.
     """
     first, last = to_date(first_month), to_date(last_month)
     pm = project_months(history)
     w = Window.partitionBy("gid").orderBy("mi")
-    flagged = pm.select(
-        "gid", "mi", F.lag("mi").over(w).alias("prev"), F.lead("mi").over(w).alias("next")
-    )
-    status = flagged.select(
-        "mi",
-        F.when(F.col("prev").isNull(), "new")
-        .when(F.col("prev") == F.col("mi") - 1, "retained")
-        .otherwise("returning")
-        .alias("status"),
+    flagged = pm.select("mi", F.lag("mi").over(w).alias("prev"), F.lead("mi").over(w).alias("next"))
+    prev, nxt = F.col("prev"), F.col("next")
+    status = (
+        F.when(prev.isNull(), "new").when(prev == F.col("mi") - 1, "retained").otherwise("returning")
     )
-    counts = status.groupBy("mi").agg(
-        F.count(F.lit(1)).alias("active"),
-        F.count_if(F.col("status") == "new").alias("new"),
-        F.count_if(F.col("status") == "returning").alias("returning"),
-        F.count_if(F.col("status") == "retained").alias("retained"),
+    churn_event = F.when(
+        nxt.isNull() | (nxt != F.col("mi") + 1), F.struct((F.col("mi") + 1).alias("mi"), F.lit("churned").alias("kind"))
     )
-    churned = (
-        flagged.where(F.col("next").isNull() | (F.col("next") != F.col("mi") + 1))
-        .select((F.col("mi") + 1).alias("mi"))
-        .groupBy("mi")
-        .agg(F.count(F.lit(1)).alias("churned"))
+    events = flagged.select(
+        F.explode(F.array_compact(F.array(F.struct(F.col("mi"), status.alias("kind")), churn_event))).alias("e")
+    ).select("e.mi", "e.kind")
+    counts = events.groupBy("mi").agg(
+        F.count_if(F.col("kind") != "churned").alias("active"),
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("new", "returning", "retained", "churned")],
     )
     spark = history.sparkSession
     spine = _month_spine(spark, add_months(first, 1), last)
-    out = spine.join(counts, "mi", "left").join(churned, "mi", "left")
+    out = spine.join(counts, "mi", "left")
     return out.select(
         _index_to_date(F.col("mi")).alias("period"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("active", "new", "returning", "retained", "churned")],
@@ -135,24 +138,28 @@ def churn(history: DataFrame, first_month, last_month) -> DataFrame:
 
 def retention_cohorts(history: DataFrame, last_month) -> DataFrame:
     """Cohort retention: of the projects first seen in a month, how many are
-    active at each later offset up to ``last_month`` (zero counts included)."""
+    active at each later offset up to ``last_month`` (zero counts included).
+
+    One pass: counts per (cohort, offset) are gathered into one map per
+    cohort, which holds at most one entry per month of the range, and the
+    offsets are then generated from it.
+    """
     last = to_date(last_month)
     last_idx = last.year * 12 + last.month - 1
     pm = project_months(history)
     with_cohort = pm.withColumn("cohort", F.min("mi").over(Window.partitionBy("gid")))
     retained = (
-        with_cohort.select("cohort", (F.col("mi") - F.col("cohort")).alias("month_offset"))
-        .groupBy("cohort", "month_offset")
-        .agg(F.count(F.lit(1)).alias("retained"))
+        with_cohort.select("cohort", (F.col("mi") - F.col("cohort")).alias("k"))
+        .groupBy("cohort", "k")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    sizes = retained.where(F.col("month_offset") == 0).select("cohort", F.col("retained").alias("cohort_size"))
-    # Cohorts are months, so the spine has at most one row per month pair of the range.
-    spine = sizes.select(
-        "cohort", "cohort_size", F.explode(F.sequence(F.lit(0), F.lit(last_idx) - F.col("cohort"))).alias("month_offset")
+    per_cohort = retained.groupBy("cohort").agg(F.map_from_entries(F.collect_list(F.struct("k", "n"))).alias("by_k"))
+    grid = per_cohort.select(
+        "cohort", "by_k", F.explode(F.sequence(F.lit(0), F.lit(last_idx) - F.col("cohort"))).alias("month_offset")
     )
-    return spine.join(retained, ["cohort", "month_offset"], "left").select(
+    return grid.select(
         _index_to_date(F.col("cohort")).alias("cohort"),
         F.col("month_offset").cast("int").alias("month_offset"),
-        F.col("cohort_size").cast("long").alias("cohort_size"),
-        F.coalesce(F.col("retained"), F.lit(0)).cast("long").alias("retained"),
+        F.col("by_k")[F.lit(0)].cast("long").alias("cohort_size"),
+        F.coalesce(F.col("by_k")[F.col("month_offset")], F.lit(0)).cast("long").alias("retained"),
     )

@@ -46,19 +46,45 @@ def org_status(active: DataFrame, projects: DataFrame, month_end_revenue: DataFr
     )
 
 
-def free_paid_counts(status: DataFrame, month, tool: str) -> DataFrame:
-    """The one-row report for ``tool``: paid and free organisations in total and among tool users."""
-    s = add_months(to_date(month), 0)
+COUNTS = ("num_paid_orgs_tool_usage", "num_free_orgs_tool_usage", "num_paid_orgs_total", "num_free_orgs_total")
+
+
+def free_paid_wide(status: DataFrame, month, tool_names, by: str | None = None) -> DataFrame:
+    """Every tool's paid and free counts in one aggregation over the organisations.
+
+    With ``by`` the counts are per value of that column (a month), and the
+    report month is taken from it; otherwise one row for ``month``.
+    """
     known = F.col("org_id").isNotNull()
-    used = F.col(f"uses_{tool}")
-    return status.agg(
-        F.when(F.max(used), ts_literal(s)).alias("month"),
-        F.count_if(known & F.col("paid") & used).alias("num_paid_orgs_tool_usage"),
-        F.count_if(known & ~F.col("paid") & used).alias("num_free_orgs_tool_usage"),
-        F.count_if(known & F.col("paid")).alias("num_paid_orgs_total"),
-        F.count_if(known & ~F.col("paid")).alias("num_free_orgs_total"),
-    ).select(
-        "month",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in (
-            "num_paid_orgs_tool_usage", "num_free_orgs_tool_usage", "num_paid_orgs_total", "num_free_orgs_total")],
+    paid = F.col("paid")
+    month_value = F.col(by).cast("timestamp") if by else ts_literal(add_months(to_date(month), 0))
+    aggs = [F.count_if(known & paid).alias("num_paid_orgs_total"), F.count_if(known & ~paid).alias("num_free_orgs_total")]
+    for t in tool_names:
+        used = F.col(f"uses_{t}")
+        aggs += [
+            F.max(used).alias(f"{t}__any"),
+            F.count_if(known & paid & used).alias(f"{t}__num_paid_orgs_tool_usage"),
+            F.count_if(known & ~paid & used).alias(f"{t}__num_free_orgs_tool_usage"),
+        ]
+    grouped = status.groupBy(by) if by else status.groupBy()
+    return grouped.agg(*aggs).withColumn("_month", month_value)
+
+
+def tool_columns(wide: DataFrame, tool: str) -> DataFrame:
+    """One tool's report row from the wide counts: ``month`` is set only when the tool was used."""
+    return wide.select(
+        F.when(F.coalesce(F.col(f"{tool}__any"), F.lit(False)), F.col("_month")).alias("month"),
+        *[F.coalesce(F.col(f"{tool}__{c}" if "tool_usage" in c else c), F.lit(0)).cast("long").alias(c) for c in COUNTS],
     )
+
+
+def stack_tools(wide: DataFrame, tool_names, keep) -> DataFrame:
+    """Wide per-tool counts as one row per tool (a projection, no join or shuffle)."""
+    rows = F.array(*[
+        F.struct(F.lit(t).alias("tool"), *[c.alias(n) for c, n in zip(
+            [F.when(F.coalesce(F.col(f"{t}__any"), F.lit(False)), F.col("_month"))]
+            + [F.col(f"{t}__{c}" if "tool_usage" in c else c) for c in COUNTS],
+            ("month",) + COUNTS)])
+        for t in tool_names
+    ])
+    return wide.select(*keep, F.explode(rows).alias("r")).select(*keep, "r.*")

@@ -45,14 +45,16 @@ def trailing_revenue_series(spark: SparkSession, data_dir: str, month=None, as_o
 def free_paid_reports(spark: SparkSession, data_dir: str, month, tool_names=None) -> dict[str, DataFrame]:
     """The one-row free-versus-paid report of each tool for ``month``.
 
-    Activity, organisations and revenue are computed once and shared by
-    every tool's report.
+    Activity, organisations and revenue are computed once, and one
+    aggregation produces every tool's counts; each tool's report selects
+    its columns from that single row.
     """
     tool_map = {t: vocab.TOOLS[t] for t in (tool_names or vocab.TOOLS)}
     rows, projects, billing = _inputs(spark, data_dir)
     active = tools.active_project_tools(rows, month, tool_map)
     status = tools.org_status(active, projects, revenue.revenue_at_month_end(billing, month), tool_map)
-    return {t: tools.free_paid_counts(status, month, t) for t in tool_map}
+    wide = tools.free_paid_wide(status, month, list(tool_map))
+    return {t: tools.tool_columns(wide, t) for t in tool_map}
 
 
 def _one_tool(spark, data_dir, tool, as_of, month=None):
@@ -143,25 +145,13 @@ def tool_free_paid_history(spark: SparkSession, data_dir: str, as_of=defaults.AS
     status = per_org.join(rev, ["org_id", "period"], "left").withColumn(
         "paid", F.coalesce(F.col("last_30_days"), F.lit(0)) > 0
     )
-    known = F.col("org_id").isNotNull()
-    parts = []
-    for t in tool_map:
-        used = F.col(f"uses_{t}")
-        parts.append(
-            status.groupBy("period").agg(
-                F.when(F.max(used), F.col("period").cast("timestamp")).alias("month"),
-                F.count_if(known & F.col("paid") & used).alias("num_paid_orgs_tool_usage"),
-                F.count_if(known & ~F.col("paid") & used).alias("num_free_orgs_tool_usage"),
-                F.count_if(known & F.col("paid")).alias("num_paid_orgs_total"),
-                F.count_if(known & ~F.col("paid")).alias("num_free_orgs_total"),
-            ).select(F.lit(t).alias("tool"), "period", *REPORT_COLUMNS)
-        )
-    got = reduce(DataFrame.unionByName, parts)
+    wide = tools.free_paid_wide(status, None, list(tool_map), by="period")
+    long = tools.stack_tools(wide, list(tool_map), keep=["period"])
     # Months without any active customer project still report one row of zeros.
     spine = spark.createDataFrame(
         [(t, m) for t in tool_map for m in _months(first, last)], "tool string, period date"
     )
-    out = F.broadcast(spine).join(got, ["tool", "period"], "left")
+    out = F.broadcast(spine).join(long, ["tool", "period"], "left")
     return out.select(
         "tool", "period", "month",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in REPORT_COLUMNS[1:]],
@@ -182,8 +172,11 @@ def tool_weekly_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = weekly.join(tools.customer_projects(projects), "gid")
     used = F.array(*[F.when(F.col(t), F.lit(t)) for t in vocab.TOOLS])
     exploded = joined.select("gid", "org_id", "week", F.explode(F.array_compact(used)).alias("tool"))
-    return exploded.groupBy("tool", "week").agg(
-        F.countDistinct("gid").alias("projects"), F.countDistinct("org_id").alias("orgs")
+    # Each project has one organisation, so projects per org add up; counting
+    # in two levels needs no row expansion for two distinct counts.
+    per_org = exploded.groupBy("tool", "week", "org_id").agg(F.count(F.lit(1)).alias("projects"))
+    return per_org.groupBy("tool", "week").agg(
+        F.sum("projects").cast("long").alias("projects"), F.count("org_id").alias("orgs")
     )
 
 
@@ -198,11 +191,14 @@ def connector_adoption_by_plan(spark: SparkSession, data_dir: str, as_of=default
     joined = used.join(tools.customer_projects(projects), "gid").where(F.col("org_id").isNotNull())
     rev = revenue.revenue_at_month_end(billing, month).select("org_id", "last_30_days")
     plan = F.when(F.coalesce(F.col("last_30_days"), F.lit(0)) > 0, "paid").otherwise("free")
-    return (
+    per_org = (
         joined.join(rev, "org_id", "left")
         .withColumn("plan", plan)
-        .groupBy("connector", "plan")
-        .agg(F.countDistinct("gid").alias("projects"), F.countDistinct("org_id").alias("orgs"))
+        .groupBy("connector", "plan", "org_id")
+        .agg(F.count(F.lit(1)).alias("projects"))
+    )
+    return per_org.groupBy("connector", "plan").agg(
+        F.sum("projects").cast("long").alias("projects"), F.count("org_id").alias("orgs")
     )
 
 
