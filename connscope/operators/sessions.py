@@ -12,14 +12,17 @@ def sessions(rows: DataFrame, keys, ts: str = "ts", gap_minutes: int = 30) -> Da
 
     A session is a maximal run in which each event is at most the gap after
     the previous one (exactly the gap continues it).  Two levels keep a hot
-    key from landing in one task: sessions are first built per key and UTC
-    day with Spark's session windows, which spreads a busy key over its
-    days; then the day-level sessions of each key, far fewer than its
-    events, are chained across midnight with a lag window.
+    key from landing in one task: sessions are first built per key and time
+    slot of one gap's length with Spark's session windows, which spreads a
+    busy key over all its slots (Spark merges session windows only after
+    the shuffle, so the slot bounds what one task receives); then the
+    slot-level sessions of each key, at most about one per slot and never
+    more than its events, are chained across slot edges with a lag window.
     """
     keys = list(keys)
     gap = f"{gap_minutes} minutes"
-    day_level = rows.groupBy(*keys, F.to_date(ts).alias("_day"), F.session_window(ts, gap)).agg(
+    slot = F.floor(F.unix_seconds(F.col(ts)) / F.lit(60 * gap_minutes))
+    slot_level = rows.groupBy(*keys, slot.alias("_slot"), F.session_window(ts, gap)).agg(
         F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("handshakes")
     )
     w = Window.partitionBy(*keys).orderBy("session_start")
@@ -27,7 +30,7 @@ def sessions(rows: DataFrame, keys, ts: str = "ts", gap_minutes: int = 30) -> Da
     starts = F.when(
         prev_end.isNull() | (F.col("session_start") > prev_end + F.expr(f"INTERVAL {gap_minutes} MINUTES")), 1
     ).otherwise(0)
-    numbered = day_level.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(w))
+    numbered = slot_level.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(w))
     return numbered.groupBy(*keys, "_sid").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
