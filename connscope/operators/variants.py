@@ -15,9 +15,11 @@ keys, each a SHA-256 digest:
   shorter one, so each deletion is joined to the set of normal forms.
 
 Components come from iterative minimum-label propagation over those links,
-cutting lineage with a reliable checkpoint each round; each round is one
-join and one aggregation, and the number of rounds grows with the
-diameter of a component, not with the data.
+cutting lineage with a reliable checkpoint each round.  Each round a
+vertex takes the smallest of its own label, its neighbours' labels and its
+label's own label (pointer jumping), so a long chain of variants converges
+in about logarithmically many rounds of its length; the number of rounds
+does not grow with the data.
 """
 
 from __future__ import annotations
@@ -68,7 +70,10 @@ def connected_min_labels(vertices: DataFrame, links: DataFrame, max_rounds: int
     labels = vertices.select(F.col("norm").alias("v"), F.col("norm").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = links.join(labels, links.src == labels.v).select(F.col("dst").alias("v"), "label")
-        new = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
+        parent = labels.select("v", F.col("label").alias("p")).join(
+            labels.select(F.col("v").alias("p"), F.col("label").alias("label")), "p"
+        ).select("v", "label")
+        new = labels.unionByName(offered).unionByName(parent).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():

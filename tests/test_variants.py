@@ -57,3 +57,16 @@ def test_matches_brute_force_on_sample_names(spark, small_dir):
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = sorted(tuple(r) for r in variant_groups(df).select("name", "group_name", "rows").collect())
     assert got == brute_force(names)
+
+
+def test_a_long_chain_of_single_edits_is_one_group(spark):
+    # Each name differs from the next in one character, so only the chain joins them.
+    s = list("a" * 12)
+    chain = ["".join(s)]
+    for i in range(12):
+        s[i] = "b"
+        chain.append("".join(s))
+    names = spark.createDataFrame([(c,) for c in chain + ["zzzzzzzzzzzz"]], "name string")
+    got = {r["name"]: r["group_name"] for r in variant_groups(names).collect()}
+    assert {got[c] for c in chain} == {"a" * 12}
+    assert got["zzzzzzzzzzzz"] == "zzzzzzzzzzzz"
