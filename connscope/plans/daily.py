@@ -111,11 +111,20 @@ class DailyTables:
 
 
 def high_water_mark(spark: SparkSession, tables: DailyTables):
-    """Newest ``ts`` stored in the external table, or None when it is empty."""
+    """Newest ``ts`` stored in the external table, or None when it is empty.
+
+    The day partitions are taken from ``ts``, so the newest ``ts`` lies in
+    the newest day: that day is found from the partition values alone, and
+    only its files are read for ``ts``.
+    """
     ext = tables.read(spark, "external")
     if ext is None:
         return None
-    return ext.agg(F.max("ts")).first()[0]
+    day = F.make_date(*[F.col(c) for c in DAY_PARTITIONS])
+    newest = ext.agg(F.max(day)).first()[0]
+    if newest is None:
+        return None
+    return ext.where(day == F.lit(newest)).agg(F.max("ts")).first()[0]
 
 
 def pending_days(spark: SparkSession, tables: DailyTables, as_of, initial_start) -> tuple[date, date]:
