@@ -57,3 +57,14 @@ def driver_family(d: Column, families=vocab.FAMILIES) -> Column:
 def revenue_category(sku: Column, support_sku: str = vocab.SUPPORT_SKU) -> Column:
     """'support' for the support SKU (exact), else 'infrastructure', NULL included."""
     return F.when(sku == support_sku, F.lit("support")).otherwise(F.lit("infrastructure"))
+
+
+def connector_tags(d: Column, a: Column) -> Column:
+    """The connectors a handshake belongs to, as an array: Spark and Kafka by
+    driver name, the BI connector (``bic``) by application name.  A handshake
+    can belong to two connectors."""
+    return F.array_compact(F.array(
+        F.when(in_names(d, vocab.SPARK), F.lit("spark")),
+        F.when(in_names(d, vocab.KAFKA), F.lit("kafka")),
+        F.when(in_names(a, vocab.BIC_APPS), F.lit("bic")),
+    ))

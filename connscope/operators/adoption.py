@@ -89,3 +89,44 @@ def bi_connector_toggles(history: DataFrame) -> DataFrame:
         .where(F.col("prev").isNotNull() & (F.col("prev") != F.col("bi_connector")))
         .select("cluster_id", "date", F.col("bi_connector").alias("enabled"))
     )
+
+
+def connector_retention(used: DataFrame, first_month, last_month, horizons: int = 3) -> DataFrame:
+    """Monthly cohorts of connector adopters and how many keep using it.
+
+    ``used`` holds one row per (connector, gid, ts) use.  A project's cohort
+    for a connector is the first month it is seen using it, over all rows up
+    to ``last_month`` (earlier months included, so a project already using
+    the connector before ``first_month`` is not new).  For cohorts from
+    ``first_month`` to ``last_month``: the cohort size and, for each offset
+    k in 1..``horizons``, the cohort's projects that use the connector in
+    month cohort + k; null where that month lies after ``last_month``.
+
+    One pass: uses are reduced to distinct (connector, project, month), the
+    cohort is a minimum over one project's months (a window of at most one
+    row per month), and a single aggregation counts every offset.
+    """
+    first, last = to_date(first_month), to_date(last_month)
+    first_idx, last_idx = first.year * 12 + first.month - 1, last.year * 12 + last.month - 1
+    mi = F.year("ts") * 12 + F.month("ts") - 1
+    months = (
+        used.where(F.col("gid").isNotNull() & F.col("connector").isNotNull() & F.col("ts").isNotNull())
+        .select("connector", "gid", mi.alias("mi"))
+        .where(F.col("mi") <= F.lit(last_idx))
+        .distinct()
+    )
+    with_cohort = months.withColumn("cohort", F.min("mi").over(Window.partitionBy("connector", "gid")))
+    offset = F.col("mi") - F.col("cohort")
+    counts = (
+        with_cohort.where(F.col("cohort") >= F.lit(first_idx))
+        .groupBy("connector", "cohort")
+        .agg(*[F.count_if(offset == k).alias(f"k{k}") for k in range(horizons + 1)])
+    )
+    observable = [
+        F.when(F.col("cohort") + k <= F.lit(last_idx), F.col(f"k{k}").cast("long")).alias(f"retained_{k}")
+        for k in range(1, horizons + 1)
+    ]
+    cohort_date = F.make_date((F.col("cohort") / 12).cast("int"), (F.col("cohort") % 12 + 1).cast("int"), F.lit(1))
+    return counts.select(
+        "connector", cohort_date.alias("cohort"), F.col("k0").cast("long").alias("cohort_size"), *observable
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connscope import vocab
-from connscope.functions.apps import in_names
+from connscope.functions.apps import connector_tags, in_names
 from connscope.functions.calendar import last_complete_months, recent_weeks_start, ts_literal
 from connscope.operators import adoption, filters
 from connscope.plans import defaults
@@ -87,6 +87,19 @@ def kafka_sink_source_monthly(spark: SparkSession, data_dir: str, since=defaults
 
 
 # Published table name -> report.
+def connector_uses(rows: DataFrame) -> DataFrame:
+    """One row per (connector, handshake)."""
+    return rows.select("gid", "ts", F.explode(connector_tags(F.col("d"), F.col("a"))).alias("connector"))
+
+
+def connector_retention(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
+                        last_month=defaults.HISTORY_LAST_MONTH, horizons: int = 3) -> DataFrame:
+    """Of the projects that start using each connector in a month, how many still
+    use it one, two and three months later."""
+    uses = connector_uses(_rows(spark, data_dir))
+    return adoption.connector_retention(uses, first_month, last_month, horizons)
+
+
 CONNECTOR_TABLES = (
     ("spark_monthly_new_vs_existing", spark_new_vs_existing),
     ("kafka_monthly_new_vs_existing", kafka_new_vs_existing),

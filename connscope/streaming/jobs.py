@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connscope import schemas, vocab
-from connscope.functions.apps import driver_family, in_names, is_internal_app
+from connscope.functions.apps import connector_tags, driver_family, in_names, is_internal_app
 from connscope.functions.calendar import week_start
 from connscope.functions.ids import normalized_gid
 from connscope.operators.enrich import enrich_platform
@@ -188,13 +188,8 @@ def stream_hourly_active_projects(spark: SparkSession, data_dir: str, root: str
 
 def connector_rows(batch: DataFrame) -> DataFrame:
     """One row per (connector, handshake): a handshake can belong to two connectors."""
-    d, a = F.col("entries__raw__driver__name"), F.col("entries__raw__application__name")
-    tags = F.array(
-        F.when(in_names(d, vocab.SPARK), F.lit("spark")),
-        F.when(in_names(d, vocab.KAFKA), F.lit("kafka")),
-        F.when(in_names(a, vocab.BIC_APPS), F.lit("bic")),
-    )
-    return batch.select(F.explode(F.array_compact(tags)).alias("connector"), F.col("gid__oid").alias("gid"), "rt")
+    tags = connector_tags(F.col("entries__raw__driver__name"), F.col("entries__raw__application__name"))
+    return batch.select(F.explode(tags).alias("connector"), F.col("gid__oid").alias("gid"), "rt")
 
 
 def stream_connector_weekly_into(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
