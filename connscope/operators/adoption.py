@@ -130,3 +130,37 @@ def connector_retention(used: DataFrame, first_month, last_month, horizons: int
     return counts.select(
         "connector", cohort_date.alias("cohort"), F.col("k0").cast("long").alias("cohort_size"), *observable
     )
+
+
+def version_upgrade_lag(rows: DataFrame) -> DataFrame:
+    """How fast projects take up each driver version.
+
+    Per (driver ``d``, version ``dv``): ``first_seen``, the version's first
+    handshake from any project; ``projects`` that ever used it; how many of
+    them first used it within 30 and within 90 days of ``first_seen``; and
+    the mean and largest lag in UTC calendar days.
+
+    Rows are first reduced to each project's first use of a version.  The
+    version's first sighting is a separate aggregation with one row per
+    version, joined back, so a version used by most projects is never
+    gathered into one window partition.
+    """
+    firsts = (
+        rows.where(F.col("gid").isNotNull() & F.col("d").isNotNull() & F.col("dv").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("d", "dv", "gid")
+        .agg(F.min("ts").alias("first_use"))
+    )
+    versions = firsts.groupBy("d", "dv").agg(F.min("first_use").alias("first_seen"))
+    lag = F.datediff(F.to_date("first_use"), F.to_date("first_seen"))
+    return (
+        firsts.join(versions, ["d", "dv"])
+        .withColumn("lag", lag)
+        .groupBy("d", "dv", "first_seen")
+        .agg(
+            F.count(F.lit(1)).alias("projects"),
+            F.count_if(F.col("lag") <= 30).alias("within_30_days"),
+            F.count_if(F.col("lag") <= 90).alias("within_90_days"),
+            F.avg("lag").cast("double").alias("mean_lag_days"),
+            F.max("lag").cast("int").alias("max_lag_days"),
+        )
+    )

@@ -1,13 +1,17 @@
-"""Reports computed from the monthly history of customer-application configurations."""
+"""Reports on customer-application usage over the months: most from the monthly
+history of configurations, and the version upgrade lag from the handshakes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from connscope.functions.ids import normalized_gid
+from connscope.operators import adoption, filters
 from connscope.operators import history as hist
 from connscope.plans import defaults
 from connscope.plans.monthly import monthly_history
+from connscope.sources import canonical_from_flat, read_handshakes, table_path
 
 
 def _h(spark, data_dir, first, last) -> DataFrame:
@@ -65,3 +69,11 @@ def retention_cohorts(spark: SparkSession, data_dir: str, first_month=defaults.H
                       last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
     """Cohort retention matrix over the monthly history."""
     return hist.retention_cohorts(_h(spark, data_dir, first_month, last_month), last_month)
+
+
+def driver_upgrade_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and version of the product's drivers: when it first appeared
+    among customer applications and how many days projects took to start using it."""
+    rows = canonical_from_flat(read_handshakes(spark, table_path(data_dir, "handshakes")))
+    rows = filters.customer_apps(filters.drivers(rows)).withColumn("gid", normalized_gid(F.col("gid")))
+    return adoption.version_upgrade_lag(rows)

@@ -124,3 +124,19 @@ FROM grid"""
 
 MONTHLY_HISTORY_SQL = monthly_history_sql()
 MONTHLY_REFRESH_SQL = monthly_history_sql("2024-07-01", "2024-08-01")
+
+DRIVER_UPGRADE_LAG_SQL = f"""
+WITH r AS (
+  SELECT {ts_utc()} AS ts, entries__raw__driver__name AS d, entries__raw__driver__version AS dv,
+         {gid_sql('gid__oid')} AS gid
+  FROM handshakes
+  WHERE entries__raw__driver__name IN {sql_list(vocab.MONTHLY_DRIVERS)}
+    AND (entries__raw__application__name IS NULL OR NOT {excluded_app_sql('entries__raw__application__name')})),
+f AS (SELECT d, dv, gid, min(ts) AS first_use FROM r
+      WHERE gid IS NOT NULL AND dv IS NOT NULL AND ts IS NOT NULL GROUP BY d, dv, gid),
+l AS (SELECT *, min(first_use) OVER (PARTITION BY d, dv) AS first_seen FROM f),
+g AS (SELECT *, CAST(first_use AS DATE) - CAST(first_seen AS DATE) AS lag FROM l)
+SELECT d, dv, first_seen, CAST(count(*) AS BIGINT) AS projects,
+       CAST(count_if(lag <= 30) AS BIGINT) AS within_30_days, CAST(count_if(lag <= 90) AS BIGINT) AS within_90_days,
+       CAST(avg(lag) AS DOUBLE) AS mean_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM g GROUP BY d, dv, first_seen"""
