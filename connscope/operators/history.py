@@ -93,6 +93,37 @@ def project_months(history: DataFrame) -> DataFrame:
     return history.where(F.col("gid").isNotNull()).select("gid", _month_index().alias("mi")).distinct()
 
 
+def driver_family_switches(history: DataFrame) -> DataFrame:
+    """Projects that change driver family between two of their active months.
+
+    For each project and each of its active months after its first, compared
+    with its previous active month: ``from_families``, the families it no
+    longer uses, and ``to_families``, the ones it newly uses, both sorted.
+    A row is a switch only when both are non-empty.  A project-month's set
+    holds at most one entry per driver family, and the window runs over
+    one row per project and month.
+    """
+    h = history.where(F.col("gid").isNotNull() & F.col("d").isNotNull())
+    sets = h.groupBy("gid", _month_index().alias("mi")).agg(
+        F.array_sort(F.collect_set(driver_family(F.col("d")))).alias("families")
+    )
+    w = Window.partitionBy("gid").orderBy("mi")
+    paired = sets.select(
+        "gid", "mi", "families", F.lag("mi").over(w).alias("prev_mi"), F.lag("families").over(w).alias("prev")
+    ).where(F.col("prev").isNotNull())
+    changes = paired.select(
+        "gid", "mi", "prev_mi",
+        F.array_sort(F.array_except("prev", "families")).alias("from_families"),
+        F.array_sort(F.array_except("families", "prev")).alias("to_families"),
+    )
+    return changes.where((F.size("from_families") > 0) & (F.size("to_families") > 0)).select(
+        "gid",
+        _index_to_date(F.col("prev_mi")).alias("previous_period"),
+        _index_to_date(F.col("mi")).alias("period"),
+        "from_families", "to_families",
+    )
+
+
 def _month_spine(spark, first: date, last: date) -> DataFrame:
     # One row per reporting month: its size is set by the parameters, not the data.
     idx = [(m.year * 12 + m.month - 1,) for m in month_range(first, last)]

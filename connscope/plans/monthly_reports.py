@@ -77,3 +77,10 @@ def driver_upgrade_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = canonical_from_flat(read_handshakes(spark, table_path(data_dir, "handshakes")))
     rows = filters.customer_apps(filters.drivers(rows)).withColumn("gid", normalized_gid(F.col("gid")))
     return adoption.version_upgrade_lag(rows)
+
+
+def project_driver_switches(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
+                            last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
+    """Customer projects that move from one driver family to another between
+    consecutive active months, with the families dropped and taken up."""
+    return hist.driver_family_switches(_h(spark, data_dir, first_month, last_month))

@@ -140,3 +140,16 @@ SELECT d, dv, first_seen, CAST(count(*) AS BIGINT) AS projects,
        CAST(count_if(lag <= 30) AS BIGINT) AS within_30_days, CAST(count_if(lag <= 90) AS BIGINT) AS within_90_days,
        CAST(avg(lag) AS DOUBLE) AS mean_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days
 FROM g GROUP BY d, dv, first_seen"""
+
+PROJECT_DRIVER_SWITCHES_SQL = f"""
+WITH s AS (SELECT gid, y * 12 + m - 1 AS mi, list_sort(list_distinct(list({family_sql('d')}))) AS fams
+           FROM {_history()} WHERE gid IS NOT NULL AND d IS NOT NULL GROUP BY gid, y * 12 + m - 1),
+p AS (SELECT gid, mi, fams, lag(mi) OVER (PARTITION BY gid ORDER BY mi) AS prev_mi,
+             lag(fams) OVER (PARTITION BY gid ORDER BY mi) AS prev FROM s),
+c AS (SELECT gid, mi, prev_mi,
+             list_sort(list_filter(prev, lambda x: NOT list_contains(fams, x))) AS from_families,
+             list_sort(list_filter(fams, lambda x: NOT list_contains(prev, x))) AS to_families
+      FROM p WHERE prev IS NOT NULL)
+SELECT gid, make_date(CAST(prev_mi // 12 AS BIGINT), CAST(prev_mi % 12 + 1 AS BIGINT), 1) AS previous_period,
+       make_date(CAST(mi // 12 AS BIGINT), CAST(mi % 12 + 1 AS BIGINT), 1) AS period, from_families, to_families
+FROM c WHERE len(from_families) > 0 AND len(to_families) > 0"""
