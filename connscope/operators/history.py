@@ -79,6 +79,31 @@ def os_distribution(history: DataFrame) -> DataFrame:
     )
 
 
+def os_version_spread(history: DataFrame) -> DataFrame:
+    """Per OS name and month: distinct client OS ``versions``, ``projects``
+    reporting a version, and the most common version (most projects; the
+    smallest version on a tie) with its share of those projects.
+
+    Projects are counted over distinct (month, OS, version, project), so
+    the most common version is a minimum of one struct per version: no
+    window and no gathering of one OS's rows.
+    """
+    pairs = history.where(F.col("gid").isNotNull() & F.col("os").isNotNull() & F.col("osv").isNotNull()).select(
+        "y", "m", "os", "osv", "gid"
+    ).distinct()
+    per_version = pairs.groupBy("y", "m", "os", "osv").agg(F.count(F.lit(1)).alias("p"))
+    per_os = per_version.groupBy("y", "m", "os").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min(F.struct((-F.col("p")).alias("neg"), F.col("osv").alias("osv"))).alias("top"),
+    )
+    projects = pairs.groupBy("y", "m", "os").agg(F.countDistinct("gid").alias("projects"))
+    return per_os.join(projects, ["y", "m", "os"]).select(
+        "y", "m", "os", F.col("versions").cast("long").alias("versions"), F.col("projects").cast("long").alias("projects"),
+        F.col("top.osv").alias("top_version"),
+        (-F.col("top.neg") / F.col("projects")).cast("double").alias("top_version_share"),
+    )
+
+
 def server_driver_matrix(history: DataFrame) -> DataFrame:
     """Distinct projects per driver family and server version per month."""
     return (

@@ -84,3 +84,10 @@ def project_driver_switches(spark: SparkSession, data_dir: str, first_month=defa
     """Customer projects that move from one driver family to another between
     consecutive active months, with the families dropped and taken up."""
     return hist.driver_family_switches(_h(spark, data_dir, first_month, last_month))
+
+
+def os_version_drift(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
+                     last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
+    """How spread out client OS versions are per OS name and month, and how
+    much of the OS's projects its most common version holds."""
+    return _ym(hist.os_version_spread(_h(spark, data_dir, first_month, last_month)))

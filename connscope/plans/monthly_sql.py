@@ -153,3 +153,14 @@ c AS (SELECT gid, mi, prev_mi,
 SELECT gid, make_date(CAST(prev_mi // 12 AS BIGINT), CAST(prev_mi % 12 + 1 AS BIGINT), 1) AS previous_period,
        make_date(CAST(mi // 12 AS BIGINT), CAST(mi % 12 + 1 AS BIGINT), 1) AS period, from_families, to_families
 FROM c WHERE len(from_families) > 0 AND len(to_families) > 0"""
+
+OS_VERSION_DRIFT_SQL = f"""
+WITH pr AS (SELECT DISTINCT y, m, os, osv, gid FROM {_history()}
+            WHERE gid IS NOT NULL AND os IS NOT NULL AND osv IS NOT NULL),
+v AS (SELECT y, m, os, osv, count(*) AS p FROM pr GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY y, m, os ORDER BY p DESC, osv) AS rk,
+             count(*) OVER (PARTITION BY y, m, os) AS versions FROM v),
+t AS (SELECT y, m, os, count(DISTINCT gid) AS projects FROM pr GROUP BY ALL)
+SELECT r.y, r.m, r.os, CAST(versions AS BIGINT) AS versions, CAST(projects AS BIGINT) AS projects,
+       osv AS top_version, CAST(p AS DOUBLE) / projects AS top_version_share
+FROM r JOIN t ON r.y = t.y AND r.m = t.m AND r.os = t.os WHERE rk = 1"""
