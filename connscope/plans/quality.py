@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from connscope import schemas, vocab
 from connscope.functions.apps import driver_family, in_names, is_internal_app
@@ -61,15 +62,25 @@ def ingest_handshakes(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def validate_handshakes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Split handshakes into a clean table and a quarantine table with reasons.
+    """Split handshakes into clean rows and quarantined rows with reasons.
 
-    Both are published under ``root``; returns the quarantined rows.
+    One pass: every row is tagged once and the table is published under
+    ``root`` partitioned by ``status`` (``clean`` or ``quarantine``), so
+    either part is read by partition pruning.  Returns the quarantined rows.
     """
     root = (root or fresh_dir(spark, "validated")).rstrip("/")
     tagged = _hs(spark, data_dir).withColumn("reason", quality.quarantine_reason())
-    publish(tagged.where(F.col("reason").isNotNull()), f"{root}/quarantine", skip_empty=False)
-    publish(tagged.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean", skip_empty=False)
-    return read_published(spark, f"{root}/quarantine").select(*FLAT, "reason")
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    publish(tagged.withColumn("status", status), f"{root}/handshakes", skip_empty=False, partition_by=["status"])
+    return read_validated(spark, root, "quarantine").select(*FLAT, "reason")
+
+
+def read_validated(spark: SparkSession, root: str, status: str) -> DataFrame:
+    """The ``clean`` or ``quarantine`` part of the published validation table."""
+    schema = StructType(schemas.HANDSHAKES.fields + [StructField("reason", StringType()), StructField("status", StringType())])
+    table = read_published(spark, f"{root.rstrip('/')}/handshakes", schema)
+    part = table.where(F.col("status") == status).drop("status")
+    return part.drop("reason") if status == "clean" else part
 
 
 def dedupe_handshakes(spark: SparkSession, data_dir: str) -> DataFrame:

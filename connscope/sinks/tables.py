@@ -66,17 +66,30 @@ def row_count(spark: SparkSession, table_dir: str) -> int:
     return 0 if df is None else df.count()
 
 
+def _is_empty(spark: SparkSession, folder: str, partition_by) -> bool:
+    """Whether a freshly written copy holds no rows.  A partitioned write of
+    no rows leaves no partition folder (and no file to take a schema from)."""
+    if partition_by:
+        fs, root = _fs(spark, folder)
+        prefix = f"{partition_by[0]}="
+        return not any(st.isDirectory() and st.getPath().getName().startswith(prefix) for st in fs.listStatus(root))
+    return spark.read.parquet(folder).isEmpty()
+
+
 def publish(
     df: DataFrame,
     table_dir: str,
     skip_empty: bool = True,
     sort_within: list[str] | None = None,
     partitions: int | None = None,
+    partition_by: list[str] | None = None,
 ) -> bool:
     """Replace a table whole with ``df``; returns whether a new copy was committed.
 
     With ``skip_empty`` an empty result leaves the table as it was; the
     check reads the freshly written copy, so the result is computed once.
+    With ``partition_by`` the copy is written in partition folders, so one
+    pass can publish several parts that readers select by partition.
     """
     spark = df.sparkSession
     name = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
@@ -86,9 +99,11 @@ def publish(
         out = out.coalesce(partitions)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    out.write.mode("errorifexists").parquet(folder)
-    written = spark.read.parquet(folder)
-    if skip_empty and written.isEmpty():
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    if skip_empty and _is_empty(spark, folder, partition_by):
         fs, p = _fs(spark, folder)
         fs.delete(p, True)  # the folder was created by this call and never committed
         return False

@@ -19,6 +19,28 @@ def test_publish_swaps_whole_and_skips_empty(spark):
     assert current_version(spark, table) != first
 
 
+def test_partitioned_publish_splits_parts_and_skips_empty(spark):
+    table = fresh_dir(spark, "t_parts")
+    df = spark.range(6).withColumn("part", F.when(F.col("id") % 3 == 0, "a").otherwise("b"))
+    assert publish(df, table, partition_by=["part"])
+    got = read_published(spark, table)
+    assert got.where(F.col("part") == "a").count() == 2 and got.where(F.col("part") == "b").count() == 4
+    assert not publish(df.where(F.col("id") < 0), table, partition_by=["part"])
+    assert read_published(spark, table).count() == 6
+
+
+def test_validation_of_no_rows_publishes_empty_parts(spark, tmp_path):
+    from connscope import schemas
+    from connscope.plans import quality
+
+    empty = spark.createDataFrame([], schemas.HANDSHAKES)
+    source = str(tmp_path / "src")
+    empty.write.parquet(f"{source}/handshakes.parquet")
+    root = fresh_dir(spark, "t_validated")
+    assert quality.validate_handshakes(spark, source, root).count() == 0
+    assert quality.read_validated(spark, root, "clean").count() == 0
+
+
 def test_failed_write_keeps_the_old_copy(spark):
     table = fresh_dir(spark, "t_fail")
     publish(spark.range(4), table)
