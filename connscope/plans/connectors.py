@@ -10,6 +10,7 @@ from connscope.functions.apps import connector_tags, in_names
 from connscope.functions.calendar import last_complete_months, recent_weeks_start, ts_literal
 from connscope.operators import adoption, filters
 from connscope.plans import defaults
+from connscope.session import fresh_dir, shared_dir
 from connscope.sinks import publish, row_count
 from connscope.sources import canonical_from_flat, read_cluster_history, read_handshakes, table_path
 
@@ -18,25 +19,27 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_from_flat(read_handshakes(spark, table_path(data_dir, "handshakes")))
 
 
-def new_vs_existing_report(spark: SparkSession, data_dir: str, names, as_of=defaults.AS_OF, months: int = 6) -> DataFrame:
+def new_vs_existing_report(spark: SparkSession, data_dir: str, names, as_of=defaults.AS_OF, months: int = 6,
+                           rows: DataFrame | None = None) -> DataFrame:
     start, end = last_complete_months(as_of, months)
-    rows = filters.drivers(_rows(spark, data_dir), names)
+    rows = filters.drivers(_rows(spark, data_dir) if rows is None else rows, names)
     return adoption.new_vs_existing(rows, start, end)
 
 
-def spark_new_vs_existing(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+def spark_new_vs_existing(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF, rows: DataFrame | None = None) -> DataFrame:
     """New versus existing Spark-connector projects in each of the last six complete months."""
-    return new_vs_existing_report(spark, data_dir, vocab.SPARK, as_of)
+    return new_vs_existing_report(spark, data_dir, vocab.SPARK, as_of, rows=rows)
 
 
-def kafka_new_vs_existing(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+def kafka_new_vs_existing(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF, rows: DataFrame | None = None) -> DataFrame:
     """New versus existing Kafka-connector projects in each of the last six complete months."""
-    return new_vs_existing_report(spark, data_dir, vocab.KAFKA, as_of)
+    return new_vs_existing_report(spark, data_dir, vocab.KAFKA, as_of, rows=rows)
 
 
-def weekly_report(spark: SparkSession, data_dir: str, names=None, apps=None, as_of=defaults.AS_OF) -> DataFrame:
+def weekly_report(spark: SparkSession, data_dir: str, names=None, apps=None, as_of=defaults.AS_OF,
+                  rows: DataFrame | None = None) -> DataFrame:
     """Distinct projects per week for eight full weeks and the current one (no upper bound)."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir) if rows is None else rows
     if names is not None:
         rows = rows.where(in_names(F.col("d"), names))
     if apps is not None:
@@ -44,19 +47,19 @@ def weekly_report(spark: SparkSession, data_dir: str, names=None, apps=None, as_
     return adoption.weekly_active(rows, recent_weeks_start(as_of))
 
 
-def spark_weekly(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+def spark_weekly(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF, rows: DataFrame | None = None) -> DataFrame:
     """Weekly distinct projects using the Spark connector."""
-    return weekly_report(spark, data_dir, names=vocab.SPARK, as_of=as_of)
+    return weekly_report(spark, data_dir, names=vocab.SPARK, as_of=as_of, rows=rows)
 
 
-def kafka_weekly(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+def kafka_weekly(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF, rows: DataFrame | None = None) -> DataFrame:
     """Weekly distinct projects using the Kafka connector."""
-    return weekly_report(spark, data_dir, names=vocab.KAFKA, as_of=as_of)
+    return weekly_report(spark, data_dir, names=vocab.KAFKA, as_of=as_of, rows=rows)
 
 
-def bic_weekly(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+def bic_weekly(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF, rows: DataFrame | None = None) -> DataFrame:
     """Weekly distinct projects using the BI connector, found by application name."""
-    return weekly_report(spark, data_dir, apps=vocab.BIC_APPS, as_of=as_of)
+    return weekly_report(spark, data_dir, apps=vocab.BIC_APPS, as_of=as_of, rows=rows)
 
 
 def bic_clusters(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
@@ -71,9 +74,10 @@ def bi_connector_toggles(spark: SparkSession, data_dir: str) -> DataFrame:
     return adoption.bi_connector_toggles(hist)
 
 
-def kafka_sink_source_monthly(spark: SparkSession, data_dir: str, since=defaults.KAFKA_NAMES_SINCE) -> DataFrame:
+def kafka_sink_source_monthly(spark: SparkSession, data_dir: str, since=defaults.KAFKA_NAMES_SINCE,
+                              rows: DataFrame | None = None) -> DataFrame:
     """Distinct projects per month for each Kafka connector name."""
-    rows = filters.drivers(_rows(spark, data_dir), vocab.KAFKA)
+    rows = filters.drivers(_rows(spark, data_dir) if rows is None else rows, vocab.KAFKA)
     rows = filters.processed_range(filters.time_range(rows, since), since)
     out = adoption.active_by_period(
         rows, [F.col("d").alias("driver_name"), F.year("ts").alias("year"), F.month("ts").alias("month")]
@@ -86,7 +90,6 @@ def kafka_sink_source_monthly(spark: SparkSession, data_dir: str, since=defaults
     ).orderBy("year", "month")
 
 
-# Published table name -> report.
 def connector_uses(rows: DataFrame) -> DataFrame:
     """One row per (connector, handshake)."""
     return rows.select("gid", "ts", F.explode(connector_tags(F.col("d"), F.col("a"))).alias("connector"))
@@ -100,6 +103,7 @@ def connector_retention(spark: SparkSession, data_dir: str, first_month=defaults
     return adoption.connector_retention(uses, first_month, last_month, horizons)
 
 
+# Published table name -> report.
 CONNECTOR_TABLES = (
     ("spark_monthly_new_vs_existing", spark_new_vs_existing),
     ("kafka_monthly_new_vs_existing", kafka_new_vs_existing),
@@ -114,13 +118,28 @@ CONNECTOR_TABLES = (
 def refresh_connector_tables(spark: SparkSession, data_dir: str, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Publish the seven connector tables under ``root``.
 
-    Each table is swapped whole; an empty report leaves its table as it
-    was; a failed write keeps the old copy and raises.  Returns one row per
-    table with its row count afterwards.
+    The handshakes are scanned once: the connector rows, a small share of
+    all handshakes, are cut to a reliable checkpoint in the shared folder
+    and every handshake-based table is computed from that slice.  Each
+    table is swapped whole; an empty report leaves its table as it was; a
+    failed write keeps the old copy and raises.  Returns one row per table
+    with its row count afterwards.
     """
+    shared_dir(spark)
+    rows = _rows(spark, data_dir)
+    connector_rows = (
+        rows.where(F.size(connector_tags(F.col("d"), F.col("a"))) > 0)
+        .select("ts", "d", "a", "gid", "processed_date")
+        .checkpoint()
+    )
     counts = []
     for name, report in CONNECTOR_TABLES:
-        df = kafka_sink_source_monthly(spark, data_dir) if report is None else report(spark, data_dir, as_of=as_of)
+        if report is None:
+            df = kafka_sink_source_monthly(spark, data_dir, rows=connector_rows)
+        elif report is bic_clusters:
+            df = report(spark, data_dir, as_of=as_of)
+        else:
+            df = report(spark, data_dir, as_of=as_of, rows=connector_rows)
         publish(df, f"{root.rstrip('/')}/{name}")
         counts.append((name, row_count(spark, f"{root.rstrip('/')}/{name}")))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
@@ -128,6 +147,4 @@ def refresh_connector_tables(spark: SparkSession, data_dir: str, root: str, as_o
 
 def connectors_refresh(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF, root: str | None = None) -> DataFrame:
     """Entry point publishing the connector report tables (into a new folder by default)."""
-    from connscope.session import fresh_dir
-
     return refresh_connector_tables(spark, data_dir, root or fresh_dir(spark, "connector_tables"), as_of)
