@@ -164,3 +164,22 @@ def version_upgrade_lag(rows: DataFrame) -> DataFrame:
             F.max("lag").cast("int").alias("max_lag_days"),
         )
     )
+
+
+def connector_overlap(used: DataFrame) -> DataFrame:
+    """Per month, projects that use two or more connectors, by combination.
+
+    ``used`` holds one row per (connector, gid, ts) use.  Each project's
+    connectors in a month form a sorted set (at most one entry per
+    connector), and ``connectors`` is that set joined with ``+``.
+    """
+    per_project = (
+        used.where(F.col("gid").isNotNull() & F.col("connector").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("gid", F.trunc("ts", "month").alias("period"))
+        .agg(F.array_sort(F.collect_set("connector")).alias("set"))
+    )
+    return (
+        per_project.where(F.size("set") >= 2)
+        .groupBy("period", F.array_join("set", "+").alias("connectors"))
+        .agg(F.count(F.lit(1)).alias("projects"))
+    )

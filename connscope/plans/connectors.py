@@ -103,6 +103,11 @@ def connector_retention(spark: SparkSession, data_dir: str, first_month=defaults
     return adoption.connector_retention(uses, first_month, last_month, horizons)
 
 
+def connector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, projects using more than one connector, by combination."""
+    return adoption.connector_overlap(connector_uses(_rows(spark, data_dir)))
+
+
 # Published table name -> report.
 CONNECTOR_TABLES = (
     ("spark_monthly_new_vs_existing", spark_new_vs_existing),

@@ -1,8 +1,8 @@
-"""Connector retention cohorts on hand-built uses."""
+"""Connector retention cohorts and overlap on hand-built uses."""
 
 from datetime import date, datetime
 
-from connscope.operators.adoption import connector_retention
+from connscope.operators.adoption import connector_overlap, connector_retention
 
 
 def test_cohorts_offsets_and_unobservable_months(spark):
@@ -28,3 +28,16 @@ def test_cohorts_offsets_and_unobservable_months(spark):
         ("spark", date(2024, 2, 1)): (2, 1, 2, 1),
         ("kafka", date(2024, 4, 1)): (1, 1, None, None),
     }
+
+
+def test_overlap_counts_projects_per_month_and_combination(spark):
+    rows = [
+        ("spark", "p1", datetime(2024, 3, 1)), ("kafka", "p1", datetime(2024, 3, 31, 23)),
+        ("spark", "p2", datetime(2024, 3, 5)), ("kafka", "p2", datetime(2024, 3, 6)), ("bic", "p2", datetime(2024, 3, 7)),
+        # the same connector twice is not an overlap, nor are two months
+        ("spark", "p3", datetime(2024, 3, 1)), ("spark", "p3", datetime(2024, 3, 2)), ("kafka", "p3", datetime(2024, 4, 1)),
+        ("kafka", None, datetime(2024, 3, 1)), ("spark", None, datetime(2024, 3, 1)),
+    ]
+    used = spark.createDataFrame(rows, "connector string, gid string, ts timestamp")
+    got = sorted(tuple(r) for r in connector_overlap(used).collect())
+    assert got == [(date(2024, 3, 1), "bic+kafka+spark", 1), (date(2024, 3, 1), "kafka+spark", 1)]
