@@ -149,6 +149,43 @@ def driver_family_switches(history: DataFrame) -> DataFrame:
     )
 
 
+def version_key(dv: F.Column) -> F.Column:
+    """A driver version as an integer array of its leading dotted digits
+    ("4.11.1-rc0" gives [4, 11, 1]), compared element by element; NULL
+    when the version does not start with a digit."""
+    lead = F.regexp_extract(dv, r"^([0-9]+(\.[0-9]+)*)", 1)
+    return F.when(lead != "", F.transform(F.split(lead, r"\."), lambda x: x.try_cast("long")))
+
+
+def driver_version_currency(history: DataFrame) -> DataFrame:
+    """Per driver and month: the newest version seen up to that month (by
+    ``version_key``) and the share of the driver's projects running it.
+
+    Projects count when they report a version that starts with a digit.
+    The running maximum is a window over one row per driver and month, and
+    the projects are counted in two levels (per project, then per month),
+    so no step gathers a driver's projects into one partition.
+    """
+    keyed = history.where(F.col("gid").isNotNull() & F.col("d").isNotNull()).select(
+        "d", _month_index().alias("mi"), "gid", version_key(F.col("dv")).alias("key")
+    ).where(F.col("key").isNotNull()).distinct()
+    monthly_max = keyed.groupBy("d", "mi").agg(F.max("key").alias("month_max"))
+    running = Window.partitionBy("d").orderBy("mi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = monthly_max.select("d", "mi", F.max("month_max").over(running).alias("newest"))
+    per_project = keyed.join(newest, ["d", "mi"]).groupBy("d", "mi", "gid", "newest").agg(
+        F.max(F.col("key") == F.col("newest")).alias("on_newest")
+    )
+    counts = per_project.groupBy("d", "mi", "newest").agg(
+        F.count(F.lit(1)).alias("projects"), F.count_if("on_newest").alias("on_newest")
+    )
+    return counts.select(
+        "d", _index_to_date(F.col("mi")).alias("period"),
+        F.array_join(F.transform("newest", lambda x: x.cast("string")), ".").alias("newest_version"),
+        F.col("projects").cast("long").alias("projects"), F.col("on_newest").cast("long").alias("on_newest"),
+        (F.col("on_newest") / F.col("projects")).cast("double").alias("share"),
+    )
+
+
 def _month_spine(spark, first: date, last: date) -> DataFrame:
     # One row per reporting month: its size is set by the parameters, not the data.
     idx = [(m.year * 12 + m.month - 1,) for m in month_range(first, last)]

@@ -91,3 +91,10 @@ def os_version_drift(spark: SparkSession, data_dir: str, first_month=defaults.HI
     """How spread out client OS versions are per OS name and month, and how
     much of the OS's projects its most common version holds."""
     return _ym(hist.os_version_spread(_h(spark, data_dir, first_month, last_month)))
+
+
+def driver_version_currency(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
+                            last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
+    """How current each driver's installed base is: per month, the share of
+    its customer projects on the newest version seen so far."""
+    return hist.driver_version_currency(_h(spark, data_dir, first_month, last_month))

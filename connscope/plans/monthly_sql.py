@@ -164,3 +164,19 @@ t AS (SELECT y, m, os, count(DISTINCT gid) AS projects FROM pr GROUP BY ALL)
 SELECT r.y, r.m, r.os, CAST(versions AS BIGINT) AS versions, CAST(projects AS BIGINT) AS projects,
        osv AS top_version, CAST(p AS DOUBLE) / projects AS top_version_share
 FROM r JOIN t ON r.y = t.y AND r.m = t.m AND r.os = t.os WHERE rk = 1"""
+
+DRIVER_VERSION_CURRENCY_SQL = f"""
+WITH k AS (SELECT DISTINCT d, y * 12 + m - 1 AS mi, gid,
+                  list_transform(string_split(regexp_extract(dv, '^([0-9]+(\\.[0-9]+)*)', 1), '.'),
+                                 lambda x: TRY_CAST(x AS BIGINT)) AS key
+           FROM {_history()}
+           WHERE gid IS NOT NULL AND d IS NOT NULL AND regexp_extract(dv, '^([0-9]+(\\.[0-9]+)*)', 1) <> ''),
+mm AS (SELECT d, mi, max(key) AS month_max FROM k GROUP BY d, mi),
+n AS (SELECT d, mi, max(month_max) OVER (PARTITION BY d ORDER BY mi ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS newest FROM mm),
+pp AS (SELECT k.d, k.mi, k.gid, n.newest, bool_or(k.key = n.newest) AS on_newest
+       FROM k JOIN n ON k.d = n.d AND k.mi = n.mi GROUP BY ALL)
+SELECT d, make_date(CAST(mi // 12 AS BIGINT), CAST(mi % 12 + 1 AS BIGINT), 1) AS period,
+       array_to_string(list_transform(newest, lambda x: CAST(x AS VARCHAR)), '.') AS newest_version,
+       CAST(count(*) AS BIGINT) AS projects, CAST(count_if(on_newest) AS BIGINT) AS on_newest,
+       CAST(count_if(on_newest) AS DOUBLE) / count(*) AS share
+FROM pp GROUP BY d, mi, newest"""
