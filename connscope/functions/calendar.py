@@ -63,3 +63,14 @@ def month_range(first, last) -> list[date]:
 def ts_literal(d: date) -> Column:
     """00:00 UTC of day ``d`` as a timestamp literal."""
     return F.lit(datetime(d.year, d.month, d.day)).cast("timestamp")
+
+
+def month_index(value) -> int:
+    """A month as one integer (year * 12 + month - 1), so months subtract."""
+    d = to_date(value)
+    return d.year * 12 + d.month - 1
+
+
+def month_of_index(idx: Column) -> Column:
+    """The first day of the month numbered ``idx`` by ``month_index``."""
+    return F.make_date((idx / 12).cast("int"), (idx % 12 + 1).cast("int"), F.lit(1))

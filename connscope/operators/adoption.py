@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from connscope.functions.calendar import to_date, ts_literal, week_start
+from connscope.functions.calendar import month_index, month_of_index, to_date, ts_literal, week_start
 
 
 def active_by_period(rows: DataFrame, bucket_cols) -> DataFrame:
@@ -106,8 +106,7 @@ def connector_retention(used: DataFrame, first_month, last_month, horizons: int
     cohort is a minimum over one project's months (a window of at most one
     row per month), and a single aggregation counts every offset.
     """
-    first, last = to_date(first_month), to_date(last_month)
-    first_idx, last_idx = first.year * 12 + first.month - 1, last.year * 12 + last.month - 1
+    first_idx, last_idx = month_index(first_month), month_index(last_month)
     mi = F.year("ts") * 12 + F.month("ts") - 1
     months = (
         used.where(F.col("gid").isNotNull() & F.col("connector").isNotNull() & F.col("ts").isNotNull())
@@ -126,9 +125,8 @@ def connector_retention(used: DataFrame, first_month, last_month, horizons: int
         F.when(F.col("cohort") + k <= F.lit(last_idx), F.col(f"k{k}").cast("long")).alias(f"retained_{k}")
         for k in range(1, horizons + 1)
     ]
-    cohort_date = F.make_date((F.col("cohort") / 12).cast("int"), (F.col("cohort") % 12 + 1).cast("int"), F.lit(1))
     return counts.select(
-        "connector", cohort_date.alias("cohort"), F.col("k0").cast("long").alias("cohort_size"), *observable
+        "connector", month_of_index(F.col("cohort")).alias("cohort"), F.col("k0").cast("long").alias("cohort_size"), *observable
     )
 
 

@@ -15,17 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from connscope.functions.apps import driver_family
-from connscope.functions.calendar import add_months, month_range, to_date
+from connscope.functions.calendar import add_months, month_index, month_of_index, month_range, to_date
 
 
 def _month_index(y="y", m="m"):
     return F.col(y) * 12 + F.col(m) - 1
 
 
-def _index_to_date(idx):
-    return F.make_date((idx / 12).cast("int"), (idx % 12 + 1).cast("int"), F.lit(1))
-
-
 def active_projects(history: DataFrame) -> DataFrame:
     """Per (y, m): distinct projects, configuration rows and distinct driver names."""
     return history.groupBy("y", "m").agg(
@@ -143,8 +139,8 @@ def driver_family_switches(history: DataFrame) -> DataFrame:
     )
     return changes.where((F.size("from_families") > 0) & (F.size("to_families") > 0)).select(
         "gid",
-        _index_to_date(F.col("prev_mi")).alias("previous_period"),
-        _index_to_date(F.col("mi")).alias("period"),
+        month_of_index(F.col("prev_mi")).alias("previous_period"),
+        month_of_index(F.col("mi")).alias("period"),
         "from_families", "to_families",
     )
 
@@ -179,7 +175,7 @@ def driver_version_currency(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("projects"), F.count_if("on_newest").alias("on_newest")
     )
     return counts.select(
-        "d", _index_to_date(F.col("mi")).alias("period"),
+        "d", month_of_index(F.col("mi")).alias("period"),
         F.array_join(F.transform("newest", lambda x: x.cast("string")), ".").alias("newest_version"),
         F.col("projects").cast("long").alias("projects"), F.col("on_newest").cast("long").alias("on_newest"),
         (F.col("on_newest") / F.col("projects")).cast("double").alias("share"),
@@ -188,7 +184,7 @@ def driver_version_currency(history: DataFrame) -> DataFrame:
 
 def _month_spine(spark, first: date, last: date) -> DataFrame:
     # One row per reporting month: its size is set by the parameters, not the data.
-    idx = [(m.year * 12 + m.month - 1,) for m in month_range(first, last)]
+    idx = [(month_index(m),) for m in month_range(first, last)]
     return F.broadcast(spark.createDataFrame(idx, "mi int"))
 
 
@@ -224,7 +220,7 @@ def churn(history: DataFrame, first_month, last_month) -> DataFrame:
     spine = _month_spine(spark, add_months(first, 1), last)
     out = spine.join(counts, "mi", "left")
     return out.select(
-        _index_to_date(F.col("mi")).alias("period"),
+        month_of_index(F.col("mi")).alias("period"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("active", "new", "returning", "retained", "churned")],
     )
 
@@ -237,8 +233,7 @@ def retention_cohorts(history: DataFrame, last_month) -> DataFrame:
     cohort, which holds at most one entry per month of the range, and the
     offsets are then generated from it.
     """
-    last = to_date(last_month)
-    last_idx = last.year * 12 + last.month - 1
+    last_idx = month_index(last_month)
     pm = project_months(history)
     with_cohort = pm.withColumn("cohort", F.min("mi").over(Window.partitionBy("gid")))
     retained = (
@@ -251,7 +246,7 @@ def retention_cohorts(history: DataFrame, last_month) -> DataFrame:
         "cohort", "by_k", F.explode(F.sequence(F.lit(0), F.lit(last_idx) - F.col("cohort"))).alias("month_offset")
     )
     return grid.select(
-        _index_to_date(F.col("cohort")).alias("cohort"),
+        month_of_index(F.col("cohort")).alias("cohort"),
         F.col("month_offset").cast("int").alias("month_offset"),
         F.col("by_k")[F.lit(0)].cast("long").alias("cohort_size"),
         F.coalesce(F.col("by_k")[F.col("month_offset")], F.lit(0)).cast("long").alias("retained"),
