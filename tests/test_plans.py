@@ -1,5 +1,7 @@
 """Physical-plan checks: pushdown reaches the scan, no Python in the hot path, no cross joins."""
 
+import re
+
 import pytest
 
 from connscope.plans import connectors, daily, monthly, monthly_reports, quality, tools
@@ -22,6 +24,12 @@ JOBS = {
     "trailing_revenue_series": tools.trailing_revenue_series,
     "connection_sessions": quality.connection_sessions,
     "latest_driver_version": quality.latest_driver_version,
+    "connector_retention": connectors.connector_retention,
+    "connector_overlap": connectors.connector_overlap,
+    "driver_upgrade_lag": monthly_reports.driver_upgrade_lag,
+    "driver_version_currency": monthly_reports.driver_version_currency,
+    "project_driver_switches": monthly_reports.project_driver_switches,
+    "os_version_drift": monthly_reports.os_version_drift,
 }
 
 
@@ -59,3 +67,25 @@ def test_nested_scan_prunes_struct_fields(spark, small_dir):
 def test_repeated_distinct_counts_do_not_expand(spark, small_dir):
     plan = _plan(tools.compass_free_paid(spark, small_dir))
     assert "Expand" not in plan
+
+
+def _read_columns(plan: str) -> set[str]:
+    read = [line for line in plan.splitlines() if "FileScan parquet" in line][0].split("ReadSchema: struct<")[1]
+    return set(re.findall(r"(\w+):", read.split(">")[0]))
+
+
+def test_new_reports_read_only_the_columns_they_use(spark, small_dir):
+    overlap = _read_columns(_plan(connectors.connector_overlap(spark, small_dir)))
+    assert overlap == {"rt", "gid__oid", "entries__raw__driver__name", "entries__raw__application__name"}
+    lag = _read_columns(_plan(monthly_reports.driver_upgrade_lag(spark, small_dir)))
+    assert lag == {"rt", "gid__oid", "entries__raw__driver__name", "entries__raw__driver__version",
+                   "entries__raw__application__name"}
+
+
+def test_version_currency_windows_only_per_driver_and_never_expands(spark, small_dir):
+    plan = _plan(monthly_reports.driver_version_currency(spark, small_dir))
+    windows = [line.strip() for line in plan.splitlines() if line.strip().startswith("+- Window") or line.strip().startswith("Window")]
+    assert len(windows) == 1, windows
+    partition = windows[0].split("], [")[1]
+    assert partition.startswith("d#") and "gid" not in partition and "mi#" not in partition
+    assert "Expand" not in plan
