@@ -108,15 +108,15 @@ def connector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return adoption.connector_overlap(connector_uses(_rows(spark, data_dir)))
 
 
-# Published table name -> report.
+# Published table name -> report of (spark, data_dir, as_of, connector rows).
 CONNECTOR_TABLES = (
-    ("spark_monthly_new_vs_existing", spark_new_vs_existing),
-    ("kafka_monthly_new_vs_existing", kafka_new_vs_existing),
-    ("bic_active_clusters", bic_clusters),
-    ("bic_usage_weekly", bic_weekly),
-    ("kafka_weekly", kafka_weekly),
-    ("spark_weekly", spark_weekly),
-    ("kafka_sink_source_monthly", None),
+    ("spark_monthly_new_vs_existing", lambda spark, data_dir, as_of, rows: spark_new_vs_existing(spark, data_dir, as_of, rows)),
+    ("kafka_monthly_new_vs_existing", lambda spark, data_dir, as_of, rows: kafka_new_vs_existing(spark, data_dir, as_of, rows)),
+    ("bic_active_clusters", lambda spark, data_dir, as_of, rows: bic_clusters(spark, data_dir, as_of)),
+    ("bic_usage_weekly", lambda spark, data_dir, as_of, rows: bic_weekly(spark, data_dir, as_of, rows)),
+    ("kafka_weekly", lambda spark, data_dir, as_of, rows: kafka_weekly(spark, data_dir, as_of, rows)),
+    ("spark_weekly", lambda spark, data_dir, as_of, rows: spark_weekly(spark, data_dir, as_of, rows)),
+    ("kafka_sink_source_monthly", lambda spark, data_dir, as_of, rows: kafka_sink_source_monthly(spark, data_dir, rows=rows)),
 )
 
 
@@ -139,13 +139,7 @@ def refresh_connector_tables(spark: SparkSession, data_dir: str, root: str, as_o
     )
     counts = []
     for name, report in CONNECTOR_TABLES:
-        if report is None:
-            df = kafka_sink_source_monthly(spark, data_dir, rows=connector_rows)
-        elif report is bic_clusters:
-            df = report(spark, data_dir, as_of=as_of)
-        else:
-            df = report(spark, data_dir, as_of=as_of, rows=connector_rows)
-        publish(df, f"{root.rstrip('/')}/{name}")
+        publish(report(spark, data_dir, as_of, connector_rows), f"{root.rstrip('/')}/{name}")
         counts.append((name, row_count(spark, f"{root.rstrip('/')}/{name}")))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
