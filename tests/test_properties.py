@@ -116,3 +116,21 @@ def test_revenue_boundaries(spark):
     assert aug == {"o1": 0.0, "o3": 10.0, "o4": 0.0}
     june = {r["org_id"]: float(r["last_30_days"]) for r in revenue.revenue_at_month_end(df, date(2024, 6, 1)).collect()}
     assert june["o2"] == 5.0
+
+
+def test_overlapping_projects_are_users_of_each_connector(spark, data_dir):
+    uses = connectors.connector_uses(connectors._rows(spark, data_dir))
+    users = {
+        (r["period"], r["connector"]): r["n"]
+        for r in uses.where(F.col("gid").isNotNull())
+        .groupBy(F.trunc("ts", "month").alias("period"), "connector")
+        .agg(F.countDistinct("gid").alias("n"))
+        .collect()
+    }
+    overlap = connectors.connector_overlap(spark, data_dir).collect()
+    assert overlap
+    per_connector = {}
+    for r in overlap:
+        for c in r["connectors"].split("+"):
+            per_connector[(r["period"], c)] = per_connector.get((r["period"], c), 0) + r["projects"]
+    assert all(n <= users[k] for k, n in per_connector.items())
