@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscope.llm import exact_dedup, mixing, sharding, simhash
+from connscope.llm import bpe, exact_dedup, mixing, sharding, simhash
 from connscope.llm.common import read_table
 
 
@@ -32,3 +34,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text decoded from them."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return bpe.digests(read_table(spark, data_dir, "documents"), bpe.read_vocabulary(spark, path))
