@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscope.llm import bpe, exact_dedup, mixing, sharding, simhash
+from connscope.llm import bpe, exact_dedup, mixing, repeats, sharding, simhash
 from connscope.llm.common import read_table
 
 
@@ -40,3 +40,12 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return bpe.digests(read_table(spark, data_dir, "documents"), bpe.read_vocabulary(spark, path))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document passages of 400 bytes or more that occur elsewhere take up."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=400)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
