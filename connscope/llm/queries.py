@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscope.llm import bpe, exact_dedup, mixing, repeats, sharding, simhash
+from connscope.llm import bpe, domain_scores, exact_dedup, mixing, repeats, sharding, simhash, vectors
 from connscope.llm.common import read_table
 
 
@@ -49,3 +49,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings at a cosine of 0.9 or more."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def held_out(doc_id: str = "doc_id"):
+    """True for the fifth of the documents that no model learns labels from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document reads like those labelled good than like the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out()).select("doc_id")
+    return domain_scores.score(docs, docs.join(good, "doc_id", "left_semi")).withColumn("held_out", held_out())
