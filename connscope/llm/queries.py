@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscope.llm import bpe, domain_scores, exact_dedup, mixing, repeats, sharding, simhash, vectors
+from connscope.llm import bpe, domain_scores, exact_dedup, html_text, mixing, repeats, sharding, simhash, toxicity, vectors
 from connscope.llm.common import read_table
 
 
@@ -66,3 +66,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out()).select("doc_id")
     return domain_scores.score(docs, docs.join(good, "doc_id", "left_semi")).withColumn("held_out", held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learnt from the labels of the documents that aren't held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    scored = toxicity.score(read_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
