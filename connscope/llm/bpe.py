@@ -10,6 +10,7 @@ are joined by a shuffle.  Decoding joins each id to its piece.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections import Counter
@@ -267,16 +268,17 @@ def decode(coded: DataFrame, tokenizer_json: str) -> DataFrame:
     return coded.withColumn("decoded", text("ids"))
 
 
-def digests(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every text, encoded and decoded again."""
+def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256, ids`` of every text, encoded and decoded again.
+
+    A text survived the round trip if ``decoded_sha256`` is its own SHA-256.
+    """
 
     @F.arrow_udf("string")
     def ids_sha256(ids: pa.Array) -> pa.Array:
-        import hashlib
-
         return pa.array(hashlib.sha256(x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()).hexdigest() for x in ids)
 
     return decode(encode(docs, tokenizer_json), tokenizer_json).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"), "ids",
     )

@@ -36,10 +36,14 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenizer(spark: SparkSession, path: str | None = None) -> str:
+    """The byte-level tokenizer at ``path``, else the one in the folder that TOKENIZER_DIR names."""
+    return bpe.read_vocabulary(spark, path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.digests(read_table(spark, data_dir, "documents"), bpe.read_vocabulary(spark, path))
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer(spark, vocabulary)).drop("ids")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +72,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return domain_scores.score(docs, docs.join(good, "doc_id", "left_semi")).withColumn("held_out", held_out())
 
 
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is toxic, learnt from the labels of the documents that aren't held out."""
-    labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    scored = toxicity.score(read_table(spark, data_dir, "documents"), labels)
+    scored = toxicity.score(read_table(spark, data_dir, "documents"), toxicity_labels(spark, data_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

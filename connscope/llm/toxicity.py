@@ -18,13 +18,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from connscope.llm.common import settled, text_or_empty
@@ -141,7 +141,7 @@ def _features(counts: np.ndarray) -> np.ndarray:
     """How often each kind occurs, and how dense abuse is; texts of any length compare."""
     abuse, words = counts[:, :-1], counts[:, -1:]
     plain = abuse[:, [k for k, (_, f) in enumerate(KINDS) if f in (0, AIMED)]].sum(1, keepdims=True)
-    return np.hstack([np.ones_like(words), np.log1p(abuse), np.log1p(plain), np.log1p(100 * plain / np.maximum(words, 20))])
+    return np.hstack([np.ones_like(words), np.log1p(abuse), np.log1p(plain), np.log1p(100 * plain / np.maximum(words, 20)), np.log1p(words) / 10])
 
 
 def _fit(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1, rounds: int = 50) -> np.ndarray:
@@ -189,15 +189,12 @@ def _learnt_words(texts: DataFrame) -> dict[str, float]:
     return {r["form"]: r["evidence"] for r in best.collect()}
 
 
-def score(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS) -> DataFrame:
-    """``doc_id, score, predicted`` for every row of ``docs(doc_id, text)``.
+def fitted(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS) -> Callable[[Column], Column]:
+    """A function from a text column to the chance that the text is toxic.
 
     ``labels(doc_id, toxic)`` names texts of ``docs`` to learn from, of which at
     most ``training_texts`` are used, chosen by a hash of their ids; only their
-    texts matter.  ``score`` is the chance that a text is toxic, and
-    ``predicted`` is 1 from 0.5 on.  Null and empty texts hold no abuse and get
-    the score of such texts.  Without labels of both kinds, the general words
-    count alone.  Extra columns are ignored; an empty table gives no rows.
+    texts matter.  Without labels of both kinds, the general words count alone.
     """
     spark = docs.sparkSession
     chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -216,7 +213,7 @@ def score(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEX
     if known["toxic"].nunique() == 2:
         weights = _fit(_features(np.array(known["kinds"].tolist())), known["toxic"].to_numpy(float))
     else:
-        weights = np.array([-3.0, *[0.0] * len(KINDS), 4.0, 0.0])
+        weights = np.array([-3.0, *[0.0] * len(KINDS), 4.0, 0.0, 0.0])
 
     @F.pandas_udf("double")
     def chance(part: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -225,11 +222,20 @@ def score(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEX
             counts = np.array([scorer.kinds(t) for t in texts]).reshape(len(texts), -1)
             yield pd.Series(1 / (1 + np.exp(-np.clip(_features(counts) @ weights, -30, 30))) if len(texts) else [], dtype=float)
 
-    scored = docs.select("doc_id", chance(text_or_empty()).alias("score"))
+    return chance
+
+
+def score(docs: DataFrame, labels: DataFrame, **parameters) -> DataFrame:
+    """``doc_id, score, predicted`` for every row of ``docs(doc_id, text)``.
+
+    ``predicted`` is 1 from a score of 0.5 on.  Null and empty texts hold no
+    abuse and get the score of such texts.  Extra columns are ignored; an
+    empty table gives no rows.
+    """
+    scored = docs.select("doc_id", fitted(docs, labels, **parameters)(text_or_empty()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, **parameters) -> DataFrame:
     """``docs`` with all its columns, less the rows that are predicted toxic."""
-    rejected = score(docs, labels, **parameters).where("predicted = 1").select(F.col("doc_id").alias("__rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id") == F.col("__rejected"), "left_anti")
+    return docs.where(fitted(docs, labels, **parameters)(text_or_empty()) < 0.5)
