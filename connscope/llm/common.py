@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscope.session import shared_dir
+from connscope.session import fresh_dir, shared_dir
 
 #: The six ASCII white-space characters, as a character class for Java and Python patterns.
 SPACE = r"[\x20\x09-\x0D]"
@@ -28,6 +28,24 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Workspace:
+    """Intermediate tables of one run, as compressed Parquet in a shared folder of their own."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.folder, self.tables = spark, fresh_dir(spark, label), 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        """Remove the tables, once nothing reads them any more."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

@@ -13,10 +13,12 @@ go on to the next pass:
 2. The windows of the other repeated anchors are split into bands by the
    anchor's place.  A band whose common bytes are unique is done; one whose
    joint bytes occur twice is repeated.
-3. In the bands that are left, each window is compared whole.
+3. The bands that are left are split again, down to single windows.
 
-Groups are counted by digests with partial aggregation, so a passage that a
-third of all documents share is never gathered in one task.
+Each pass is one shuffle of places and digests, sorted so that equals are
+neighbours and a task needs only the row before to tell.  Of a string that a
+task meets more than twice, as in groups of copies, two rows are compared and
+the others are known to be repeated.
 """
 
 from __future__ import annotations
@@ -29,10 +31,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connscope.llm.common import batches_of, settled, text_or_empty
+from connscope.llm.common import Workspace, batches_of, settled, text_or_empty
 
 GRAM = 64
-BANDS = 8
+#: Windows in a band, pass by pass.
+BANDS = (192, 48, 12, 3, 1)
+#: Strings whose number of rows a task remembers.
+REMEMBERED = 300_000
 KEY = ["doc", "text_key"]
 KEY_SCHEMA = "doc long, text_key long"
 #: Window starts hashed at once; their places fit into the hash's low bits.
@@ -81,7 +86,7 @@ def _band(place: int, size: int, length: int, low: int, high: int) -> tuple[int,
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import zstandard
 
-    pack = zstandard.ZstdCompressor(1).compress
+    pack = zstandard.ZstdCompressor(3).compress
     for batch in batches:
         for part in batches_of(batch, 1000):
             texts = pa.array([pack(x.as_py()) for x in part.column("content")], pa.binary())
@@ -89,28 +94,39 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _per_text(batches: Iterator[pa.RecordBatch], columns: tuple[str, ...]) -> Iterator[tuple]:
-    """(row, text, other columns) of every document, a few texts at a time."""
+    """(text, key, other columns) of every document once; rows with equal keys share a partition."""
     import zstandard
 
-    unpack = zstandard.ZstdDecompressor().decompress
+    unpack, seen = zstandard.ZstdDecompressor().decompress, set()
     for batch in batches:
         for part in batches_of(batch, 500):
             for row in zip(*(part.column(c).to_pylist() for c in ("packed", *KEY, *columns))):
-                yield unpack(row[0]), *row[1:]
+                if row[1:3] not in seen:
+                    seen.add(row[1:3])
+                    yield unpack(row[0]), *row[1:]
+
 
+ROWS = pa.schema([
+    ("doc", pa.int64()), ("text_key", pa.int64()), ("place", pa.int32()), ("low", pa.int32()), ("high", pa.int32()),
+    ("common", pa.binary()), ("joint", pa.binary()), ("known", pa.bool_()),
+])
+ROWS_SQL = f"{KEY_SCHEMA}, place int, low int, high int, common binary, joint binary, known boolean"
 
-def _emitted(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    held = []
+
+def _emitted(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches, with whether two others of this task already have the same joint bytes."""
+    held, met = [], {}
     for row in rows:
-        held.append(row)
+        before = met.get(row[-1], 0)
+        met[row[-1]] = before + 1
+        held.append((*row, before > 1))
         if len(held) == 20_000:
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held), ROWS)], schema=ROWS)
             held = []
+            if len(met) > REMEMBERED:
+                met = {}
     if held:
-        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-
-
-_KEYED = [("doc", pa.int64()), ("text_key", pa.int64())]
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held), ROWS)], schema=ROWS)
 
 
 def _anchor_rows(length: int):
@@ -119,45 +135,93 @@ def _anchor_rows(length: int):
 
         for data, doc, key in _per_text(batches, ()):
             places, hashes = anchors(data, length)
-            for place, hashed in zip(places.tolist(), hashes.view(np.int64).tolist()):
+            for place, hashed in zip(places.tolist(), hashes.tolist()):
                 low, high = _band(place, len(data), length, 0, length - GRAM)
-                yield doc, key, place, hashed, low, high, xxhash.xxh3_128_digest(data[place - high : place - low + length], low << 16 | high)
-
-    schema = pa.schema([*_KEYED, ("place", pa.int32()), ("gram", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("joint", pa.binary())])
-    return lambda batches: _emitted(rows(batches), schema)
+                yield doc, key, place, low, high, hashed.to_bytes(8, "little"), xxhash.xxh3_128_digest(data[place - high : place - low + length], low << 16 | high)
 
+    return lambda batches: _emitted(rows(batches))
 
-def _band_rows(length: int):
-    step = -(-(length - GRAM + 1) // BANDS)
 
+def _band_rows(length: int, step: int):
     def rows(batches):
         import xxhash
 
-        for data, doc, key, places in _per_text(batches, ("places",)):
-            for place in places:
-                for first in range(0, length - GRAM + 1, step):
+        for data, doc, key, bands in _per_text(batches, ("bands",)):
+            for band in bands:
+                place = band["place"]
+                for first in range(band["low"] // step * step, band["high"] + 1, step):
                     last = min(first + step - 1, length - GRAM)
-                    low, high = _band(place, len(data), length, first, last)
-                    if low <= high:
-                        common = xxhash.xxh3_128_digest(data[place - first : place - last + length], first)
-                        yield doc, key, place, low, high, common, xxhash.xxh3_128_digest(data[place - high : place - low + length], low << 16 | high)
+                    low, high = max(first, band["low"]), min(last, band["high"])
+                    common = xxhash.xxh3_64_digest(data[place - first : place - last + length], first)
+                    yield doc, key, place, low, high, common, xxhash.xxh3_128_digest(data[place - high : place - low + length], low << 16 | high)
 
-    schema = pa.schema([*_KEYED, ("place", pa.int32()), ("low", pa.int32()), ("high", pa.int32()), ("common", pa.binary()), ("joint", pa.binary())])
-    return lambda batches: _emitted(rows(batches), schema)
+    return lambda batches: _emitted(rows(batches))
 
 
-def _window_rows(length: int):
-    def rows(batches):
-        import xxhash
+REPEATED, UNDECIDED, BESIDE = range(3)
 
-        for data, doc, key, bands in _per_text(batches, ("bands",)):
-            for band in bands:
-                for before in range(band["low"], band["high"] + 1):
-                    start = band["place"] - before
-                    yield doc, key, start, xxhash.xxh3_128_digest(data[start : start + length], before)
 
-    schema = pa.schema([*_KEYED, ("start", pa.int32()), ("joint", pa.binary())])
-    return lambda batches: _emitted(rows(batches), schema)
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What is known of each row, from rows in the order of their common and joint bytes.
+
+    Rows whose joint bytes recur are ``REPEATED``.  Others are ``UNDECIDED`` if
+    their common bytes recur, and then one row of each repeated joint string
+    with the same common bytes goes on ``BESIDE`` them, since single windows of
+    the others may equal one of its windows.  All other rows are unique.
+    """
+    names = ["doc", "text_key", "place", "low", "high", "kind"]
+    out = []
+
+    def emit():
+        batch = pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out)], names)
+        out.clear()
+        return batch
+
+    last = common = joint = None
+    shared = opened = recurs = False  # of the last row: another has its common bytes; one of those is undecided; another has its joint bytes
+    waiting: list[tuple] = []
+
+    def settle():
+        """Decide the last row, once it is known what follows it."""
+        nonlocal opened
+        if last is None or recurs:
+            return
+        if shared:
+            if not opened:
+                opened = True
+                out.extend((*w, BESIDE) for w in waiting)
+                waiting.clear()
+            out.append((*last, UNDECIDED))
+
+    for batch in batches:
+        columns = [batch.column(c).to_pylist() for c in ("common", "joint", "known", *names[:-1])]
+        for now_common, now_joint, known, *row in zip(*columns):
+            if known:
+                out.append((*row, REPEATED))
+                continue
+            if now_common != common:
+                settle()
+                waiting.clear()
+                shared = opened = recurs = False
+            elif now_joint == joint:
+                if not recurs:
+                    out.append((*last, REPEATED))
+                    if opened:
+                        out.append((*last, BESIDE))
+                    else:
+                        waiting.append(tuple(last))
+                out.append((*row, REPEATED))
+                shared = recurs = True
+            else:
+                shared = True
+                settle()
+                recurs = False
+            last, common, joint = row, now_common, now_joint
+        if len(out) > 20_000:
+            yield emit()
+    settle()
+    if out:
+        yield emit()
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,24 +248,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def _twice(rows: DataFrame, column: str) -> DataFrame:
-    """The values of ``column`` that more than one row has."""
-    return rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(column)
-
-
-def _sorted_out(rows: DataFrame, part: str) -> tuple[DataFrame, DataFrame]:
-    """Rows whose joint bytes occur more than once, and the rows whose windows the next pass compares.
-
-    A row whose ``part`` is unique is in neither.  Next to the undecided rows,
-    one row of each repeated joint string goes on too, since single windows of
-    the others may equal one of its windows.
-    """
-    columns = [*KEY, "place", "low", "high"]
-    rows = settled(rows.join(_twice(rows, part), part, "left_semi"))
-    joint = settled(rows.groupBy("joint").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(part, *columns)).alias("one")).where("n > 1"))
-    undecided = rows.join(joint, "joint", "left_anti")
-    beside = joint.select("one.*").join(undecided.select(part).distinct(), part, "left_semi")
-    return rows.join(joint, "joint", "left_semi").select(columns), undecided.select(columns).unionByName(beside.select(columns))
+def _compared(rows: DataFrame) -> DataFrame:
+    """``kind`` of each row that isn't unique; rows known to be repeated are spread over all tasks."""
+    meeting = F.when(F.col("known"), F.xxhash64("doc", "place")).otherwise(F.xxhash64("common"))
+    return rows.repartition(meeting).sortWithinPartitions("common", "joint").mapInArrow(
+        _compare, f"{KEY_SCHEMA}, place long, low long, high long, kind long"
+    )
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -226,22 +278,17 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = content.mapInArrow(_packed, f"{KEY_SCHEMA}, doc_id long, packed binary").repartition(parts, *KEY).persist(StorageLevel.DISK_ONLY)
     once = texts.select(*KEY, "packed")
 
-    marked = settled(once.mapInArrow(_anchor_rows(length), f"{KEY_SCHEMA}, place int, gram long, low int, high int, joint binary").dropDuplicates([*KEY, "place"]))
-    whole, undecided = _sorted_out(marked, "gram")
-
-    places = undecided.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
-    bands = settled(once.join(places, KEY).mapInArrow(_band_rows(length), f"{KEY_SCHEMA}, place int, low int, high int, common binary, joint binary").dropDuplicates([*KEY, "place", "low"]))
-    whole_bands, undecided = _sorted_out(bands, "common")
-
-    left = undecided.groupBy(*KEY).agg(F.collect_set(F.struct("place", "low", "high")).alias("bands"))
-    windows = settled(once.join(left, KEY).mapInArrow(_window_rows(length), f"{KEY_SCHEMA}, start int, joint binary").distinct())
-    same = windows.join(_twice(windows, "joint"), "joint", "left_semi")
-
-    whole = whole.unionByName(whole_bands).select(*KEY, (F.col("place") - F.col("high")).alias("start"), (F.col("place") - F.col("low") + length).alias("end"))
-    spans = (
-        whole.unionByName(same.select(*KEY, "start", (F.col("start") + length).alias("end")))
-        .groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    )
+    tables = Workspace(spark, "repeats")
+    found = tables.keep(_compared(once.mapInArrow(_anchor_rows(length), ROWS_SQL)))
+    repeated = found.where(F.col("kind") == REPEATED)
+    for step in BANDS:
+        bands = found.where(F.col("kind") != REPEATED).groupBy(*KEY).agg(F.collect_set(F.struct("place", "low", "high")).alias("bands"))
+        found = tables.keep(_compared(once.join(bands, KEY).mapInArrow(_band_rows(length, step), ROWS_SQL)))
+        repeated = repeated.unionByName(found.where(F.col("kind") == REPEATED))
+
+    span = F.struct((F.col("place") - F.col("high")).cast("int").alias("start"), (F.col("place") - F.col("low") + length).cast("int").alias("end"))
+    spans = settled(repeated.groupBy(*KEY).agg(F.collect_set(span).alias("spans")))
+    tables.close()
     return texts.join(spans, KEY, "left").select("doc_id", "packed", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, removed array<struct<start int, end int>>, kept binary"
     )
