@@ -1,11 +1,15 @@
 """Byte-level BPE encoding and decoding through a table of distinct words.
 
-A word is a run of other characters with the one space before it, or a run of
-white space; byte-level BPE never merges across these borders, so a text's ids
-are its words' ids one after another.  Every distinct word of the corpus is
-encoded once.  The ids come back to the texts by position: the most frequent
-words, a table of bounded size, are sent to every task, and all other words
-are joined by a shuffle.  Decoding joins each id to its piece.
+A word is a run of letters and digits or of punctuation with the one space
+before it, or a run of white space.  Byte-level BPE never merges across these
+borders, so a text's ids are its words' ids one after another.  Where a border
+is in doubt, as around apostrophes, all up to the next white space is one word.
+
+The words of all texts are counted, and each of the most frequent is encoded
+once into a table of bounded size that every task holds.  Their ids come back
+to the texts by position.  The long tail of rare words is encoded where it
+stands, each word once for some thousand texts: to join it from a table, all
+texts would have to be shuffled.  Decoding joins each id to its piece.
 """
 
 from __future__ import annotations
@@ -14,21 +18,27 @@ import hashlib
 import json
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscope.llm.common import batches_of, text_or_empty
-from connscope.session import fresh_dir
+from connscope.llm.common import Workspace, batches_of, text_or_empty
 
 #: The characters that the tokenizer's split pattern takes for white space (Unicode's White_Space).
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Words that every task holds; the rest are joined.
-FREQUENT_WORDS = 400_000
-COUNTED_WORDS = 1_000_000  # distinct words that a task counts before it passes them on
+#: Letters and digits, and punctuation, between which every tokenizer of this kind splits.
+PLAIN = "A-Za-z0-9\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\u024f"
+MARKS = re.escape("!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
+#: Words in the table that every task holds.
+FREQUENT_WORDS = 200_000
+#: Texts whose rare words are encoded together.
+TEXTS = 2_000
+COUNTED_WORDS = 200_000  # distinct words that a task counts before it passes them on
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> str:
@@ -41,7 +51,10 @@ def read_vocabulary(spark: SparkSession, path: str) -> str:
 
 
 def _split(special: list[str]) -> Callable[[str], list[str]]:
-    word = rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
+    word = (
+        rf" ?[{PLAIN}]+(?![^{WHITE}{MARKS}])| ?[{MARKS}]+(?![^{WHITE}{PLAIN}])| ?[^{WHITE}]+"
+        rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
+    )
     words = re.compile(word).findall
     marks = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
@@ -70,175 +83,118 @@ def _count_words(special: list[str]):
         split, seen = _split(special), Counter()
 
         def flush():
-            entries = list(seen.items())
-            for at in range(0, len(entries), 50_000):
-                words, times = zip(*entries[at : at + 50_000])
+            entries = iter(seen.items())
+            while part := list(islice(entries, 20_000)):
+                words, times = zip(*part)
                 yield pa.record_batch([pa.array(words), pa.array(times, pa.int64())], ["word", "times"])
             seen.clear()
 
         for batch in batches:
-            for text in batch.column("text"):
-                seen.update(split(text.as_py()))
-            if len(seen) > COUNTED_WORDS:
-                yield from flush()
+            for part in batches_of(batch, 200):
+                for text in part.column("text"):
+                    seen.update(split(text.as_py()))
+                if len(seen) > COUNTED_WORDS:
+                    yield from flush()
         yield from flush()
 
     return count
 
 
+def _tokenizer(tokenizer_json: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _encoded(tokenizer, words: list[str]) -> list[np.ndarray]:
+    return [np.array(c.ids, "<i4") for c in tokenizer.encode_batch(words, add_special_tokens=False)]
+
+
 def _encode_words(tokenizer_json: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(tokenizer_json)
         for batch in batches:
-            coded = tokenizer.encode_batch(batch.column("word").to_pylist(), add_special_tokens=False)
-            ids = [np.array(c.ids, "<u4").tobytes() for c in coded]
-            yield pa.record_batch([batch.column("word"), batch.column("times"), pa.array(ids, pa.binary())], ["word", "times", "ids"])
+            ids = _encoded(tokenizer, batch.column("word").to_pylist())
+            yield pa.record_batch([batch.column("word"), pa.array([x.tobytes() for x in ids], pa.binary())], ["word", "ids"])
 
     return encode
 
 
-def word_table(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``word, times, ids`` for every distinct word of ``docs.text``, each encoded once."""
+def word_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``word, times`` for every distinct word of ``docs.text``."""
     counted = docs.select(text_or_empty().alias("text")).mapInArrow(_count_words(_special_tokens(tokenizer_json)), "word string, times long")
-    return counted.groupBy("word").agg(F.sum("times").alias("times")).mapInArrow(_encode_words(tokenizer_json), "word string, times long, ids binary")
+    return counted.groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def _frequent(words: DataFrame, most: int) -> tuple[int, pa.Table]:
-    """The count from which words are frequent, so that at most ``most`` are; and those words."""
-    sizes = words.groupBy("times").agg(F.count(F.lit(1)).alias("words")).where("times > 1").orderBy(F.desc("times"))
-    held, least = 0, None
+def frequent_words(words: DataFrame, tokenizer_json: str, most: int = FREQUENT_WORDS) -> pa.Table:
+    """``word, ids`` of the most frequent words, at most ``most``, each encoded once."""
+    sizes = words.where("times > 1").groupBy("times").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("times"))
+    held, least = 0, 2**62
     for times, count in sizes.limit(most).toLocalIterator():
         if held + count > most:
             break
         held, least = held + count, times
-    if least is None:
-        return 2**62, pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
-    # The most frequent come first, which gives them the numbers that pack best.
-    return least, words.where(F.col("times") >= least).toArrow().sort_by([("times", "descending"), ("word", "ascending")]).select(["word", "ids"])
-
-
-class _Numbered:
-    """The frequent words with their numbers, and their ids end to end."""
-
-    def __init__(self, table: pa.Table):
-        ids = table.column("ids").to_pylist()
-        self.number = dict(zip(table.column("word").to_pylist(), range(1, table.num_rows + 1)))
-        self.ids = np.frombuffer(b"".join(ids), "<u4")
-        self.ends = np.concatenate(([0, 0], np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)))
-
-    def expand(self, numbers: np.ndarray, rare: dict[int, np.ndarray]) -> np.ndarray:
-        """The ids of a text whose words have ``numbers``; 0 marks the words whose ids ``rare`` has by position."""
-        if rare:
-            cuts = sorted(rare)
-            parts, at = [], 0
-            for cut in cuts:
-                parts += [self.expand(numbers[at:cut], {}), rare[cut]]
-                at = cut + 1
-            return np.concatenate([*parts, self.expand(numbers[at:], {})])
-        starts, ends = self.ends[numbers], self.ends[numbers + 1]
-        lengths = ends - starts
-        places = np.arange(lengths.sum()) + np.repeat(starts - np.concatenate(([0], np.cumsum(lengths)[:-1])), lengths) if len(numbers) else []
-        return self.ids[places] if len(numbers) else self.ids[:0]
-
-
-def _packed(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-_held: dict[int, _Numbered] = {}
-
+    return words.where(F.col("times") >= least).select("word").mapInArrow(_encode_words(tokenizer_json), "word string, ids binary").toArrow()
 
-def _numbered(shared) -> _Numbered:
-    # Kept for the next task of the same worker process.
-    if shared.id not in _held:
-        _held.clear()
-        _held[shared.id] = _Numbered(pa.ipc.open_stream(shared.value).read_all())
-    return _held[shared.id]
 
+class _WordTable:
+    """Numbers of the known words, and where each number's ids start in one long array."""
 
-class _Shared:
-    """A broadcast with an identity that tasks can compare."""
+    def __init__(self, words: list[str], ids: bytes, sizes: np.ndarray):
+        self.number = dict(zip(words, range(len(words))))
+        self.ids, self.sizes = np.frombuffer(ids, "<i4"), sizes
+        self.starts = np.cumsum(sizes) - sizes
 
-    def __init__(self, spark: SparkSession, value: bytes):
-        self.broadcast = spark.sparkContext.broadcast(value)
-        self.id = hash(value)
+    def encode(self, texts: Iterable[list[str]], tokenizer) -> list[np.ndarray]:
+        """The ids of each text, given as its words."""
+        rare: dict[str, int] = {}
+        numbers = []
+        for words in texts:
+            own = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
+            for k in np.nonzero(own < 0)[0].tolist():
+                own[k] = rare.setdefault(words[k], len(self.number) + len(rare))
+            numbers.append(own)
+        more = _encoded(tokenizer, list(rare)) if rare else []
+        sizes = np.concatenate([self.sizes, np.array([len(x) for x in more], np.int64)])
+        starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes[len(self.sizes) :]) - sizes[len(self.sizes) :]])
+        ids = np.concatenate([self.ids, *more])
+        return [ids[_places(starts[own], sizes[own])] for own in numbers]
 
-    @property
-    def value(self) -> bytes:
-        return self.broadcast.value
 
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the runs that begin at ``starts``, one run after another."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
-def _number_words(shared: _Shared, special: list[str]):
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import zstandard
 
-        known, split = _numbered(shared).number, _split(special)
-        pack = zstandard.ZstdCompressor(1).compress
-        for batch in batches:
-            for part in batches_of(batch, 1000):
-                packed, rare = [], []
-                for text in part.column("text"):
-                    words = split(text.as_py())
-                    numbers = np.fromiter((known.get(w, 0) for w in words), "<i4", len(words))
-                    packed.append(pack(numbers.tobytes()))
-                    rare.append([{"place": int(k), "word": words[k]} for k in np.nonzero(numbers == 0)[0]])
-                kind = pa.list_(pa.struct([("place", pa.int32()), ("word", pa.string())]))
-                yield pa.record_batch([part.column("doc_id"), part.column("text_key"), pa.array(packed, pa.binary()), pa.array(rare, kind)], ["doc_id", "text_key", "packed", "rare"])
-
-    return number
-
-
-def _assemble(shared: _Shared):
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import zstandard
-
-        words = _numbered(shared)
-        unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            for part in batches_of(batch, 1000):
-                ids = []
-                for packed, found in zip(part.column("packed").to_pylist(), part.column("found").to_pylist()):
-                    rare = {f["place"]: np.frombuffer(f["ids"], "<u4") for f in found or ()}
-                    ids.append(words.expand(np.frombuffer(unpack(packed), "<i4"), rare).astype("<i4"))
-                offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else np.empty(0, "<i4")))
-                yield pa.record_batch([part.column("doc_id"), lists], ["doc_id", "ids"])
-
-    return assemble
-
-
-def encode(docs: DataFrame, tokenizer_json: str, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_json: str, frequent: int = FREQUENT_WORDS) -> DataFrame:
     """``doc_id, ids`` for every row of ``docs(doc_id, text)``, as the tokenizer encodes the text without adding tokens.
 
     A null text is empty and has no ids.  Repeated rows give repeated rows.
     Extra columns are ignored; an empty table gives no rows.
     """
     spark, special = docs.sparkSession, _special_tokens(tokenizer_json)
-    folder = fresh_dir(spark, "words")
-    word_table(docs, tokenizer_json).write.parquet(folder)
-    words = spark.read.parquet(folder)
-    least, table = _frequent(words, frequent_words)
-    shared = _Shared(spark, _packed(table))
-    # Rows that agree in id and text are the same text to encode, whatever else they hold.
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), text_or_empty().alias("text"))
-    numbered = texts.mapInArrow(
-        _number_words(shared, special), "doc_id long, text_key long, packed binary, rare array<struct<place int, word string>>"
-    )
-    found = (
-        numbered.select("doc_id", "text_key", F.inline("rare"))
-        .join(words.where(F.col("times") < least).select("word", F.col("ids").alias("word_ids")), "word")
-        .groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("k"))
-        .agg(F.collect_set(F.struct("place", F.col("word_ids").alias("ids"))).alias("found"))
-    )
-    rows = numbered.select("doc_id", "text_key", "packed").join(found, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")), "left")
-    return rows.select("doc_id", "packed", "found").mapInArrow(_assemble(shared), "doc_id long, ids array<int>")
+    tables = Workspace(spark, "words")
+    table = frequent_words(tables.keep(word_counts(docs, tokenizer_json)), tokenizer_json, frequent)
+    tables.close()
+    sizes = pc.binary_length(table.column("ids")).to_numpy().astype(np.int64) // 4
+    shared = spark.sparkContext.broadcast((table.column("word").to_pylist(), b"".join(table.column("ids").to_pylist()), sizes))
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, split, tokenizer = _WordTable(*shared.value), _split(special), _tokenizer(tokenizer_json)
+        for batch in batches:
+            for part in batches_of(batch, TEXTS):
+                ids = words.encode((split(t.as_py()) for t in part.column("text")), tokenizer)
+                for at in range(0, len(ids), 500):
+                    own = ids[at : at + 500]
+                    offsets = pa.array(np.concatenate(([0], np.cumsum([len(x) for x in own]))).astype(np.int32))
+                    lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(own)))
+                    yield pa.record_batch([part.column("doc_id").slice(at, 500), lists], ["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).mapInArrow(coded, "doc_id long, ids array<int>")
 
 
 def pieces(tokenizer_json: str) -> dict[int, bytes]:
@@ -258,12 +214,24 @@ def decode(coded: DataFrame, tokenizer_json: str) -> DataFrame:
     in every task.  Bytes that aren't UTF-8 become U+FFFD; null ids give an
     empty text, and unknown ids add nothing.
     """
-    shared = coded.sparkSession.sparkContext.broadcast(pieces(tokenizer_json))
+    known = pieces(tokenizer_json)
+    size = np.zeros(max(known, default=0) + 2, np.int64)  # the last place stands for unknown ids
+    size[list(known)] = [len(p) for p in known.values()]
+    table = np.frombuffer(b"".join(known[i] for i in sorted(known)), np.uint8), np.cumsum(size) - size, size
+    shared = coded.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        piece = shared.value
-        return pa.array(b"".join([piece.get(i, b"") for i in x.as_py() or ()]).decode("utf-8", "replace") for x in ids)
+        data, start, size = shared.value
+
+        def joined(own: pa.ListScalar) -> str:
+            if not own.is_valid or not len(own.values):
+                return ""
+            place = own.values.to_numpy(zero_copy_only=False)
+            place = np.where((place >= 0) & (place < len(size)), place, len(size) - 1)
+            return data[_places(start[place], size[place])].tobytes().decode("utf-8", "replace")
+
+        return pa.array([joined(x) for x in ids], pa.string())
 
     return coded.withColumn("decoded", text("ids"))
 
