@@ -6,36 +6,36 @@ from pyspark.sql import functions as F
 from connscope.operators.enrich import enrich_platform, platform_errors
 
 J = "docu-java-driver"
-JV = "Java/Oracle Corporation/1.8.0_181-b15"
-SC = "Java/Oracle Corporation/1.8.0_202-b08|Scala/2.12.6"
+JV = "Java/Acme Runtimes/17.0.7+7"
+SC = "Java/Acme Runtimes/11.0.19+7|Scala/2.13.10"
 FAIL = "FAIL"
 
 # (driver, platform, expected fields or FAIL); unlisted fields are NULL.
 CASES = [
-    ("PyDocu", "CPython 3.7.3.final.0", {"lver": "CPython3.7.3"}),
-    ("PyDocu|Motor", "CPython 3.8.0.candidate.1|Tornado 5.1.1", {"lver": "CPython3.8.0", "fr": "Tornado5.1.1"}),
-    ("PyDocu|PyDODM", "CPython 3.6.8.final.0", {"lver": "CPython3.6.8"}),
+    ("PyDocu", "CPython 3.10.2.final.0", {"lver": "CPython3.10.2"}),
+    ("PyDocu|Motor", "CPython 3.12.1.candidate.2|Tornado 6.3.2", {"lver": "CPython3.12.1", "fr": "Tornado6.3.2"}),
+    ("PyDocu|PyDODM", "CPython 3.9.17.final.0", {"lver": "CPython3.9.17"}),
     ("PyDocu", "", {"lver": ""}),
-    ("nodejs", "Node.js v8.11.3, LE, docudb-core: 3.2.5", {"lver": "8.11.3"}),
+    ("nodejs", "Node.js v18.16.1, LE, docudb-core: 5.6.0", {"lver": "18.16.1"}),
     ("nodejs-core", None, FAIL),
-    ("nodejs|Docuose", "Node.js v10.12.0, LE", {}),
-    ("docu-go-driver", "go1.10.8", {"lver": "1.10.8"}),
-    (J + "|sync", JV, {"lver": "1.8.0_181-b15", "prov": "Oracle Corporation"}),
-    (J, "Java/Oracle Corporation", FAIL),
-    (J + "|docu-scala-driver", SC, {"lver": "1.8.0_202-b08", "lver_scala": "2.12.6", "prov": "Oracle Corporation"}),
-    (J + "|docu-scala-driver", "Java/Oracle Corporation/1.8.0", FAIL),
+    ("nodejs|Docuose", "Node.js v20.3.0, LE", {}),
+    ("docu-go-driver", "go1.20.5", {"lver": "1.20.5"}),
+    (J + "|sync", JV, {"lver": "17.0.7+7", "prov": "Acme Runtimes"}),
+    (J, "Java/Acme Runtimes", FAIL),
+    (J + "|docu-scala-driver", SC, {"lver": "11.0.19+7", "lver_scala": "2.13.10", "prov": "Acme Runtimes"}),
+    (J + "|docu-scala-driver", "Java/Acme Runtimes/17.0.7", FAIL),
     (J + "|docu-scala-driver", "a|b|c|d|e", FAIL),
-    (J + "|async|docu-scala-driver", SC, {"lver": "1.8.0_202-b08|Scala", "prov": "Oracle Corporation"}),
-    ("docu-ruby-driver", "docuid-6.3.0, 2.5.1, x86_64-linux-musl, x86_64-pc-linux-musl",
-     {"lver": " 2.5.1", "fr": "docuid-6.3.0"}),
-    ("docu-ruby-driver", "2.4.6, x86_64-linux, x86_64-pc-linux-gnu", {"lver": "2.4.6"}),
-    ("docu-ruby-driver", "docuid-6.3.0", FAIL),
-    ("DocuDB Perl Driver", "Perl v5.18.2 x86_64-linux-gnu-thread-multi", {"lver": "5.18.2"}),
+    (J + "|async|docu-scala-driver", SC, {"lver": "11.0.19+7|Scala", "prov": "Acme Runtimes"}),
+    ("docu-ruby-driver", "docuid-8.0.4, 3.2.2, aarch64-linux, aarch64-unknown-linux",
+     {"lver": " 3.2.2", "fr": "docuid-8.0.4"}),
+    ("docu-ruby-driver", "3.1.4, arm64-darwin22, arm64-apple-darwin22", {"lver": "3.1.4"}),
+    ("docu-ruby-driver", "docuid-8.0.4", FAIL),
+    ("DocuDB Perl Driver", "Perl v5.36.0 aarch64-linux", {"lver": "5.36.0"}),
     ("DocuDB Perl Driver", "Perl", FAIL),
-    ("docu-csharp-driver", "Mono 5.14.0 (explicit/969357ac02b)", {"fr": "Mono", "fr_version": "5.14.0"}),
-    ("docu-csharp-driver", ".NET Core 4.6.26926.01", {"fr": ".NET Core", "fr_version": "4.6.26926.01"}),
-    ("docu-csharp-driver", "NET Framework 4.6.1586.0", {"fr": "NET Framework", "fr_version": "4.6.1586.0"}),
-    ("docu-csharp-driver", "4.6.1", FAIL),
+    ("docu-csharp-driver", "Mono 6.12.0 (main/0a1b2c3d4e5)", {"fr": "Mono", "fr_version": "6.12.0"}),
+    ("docu-csharp-driver", ".NET Core 6.0.18.21", {"fr": ".NET Core", "fr_version": "6.0.18.21"}),
+    ("docu-csharp-driver", "NET Framework 4.8.4645.0", {"fr": "NET Framework", "fr_version": "4.8.4645.0"}),
+    ("docu-csharp-driver", "4.8.1", FAIL),
     (J + "|docu-spark", JV, {}),
     (J + "|sync|docu-kafka|sink", JV, {}),
     ("dgo", "", {}),
@@ -62,10 +62,10 @@ def test_monthly_profile(parsed, slot):
 
 
 def test_daily_profile_leaves_object_mapper_unparsed(spark):
-    df = spark.createDataFrame([("PyDocu|PyDODM", "CPython 3.6.8.final.0"), ("PyDocu", "CPython 3.6.8.final.0")],
+    df = spark.createDataFrame([("PyDocu|PyDODM", "CPython 3.9.17.final.0"), ("PyDocu", "CPython 3.9.17.final.0")],
                                "d string, p string")
     got = {r["d"]: r["lver"] for r in enrich_platform(df, "daily").collect()}
-    assert got == {"PyDocu|PyDODM": None, "PyDocu": "CPython3.6.8"}
+    assert got == {"PyDocu|PyDODM": None, "PyDocu": "CPython3.9.17"}
 
 
 def test_platform_errors_are_exactly_the_failures(spark):
