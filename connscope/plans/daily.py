@@ -97,6 +97,7 @@ class DailyTables:
         self.root = root.rstrip("/")
         self.internal = f"{self.root}/internal_daily"
         self.external = f"{self.root}/external_daily"
+        self.loads = f"{self.root}/daily_load"
 
     def read(self, spark: SparkSession, which: str) -> DataFrame | None:
         path = self.internal if which == "internal" else self.external
@@ -127,9 +128,27 @@ def high_water_mark(spark: SparkSession, tables: DailyTables):
     return ext.where(day == F.lit(newest)).agg(F.max("ts")).first()[0]
 
 
+def _note_load(spark: SparkSession, tables: DailyTables, start: date, end: date, finished: bool) -> None:
+    publish(spark.createDataFrame([(start, end, finished)], "start date, end date, finished boolean"), tables.loads)
+
+
+def stopped_load(spark: SparkSession, tables: DailyTables) -> tuple[date, date] | None:
+    """The days ``[start, end)`` of the last load, if it didn't finish."""
+    last = read_published(spark, tables.loads)
+    row = None if last is None else last.first()
+    return None if row is None or row["finished"] else (row["start"], row["end"])
+
+
 def pending_days(spark: SparkSession, tables: DailyTables, as_of, initial_start) -> tuple[date, date]:
     """``[start, end)``: from the day after the high-water mark (or ``initial_start``)
-    up to but excluding ``as_of``'s day."""
+    up to but excluding ``as_of``'s day.
+
+    After a load that was stopped the mark says nothing, since Spark publishes
+    one day's partition after another in any order; that load's days are pending.
+    """
+    stopped = stopped_load(spark, tables)
+    if stopped:
+        return stopped[0], max(stopped[1], to_date(as_of))
     hwm = high_water_mark(spark, tables)
     start = (hwm.date() + timedelta(days=1)) if isinstance(hwm, datetime) else to_date(initial_start)
     return start, to_date(as_of)
@@ -138,21 +157,26 @@ def pending_days(spark: SparkSession, tables: DailyTables, as_of, initial_start)
 def load_days(spark: SparkSession, data_dir: str, tables: DailyTables, start, end, write_external: bool = True) -> int:
     """Compute both daily tables for ``[start, end)`` and replace those days.
 
-    The internal table is written first and the external one last, because
-    the external table's newest ``ts`` marks how far a load got.  Returns
+    The load is noted before its first write and after its last one, and it
+    takes in the days of an earlier load that was stopped in between.  Returns
     the number of grouped configurations computed.
     """
     start, end = to_date(start), to_date(end)
     if start >= end:
         return 0
+    stopped = stopped_load(spark, tables)
+    if stopped:
+        start, end = min(start, stopped[0]), max(end, stopped[1])
     groups = daily_group_frame(_batches(spark, data_dir), start, end).persist()
     try:
         n = groups.count()
         if n == 0:
             return 0
+        _note_load(spark, tables, start, end, finished=False)
         replace_partitions(internal_frame(groups), tables.internal, DAY_PARTITIONS)
         if write_external:
             replace_partitions(external_frame(groups), tables.external, DAY_PARTITIONS)
+            _note_load(spark, tables, start, end, finished=True)
         return n
     finally:
         groups.unpersist()

@@ -1,5 +1,7 @@
 """Stateful jobs: reruns change nothing, stops resume without gaps, periods are replaced."""
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from connscope import schemas
@@ -105,3 +107,13 @@ def test_tools_refresh_replaces_its_period(spark, small_dir):
     for tool, df in aug.items():
         row = got.where((F.col("tool") == tool) & (F.col("period") == F.lit("2024-08-01").cast("date")))
         _same(row.select(*df.columns), df)
+
+
+def test_a_load_stopped_between_days_is_taken_up_again(spark, small_dir):
+    tables = daily.DailyTables(fresh_dir(spark, "gap"))
+    # Only later days of a longer load were published when it stopped.
+    daily.load_days(spark, small_dir, tables, "2024-03-06", "2024-03-11")
+    daily._note_load(spark, tables, date(2024, 3, 1), date(2024, 3, 11), finished=False)
+    assert daily.pending_days(spark, tables, "2024-03-11", "2024-01-01") == (date(2024, 3, 1), date(2024, 3, 11))
+    daily.incremental_load(spark, small_dir, tables, "2024-03-11")
+    _same(tables.read(spark, "external"), daily.daily_external(spark, small_dir, "2024-03-01", "2024-03-11"))
