@@ -45,7 +45,7 @@ def split_quarantine(handshakes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def lag_days(date_text: str = "processed_date", ts: str = "rt") -> F.Column:
     """Days between the load date and the UTC date of the event."""
-    return F.datediff(F.to_date(F.col(date_text)), F.to_date(F.col(ts)))
+    return F.datediff(F.try_to_date(F.col(date_text), "yyyy-MM-dd"), F.to_date(F.col(ts)))
 
 
 def late_arrivals(handshakes: DataFrame) -> DataFrame:

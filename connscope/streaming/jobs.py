@@ -42,7 +42,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    if (trigger or {}).get("availableNow", True):
+    if trigger is None or trigger.get("availableNow"):
         query.awaitTermination()
     return query
 
@@ -119,11 +119,12 @@ def stream_first_seen_into(spark: SparkSession, source: str, root: str, files_pe
     def upsert(batch: DataFrame, epoch: int) -> None:
         updates = first_seen_updates(batch).persist()
         try:
-            known = read_table_or_none(spark, table, ["gid", "family"])
-            new_pairs = updates if known is None else updates.join(known, ["gid", "family"], "left_anti")
-            # Alerts of a replayed epoch overwrite their own folder, so a pair is announced once.
+            known = read_table_or_none(spark, table, ["gid", "family", "epoch"])
+            # Pairs that this very epoch has merged before a failure are still its own to announce,
+            # so a replay writes the same alerts into the epoch's folder.
+            new_pairs = updates if known is None else updates.join(known.where(F.col("epoch") < epoch), ["gid", "family"], "left_anti")
             new_pairs.select("gid", "family", "first_ts").write.mode("overwrite").parquet(f"{alerts}/epoch={epoch}")
-            merge_into(updates, table, ["bucket", "gid", "family"], {"first_ts": "min"}, ["bucket"])
+            merge_into(updates.withColumn("epoch", F.lit(epoch).cast("long")), table, ["bucket", "gid", "family"], {"first_ts": "min", "epoch": "min"}, ["bucket"])
         finally:
             updates.unpersist()
 
@@ -142,7 +143,7 @@ def stream_first_seen_projects(spark: SparkSession, data_dir: str, root: str | N
 
 def too_late(rt: str = "rt", processed: str = "processed_date") -> F.Column:
     """Loaded more than one day after the UTC date of the event."""
-    return F.datediff(F.to_date(F.col(processed)), F.to_date(F.col(rt))) > 1
+    return F.datediff(F.try_to_date(F.col(processed), "yyyy-MM-dd"), F.to_date(F.col(rt))) > 1
 
 
 def stream_hourly_into(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
