@@ -185,7 +185,7 @@ def driver_version_currency(history: DataFrame) -> DataFrame:
 def _month_spine(spark, first: date, last: date) -> DataFrame:
     # One row per reporting month: its size is set by the parameters, not the data.
     idx = [(month_index(m),) for m in month_range(first, last)]
-    return F.broadcast(spark.createDataFrame(idx, "mi int"))
+    return spark.createDataFrame(idx, "mi int")
 
 
 def churn(history: DataFrame, first_month, last_month) -> DataFrame:

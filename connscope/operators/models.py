@@ -69,7 +69,9 @@ def volume_anomalies(rows: DataFrame, history_weeks: int = 8, threshold: float =
     daily = rows.groupBy(driver_family(F.col("d")).alias("family"), F.to_date("ts").alias("date")).agg(
         F.count(F.lit(1)).alias("handshakes")
     )
-    span = daily.groupBy("family").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    span = daily.groupBy("family").agg(F.min("date").alias("lo"), F.max("date").alias("own_hi"))
+    # Every family runs to the last day of the data, so one that stops shows as days without handshakes.
+    span = span.withColumn("hi", F.max("own_hi").over(Window.partitionBy()))
     spine = span.select("family", F.explode(F.sequence("lo", "hi")).alias("date"))
     filled = spine.join(daily, ["family", "date"], "left").withColumn(
         "handshakes", F.coalesce(F.col("handshakes"), F.lit(0)).cast("long")

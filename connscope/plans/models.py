@@ -19,9 +19,17 @@ def _rows(spark, data_dir):
     return canonical_from_flat(read_handshakes(spark, table_path(data_dir, "handshakes")))
 
 
+def org_months_paid(spark: SparkSession, data_dir: str, first, last) -> DataFrame:
+    """Per (org, period): 1 if the organisation is paying at the end of the month, from revenue alone."""
+    rev = revenue.revenue_by_month_end(read_billing(spark, table_path(data_dir, "billing")), first, add_months(last, 1))
+    return rev.select("org_id", "period", (F.col("last_30_days") > 0).cast("int").alias("paid"))
+
+
 def org_month_features(spark: SparkSession, data_dir: str, first, last) -> DataFrame:
-    """Per (org, period): usage features of its customer projects and paid status."""
-    rows = _rows(spark, data_dir)
+    """Per (org, period) from ``first`` to ``last``: usage features of its customer projects and paid status."""
+    rows = _rows(spark, data_dir).where(
+        (F.col("ts") >= F.lit(first).cast("timestamp")) & (F.col("ts") < F.lit(add_months(last, 1)).cast("timestamp"))
+    )
     proj = tools.customer_projects(read_projects(spark, table_path(data_dir, "projects"))).where(
         F.col("org_id").isNotNull()
     )
@@ -34,9 +42,7 @@ def org_month_features(spark: SparkSession, data_dir: str, first, last) -> DataF
         F.max("drivers").alias("drivers"),
         *[F.max(f"uses_{t}").alias(f"uses_{t}") for t in ("compass", "vscode", "shell")],
     )
-    rev = revenue.revenue_by_month_end(read_billing(spark, table_path(data_dir, "billing")), first, add_months(last, 1))
-    paid = rev.select("org_id", "period", (F.col("last_30_days") > 0).cast("int").alias("paid"))
-    return per_org.join(paid, ["org_id", "period"], "left").fillna({"paid": 0})
+    return per_org.join(org_months_paid(spark, data_dir, first, last), ["org_id", "period"], "left").fillna({"paid": 0})
 
 
 ORG_FEATURES = ["projects", "handshakes", "active_days", "families", "drivers", "uses_compass", "uses_vscode", "uses_shell"]
@@ -53,7 +59,8 @@ def paid_conversion_model(spark: SparkSession, data_dir: str, as_of=defaults.AS_
     first, end = last_complete_months(as_of, months)
     current = add_months(end, -1)
     feats = org_month_features(spark, data_dir, first, current).persist()
-    nxt = feats.select("org_id", F.add_months("period", -1).alias("period"), F.col("paid").alias("label"))
+    paid = org_months_paid(spark, data_dir, first, current)
+    nxt = paid.select("org_id", F.add_months("period", -1).alias("period"), F.col("paid").alias("label"))
     labelled = feats.where(F.col("paid") == 0).join(nxt, ["org_id", "period"], "left").fillna({"label": 0})
     labelled = labelled.where(F.col("period") < F.lit(current))
     holdout_month = add_months(current, -1)

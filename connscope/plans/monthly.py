@@ -219,7 +219,9 @@ def publish_months(usage: DataFrame, tables: MonthlyTables, latest_month, trends
             return False
         replace_partitions(usage, tables.history, ["y", "m"])
         lm = to_date(latest_month)
-        latest = usage.where((F.col("y") == lm.year) & (F.col("m") == lm.month)).orderBy("d")
+        latest = usage.where((F.col("y") == lm.year) & (F.col("m") == lm.month))
+        # Ranges over more than the driver spread a dominant one over several files.
+        latest = latest.repartitionByRange("d", "gid", "dv", "p").sortWithinPartitions("d")
         publish(latest, tables.latest, skip_empty=False)
         publish(trends_frame(tables.read_history(spark), trends_start), tables.trends, skip_empty=False)
         return True

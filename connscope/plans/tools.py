@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connscope import vocab
@@ -95,9 +95,11 @@ def refresh_tool_tables(spark: SparkSession, data_dir: str, root: str, as_of=def
     ``month`` column, which can be NULL), so a rerun replaces its row.
     """
     month = _last_month(as_of)
-    reports = free_paid_reports(spark, data_dir, month)
-    for tool, df in reports.items():
-        out = df.select(F.lit(month).alias("period"), *REPORT_COLUMNS)
+    reports = stacked_reports(free_paid_reports(spark, data_dir, month), month)
+    # One row a tool, computed once for all three tables.
+    rows = reports.collect()
+    for tool in TOOL_TABLES:
+        out = spark.createDataFrame([r for r in rows if r["tool"] == tool], reports.schema).drop("tool")
         replace_partitions(out, f"{root.rstrip('/')}/{TOOL_TABLES[tool]}", ["period"])
 
 
@@ -151,7 +153,7 @@ def tool_free_paid_history(spark: SparkSession, data_dir: str, as_of=defaults.AS
     spine = spark.createDataFrame(
         [(t, m) for t in tool_map for m in _months(first, last)], "tool string, period date"
     )
-    out = F.broadcast(spine).join(long, ["tool", "period"], "left")
+    out = spine.join(long, ["tool", "period"], "left")
     return out.select(
         "tool", "period", "month",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in REPORT_COLUMNS[1:]],
@@ -168,7 +170,8 @@ def tool_weekly_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly distinct customer organisations and projects using each developer tool."""
     rows, projects, _ = _inputs(spark, data_dir)
     flags = [F.max(F.coalesce(F.col("a").contains(s), F.lit(False))).alias(t) for t, s in vocab.TOOLS.items()]
-    weekly = rows.where(F.col("gid").isNotNull()).groupBy("gid", week_start(F.col("ts")).alias("week")).agg(*flags)
+    any_tool = reduce(Column.__or__, [F.col("a").contains(s) for s in vocab.TOOLS.values()])
+    weekly = rows.where(F.col("gid").isNotNull() & any_tool).groupBy("gid", week_start(F.col("ts")).alias("week")).agg(*flags)
     joined = weekly.join(tools.customer_projects(projects), "gid")
     used = F.array(*[F.when(F.col(t), F.lit(t)) for t in vocab.TOOLS])
     exploded = joined.select("gid", "org_id", "week", F.explode(F.array_compact(used)).alias("tool"))
