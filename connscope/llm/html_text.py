@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import html as references
 import re
-from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -116,10 +116,14 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
         step *= 2
 
 
-def repeated_tokens(pages: list[list[str]], least: int = RUN_TOKENS) -> list[np.ndarray]:
-    """For each page's tokens, whether a run of ``least`` or more that other pages have too covers them."""
-    number: dict[str, int] = {}
-    streams = [[number.setdefault(t, len(number)) for t in page] for page in pages]
+def repeated_tokens(pages: list[list[str | None]], least: int = RUN_TOKENS) -> list[np.ndarray]:
+    """For each page's tokens, whether a run of ``least`` or more that other pages have too covers them.
+
+    None ends a block; no run goes beyond it.
+    """
+    number: dict[str | int, int] = {}
+    borders = count()
+    streams = [[number.setdefault(next(borders) if t is None else t, len(number)) for t in page] for page in pages]
     # A border of its own after each page keeps runs within pages.
     tokens = np.array([t for k, s in enumerate(streams) for t in (*s, len(number) + k)], np.int64)
     page = np.repeat(np.arange(len(pages)), [len(s) + 1 for s in streams])
@@ -146,14 +150,14 @@ def _without_boilerplate(rows: pd.DataFrame) -> pd.DataFrame:
     blocks = [tuple(b) for b in rows["blocks"]]
     # Copies of a whole page are one page; else each would make the other boilerplate.
     distinct = list(dict.fromkeys(blocks))
-    tokens = [[t for b in page for t in b.split()] for page in distinct]
+    tokens = [[t for b in page for t in (*b.split(), None)] for page in distinct]
     text = {}
     for page, own, covered in zip(distinct, tokens, repeated_tokens(tokens)):
         at, kept = 0, []
         for block in page:
             n = len(block.split())
             left = " ".join(t for t, c in zip(own[at : at + n], covered[at : at + n]) if not c)
-            at += n
+            at += n + 1
             if left:
                 kept.append(left)
         text[page] = "\n".join(kept)

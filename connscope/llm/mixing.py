@@ -76,7 +76,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: float
     ranked = (
         sized.join(F.broadcast(targets) if _few(targets) else targets, sized.source.eqNullSafe(targets.source))
         .drop(targets.source)
-        .withColumn("odds", (F.col("u") / (1 - F.col("u"))) / (F.col("p") / (1 - F.col("p"))))
+        .withColumn("odds", F.when(F.col("p") > 0, (F.col("u") / (1 - F.col("u"))) / (F.col("p") / (1 - F.col("p")))))
         .withColumn("slice", F.when(F.col("p") > 0, F.floor(F.col("odds") / (1 + F.col("odds")) * 2**SLICE_BITS)).otherwise(0))
     )
     per_slice = ranked.where("p > 0").groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))

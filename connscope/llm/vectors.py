@@ -57,7 +57,8 @@ def _block_links(threshold: float):
             wanted = (a != b) & ((block[a] != block[b]) | (first == second))
             a, b = a[wanted], b[wanted]
             # The first cell that both are in decides where the pair counts.
-            shared = np.where((cells[a][:, :, None] == cells[b][:, None, :]).any(2), cells[a], 2**31 - 1).min(1)
+            both = (cells[a][:, :, None] == cells[b][:, None, :]).any(2) & (cells[a] >= 0)
+            shared = np.where(both, cells[a], 2**31 - 1).min(1)
             a, b = a[shared == cell], b[shared == cell]
             np.add.at(count, a, copies[b])
             np.minimum.at(lowest, a, b)
