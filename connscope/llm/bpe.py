@@ -8,7 +8,7 @@ is in doubt, as around apostrophes, all up to the next white space is one word.
 The words of all texts are counted, and each of the most frequent is encoded
 once into a table of bounded size that every task holds.  Their ids come back
 to the texts by position.  The long tail of rare words is encoded where it
-stands, each word once for some thousand texts: to join it from a table, all
+stands, each word once for a thousand texts: to join it from a table, all
 texts would have to be shuffled.  Decoding joins each id to its piece.
 """
 
@@ -37,7 +37,7 @@ MARKS = re.escape("!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
 #: Words in the table that every task holds.
 FREQUENT_WORDS = 200_000
 #: Texts whose rare words are encoded together.
-TEXTS = 2_000
+TEXTS = 1_000
 COUNTED_WORDS = 200_000  # distinct words that a task counts before it passes them on
 
 
@@ -170,12 +170,8 @@ def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def encode(docs: DataFrame, tokenizer_json: str, frequent: int = FREQUENT_WORDS) -> DataFrame:
-    """``doc_id, ids`` for every row of ``docs(doc_id, text)``, as the tokenizer encodes the text without adding tokens.
-
-    A null text is empty and has no ids.  Repeated rows give repeated rows.
-    Extra columns are ignored; an empty table gives no rows.
-    """
+def _encoder(docs: DataFrame, tokenizer_json: str, frequent: int):
+    """A function from batches of ``doc_id, text`` to batches of ``doc_id, ids``."""
     spark, special = docs.sparkSession, _special_tokens(tokenizer_json)
     tables = Workspace(spark, "words")
     table = frequent_words(tables.keep(word_counts(docs, tokenizer_json)), tokenizer_json, frequent)
@@ -188,13 +184,26 @@ def encode(docs: DataFrame, tokenizer_json: str, frequent: int = FREQUENT_WORDS)
         for batch in batches:
             for part in batches_of(batch, TEXTS):
                 ids = words.encode((split(t.as_py()) for t in part.column("text")), tokenizer)
-                for at in range(0, len(ids), 500):
-                    own = ids[at : at + 500]
+                for at in range(0, len(ids), 250):
+                    own = ids[at : at + 250]
                     offsets = pa.array(np.concatenate(([0], np.cumsum([len(x) for x in own]))).astype(np.int32))
                     lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(own)))
-                    yield pa.record_batch([part.column("doc_id").slice(at, 500), lists], ["doc_id", "ids"])
+                    yield pa.record_batch([part.column("doc_id").slice(at, 250), lists], ["doc_id", "ids"])
+
+    return coded
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).mapInArrow(coded, "doc_id long, ids array<int>")
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+
+
+def encode(docs: DataFrame, tokenizer_json: str, frequent: int = FREQUENT_WORDS) -> DataFrame:
+    """``doc_id, ids`` for every row of ``docs(doc_id, text)``, as the tokenizer encodes the text without adding tokens.
+
+    A null text is empty and has no ids.  Repeated rows give repeated rows.
+    Extra columns are ignored; an empty table gives no rows.
+    """
+    return _texts(docs).mapInArrow(_encoder(docs, tokenizer_json, frequent), "doc_id long, ids array<int>")
 
 
 def pieces(tokenizer_json: str) -> dict[int, bytes]:
@@ -207,6 +216,20 @@ def pieces(tokenizer_json: str) -> dict[int, bytes]:
     return table | {t["id"]: t["content"].encode() for t in j.get("added_tokens") or []}
 
 
+def _piece_table(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pieces end to end, with each id's start and size; the last place stands for unknown ids."""
+    known = pieces(tokenizer_json)
+    size = np.zeros(max(known, default=0) + 2, np.int64)
+    size[list(known)] = [len(p) for p in known.values()]
+    return np.frombuffer(b"".join(known[i] for i in sorted(known)), np.uint8), np.cumsum(size) - size, size
+
+
+def _joined(ids: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> str:
+    data, start, size = table
+    place = np.where((ids >= 0) & (ids < len(size)), ids, len(size) - 1)
+    return data[_places(start[place], size[place])].tobytes().decode("utf-8", "replace")
+
+
 def decode(coded: DataFrame, tokenizer_json: str) -> DataFrame:
     """``coded(ids, ...)`` with ``decoded``, the text that the ids stand for.
 
@@ -214,39 +237,28 @@ def decode(coded: DataFrame, tokenizer_json: str) -> DataFrame:
     in every task.  Bytes that aren't UTF-8 become U+FFFD; null ids give an
     empty text, and unknown ids add nothing.
     """
-    known = pieces(tokenizer_json)
-    size = np.zeros(max(known, default=0) + 2, np.int64)  # the last place stands for unknown ids
-    size[list(known)] = [len(p) for p in known.values()]
-    table = np.frombuffer(b"".join(known[i] for i in sorted(known)), np.uint8), np.cumsum(size) - size, size
-    shared = coded.sparkSession.sparkContext.broadcast(table)
+    shared = coded.sparkSession.sparkContext.broadcast(_piece_table(tokenizer_json))
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        data, start, size = shared.value
-
-        def joined(own: pa.ListScalar) -> str:
-            if not own.is_valid or not len(own.values):
-                return ""
-            place = own.values.to_numpy(zero_copy_only=False)
-            place = np.where((place >= 0) & (place < len(size)), place, len(size) - 1)
-            return data[_places(start[place], size[place])].tobytes().decode("utf-8", "replace")
-
-        return pa.array([joined(x) for x in ids], pa.string())
+        return pa.array([_joined(x.values.to_numpy(zero_copy_only=False), shared.value) if x.is_valid else "" for x in ids], pa.string())
 
     return coded.withColumn("decoded", text("ids"))
 
 
 def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256, ids`` of every text, encoded and decoded again.
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256, ids`` of every text, encoded and decoded again in one pass.
 
     A text survived the round trip if ``decoded_sha256`` is its own SHA-256.
     """
+    coded = _encoder(docs, tokenizer_json, FREQUENT_WORDS)
+    shared = docs.sparkSession.sparkContext.broadcast(_piece_table(tokenizer_json))
 
-    @F.arrow_udf("string")
-    def ids_sha256(ids: pa.Array) -> pa.Array:
-        return pa.array(hashlib.sha256(x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()).hexdigest() for x in ids)
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in coded(batches):
+            ids = [x.values.to_numpy(zero_copy_only=False) for x in batch.column("ids")]
+            digests = [[hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids], [hashlib.sha256(_joined(x, shared.value).encode()).hexdigest() for x in ids]]
+            columns = [batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), *(pa.array(d, pa.string()) for d in digests), batch.column("ids")]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
 
-    return decode(encode(docs, tokenizer_json), tokenizer_json).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"), "ids",
-    )
+    return _texts(docs).mapInArrow(checked, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>")
