@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
@@ -101,6 +102,8 @@ def _count_words(special: list[str]):
 
 
 def _tokenizer(tokenizer_json: str):
+    # Spark already runs a task on every core; threads of the library's own would only hold memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -110,7 +113,8 @@ def _tokenizer(tokenizer_json: str):
 
 
 def _encoded(tokenizer, words: list[str]) -> list[np.ndarray]:
-    return [np.array(c.ids, "<i4") for c in tokenizer.encode_batch(words, add_special_tokens=False)]
+    parts = (words[at : at + 1000] for at in range(0, len(words), 1000))
+    return [np.array(c.ids, "<i4") for part in parts for c in tokenizer.encode_batch(part, add_special_tokens=False)]
 
 
 def _encode_words(tokenizer_json: str):
