@@ -59,7 +59,8 @@ def shard(docs: DataFrame, shards: int = 24, ranges_per_shard: int = 32, overhea
     quantiles = [i / ranges for i in range(1, ranges)]
     found = sample.agg(F.percentile_approx("key", quantiles, wanted).alias("q")).first()["q"] or []
     splitters = sorted(set(found))
-    ranged = records.withColumn("range", _below(splitters, F.col("key")))
+    # Settled, since the optimiser would else carry the search over to the other side of the join below.
+    ranged = settled(records.withColumn("range", _below(splitters, F.col("key"))))
     # One row a range, so the running sums over all of them are small whatever the table's size.
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).select(
