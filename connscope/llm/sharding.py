@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from connscope.llm.common import settled, text_or_empty
+from connscope.llm.common import Workspace, settled, text_or_empty
 
 #: Keys drawn for each range boundary, which bounds the sample on the driver.
 SAMPLES_PER_RANGE = 24
@@ -59,8 +59,9 @@ def shard(docs: DataFrame, shards: int = 24, ranges_per_shard: int = 32, overhea
     quantiles = [i / ranges for i in range(1, ranges)]
     found = sample.agg(F.percentile_approx("key", quantiles, wanted).alias("q")).first()["q"] or []
     splitters = sorted(set(found))
-    # Settled, since the optimiser would else carry the search over to the other side of the join below.
-    ranged = settled(records.withColumn("range", _below(splitters, F.col("key"))))
+    # Read back from a table, since the optimiser would else carry the search over to the other side of the join below.
+    tables = Workspace(docs.sparkSession, "ranges")
+    ranged = tables.keep(records.withColumn("range", _below(splitters, F.col("key"))))
     # One row a range, so the running sums over all of them are small whatever the table's size.
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).select(
@@ -75,5 +76,6 @@ def shard(docs: DataFrame, shards: int = 24, ranges_per_shard: int = 32, overhea
         .withColumn("place", F.col("first_row") + F.row_number().over(inside) - 1)
         .select("doc_id", "size", "text_crc32", "shard", "place")
     )
+    tables.close()
     first = placed.groupBy("shard").agg(F.min("place").alias("first"))
     return placed.join(F.broadcast(first), "shard").select("doc_id", "size", "text_crc32", "shard", (F.col("place") - F.col("first")).alias("slot"))
