@@ -80,20 +80,24 @@ def os_version_spread(history: DataFrame) -> DataFrame:
     reporting a version, and the most common version (most projects; the
     smallest version on a tie) with its share of those projects.
 
-    Projects are counted over distinct (month, OS, version, project), so
-    the most common version is a minimum of one struct per version: no
-    window and no gathering of one OS's rows.
+    One pass over distinct (month, OS, version, project): each project's
+    smallest version marks it once per OS, so an OS's distinct projects are a
+    sum of markers, and the most common version is a minimum of one struct per
+    version.  The window runs over one project's versions.
     """
     pairs = history.where(F.col("gid").isNotNull() & F.col("os").isNotNull() & F.col("osv").isNotNull()).select(
         "y", "m", "os", "osv", "gid"
     ).distinct()
-    per_version = pairs.groupBy("y", "m", "os", "osv").agg(F.count(F.lit(1)).alias("p"))
+    first = F.row_number().over(Window.partitionBy("y", "m", "os", "gid").orderBy("osv")) == 1
+    per_version = pairs.withColumn("first", first.cast("long")).groupBy("y", "m", "os", "osv").agg(
+        F.count(F.lit(1)).alias("p"), F.sum("first").alias("firsts")
+    )
     per_os = per_version.groupBy("y", "m", "os").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min(F.struct((-F.col("p")).alias("neg"), F.col("osv").alias("osv"))).alias("top"),
+        F.sum("firsts").alias("projects"),
     )
-    projects = pairs.groupBy("y", "m", "os").agg(F.countDistinct("gid").alias("projects"))
-    return per_os.join(projects, ["y", "m", "os"]).select(
+    return per_os.select(
         "y", "m", "os", F.col("versions").cast("long").alias("versions"), F.col("projects").cast("long").alias("projects"),
         F.col("top.osv").alias("top_version"),
         (-F.col("top.neg") / F.col("projects")).cast("double").alias("top_version_share"),

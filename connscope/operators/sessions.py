@@ -11,18 +11,15 @@ def sessions(rows: DataFrame, keys, ts: str = "ts", gap_minutes: int = 30) -> Da
     """One row per session of ``keys``: start, end and number of events.
 
     A session is a maximal run in which each event is at most the gap after
-    the previous one (exactly the gap continues it).  Two levels keep a hot
-    key from landing in one task: sessions are first built per key and time
-    slot of one gap's length with Spark's session windows, which spreads a
-    busy key over all its slots (Spark merges session windows only after
-    the shuffle, so the slot bounds what one task receives); then the
-    slot-level sessions of each key, at most about one per slot and never
-    more than its events, are chained across slot edges with a lag window.
+    the previous one (exactly the gap continues it).  The events of a key in a
+    time slot of one gap's length always belong together, so they are first
+    aggregated per slot, which combines before the shuffle and spreads a busy
+    key over its slots; the slots of each key are then chained across their
+    edges with a lag window.
     """
     keys = list(keys)
-    gap = f"{gap_minutes} minutes"
     slot = F.floor(F.unix_seconds(F.col(ts)) / F.lit(60 * gap_minutes))
-    slot_level = rows.groupBy(*keys, slot.alias("_slot"), F.session_window(ts, gap)).agg(
+    slot_level = rows.groupBy(*keys, slot.alias("_slot")).agg(
         F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("handshakes")
     )
     w = Window.partitionBy(*keys).orderBy("session_start")

@@ -11,18 +11,21 @@ partition it exactly.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connscope import schemas, vocab
+from connscope.functions.apps import is_internal_app
 from connscope.functions.calendar import to_date
 from connscope.operators import filters
 from connscope.operators.enrich import enrich_platform
 from connscope.operators.rollups import collapse_apps, compact, daily_groups, split_internal
 from connscope.plans import defaults
-from connscope.sinks import publish, read_published, replace_partitions
+from connscope.session import fresh_dir
+from connscope.sinks import publish, read_published
 from connscope.sources import canonical_from_batches, flatten_batches, read_batches, table_path
 
 DAY_PARTITIONS = ["year", "month", "day"]
@@ -50,14 +53,29 @@ def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, table_path(data_dir, "handshake_batches"))
 
 
-def daily_internal(spark: SparkSession, data_dir: str, start=defaults.DAILY_START, end=defaults.DAILY_END) -> DataFrame:
-    """Daily distinct client configurations of vendor-internal tools per project."""
-    return internal_frame(daily_group_frame(_batches(spark, data_dir), start, end))
+def _published(df: DataFrame, target: str) -> DataFrame:
+    publish(df, target, skip_empty=False)
+    return read_published(df.sparkSession, target)
 
 
-def daily_external(spark: SparkSession, data_dir: str, start=defaults.DAILY_START, end=defaults.DAILY_END) -> DataFrame:
-    """Daily distinct client configurations of customer applications, enriched."""
-    return external_frame(daily_group_frame(_batches(spark, data_dir), start, end))
+def daily_internal(spark: SparkSession, data_dir: str, start=defaults.DAILY_START, end=defaults.DAILY_END,
+                   target: str | None = None) -> DataFrame:
+    """Daily distinct client configurations of vendor-internal tools per project.
+
+    Publishes the table at ``target`` (a new folder by default) and returns it read back.
+    """
+    rows = internal_frame(daily_group_frame(_batches(spark, data_dir), start, end))
+    return _published(rows, target or fresh_dir(spark, "internal_daily"))
+
+
+def daily_external(spark: SparkSession, data_dir: str, start=defaults.DAILY_START, end=defaults.DAILY_END,
+                   target: str | None = None) -> DataFrame:
+    """Daily distinct client configurations of customer applications, enriched.
+
+    Publishes the table at ``target`` (a new folder by default) and returns it read back.
+    """
+    rows = external_frame(daily_group_frame(_batches(spark, data_dir), start, end))
+    return _published(rows, target or fresh_dir(spark, "external_daily"))
 
 
 def daily_connection_count(spark: SparkSession, data_dir: str, start=defaults.DAILY_START,
@@ -72,8 +90,6 @@ def flatten_batches_job(spark: SparkSession, data_dir: str, target: str | None =
 
     Returns the published flat table read back.
     """
-    from connscope.session import fresh_dir
-
     target = target or fresh_dir(spark, "flat_handshakes")
     publish(flatten_batches(_batches(spark, data_dir)), target, skip_empty=False)
     return read_published(spark, target, schemas.FLAT_FROM_BATCHES)
@@ -86,100 +102,98 @@ def compact_external(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Loading the daily tables: both tables are partitioned by day, and a load
-# replaces exactly the days it computes.
+# Loading the daily tables: a load writes its days of both tables to folders of
+# its own, then publishes in one step which load holds each day.  Until then
+# readers see the days as they were, so a load can stop anywhere.
 
 
 class DailyTables:
-    """Locations of the internal and external daily tables."""
+    """The internal and external daily tables, and the list of their loaded days.
+
+    The list has a row for each calendar day, naming the load that holds the
+    day's rows in each table, or NULL where the day has none.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.internal = f"{self.root}/internal_daily"
-        self.external = f"{self.root}/external_daily"
-        self.loads = f"{self.root}/daily_load"
-
-    def read(self, spark: SparkSession, which: str) -> DataFrame | None:
-        path = self.internal if which == "internal" else self.external
-        cols = schemas.DAILY_INTERNAL_COLUMNS if which == "internal" else schemas.DAILY_EXTERNAL_COLUMNS
-        try:
-            df = spark.read.parquet(path)
-        except Exception as exc:  # no table yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        return df.select(*[F.col(c).cast("int") if c in DAY_PARTITIONS else F.col(c) for c in cols])
-
-
-def high_water_mark(spark: SparkSession, tables: DailyTables):
+        self.days = f"{self.root}/loaded_days"
+
+    def folder(self, which: str) -> str:
+        return f"{self.root}/{which}_daily"
+
+    def loaded(self, spark: SparkSession) -> dict[date, dict]:
+        days = read_published(spark, self.days)
+        return {} if days is None else {r["date"]: r.asDict() for r in days.collect()}
+
+    def read(self, spark: SparkSession, which: str, only: date | None = None) -> DataFrame | None:
+        """The ``internal`` or ``external`` table, or one day of it; None before the first load."""
+        loaded = self.loaded(spark)
+        if not loaded:
+            return None
+        columns = schemas.DAILY_INTERNAL_COLUMNS if which == "internal" else schemas.DAILY_EXTERNAL_COLUMNS
+        types = {"ts": "timestamp"} | dict.fromkeys(DAY_PARTITIONS, "int")
+        schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in columns)
+        paths = [
+            f"{self.folder(which)}/load={held[which]}/year={day.year}/month={day.month}/day={day.day}"
+            for day, held in loaded.items() if held[which] and only in (None, day)
+        ]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", self.folder(which)).parquet(*paths).select(*columns)
+
+
+def high_water_mark(spark: SparkSession, tables: DailyTables) -> datetime | None:
     """Newest ``ts`` stored in the external table, or None when it is empty.
 
-    The day partitions are taken from ``ts``, so the newest ``ts`` lies in
-    the newest day: that day is found from the partition values alone, and
-    only its files are read for ``ts``.
+    The day partitions are taken from ``ts``, so only the newest day with rows is read.
     """
-    ext = tables.read(spark, "external")
-    if ext is None:
-        return None
-    day = F.make_date(*[F.col(c) for c in DAY_PARTITIONS])
-    newest = ext.agg(F.max(day)).first()[0]
-    if newest is None:
-        return None
-    return ext.where(day == F.lit(newest)).agg(F.max("ts")).first()[0]
-
-
-def _note_load(spark: SparkSession, tables: DailyTables, start: date, end: date, finished: bool) -> None:
-    publish(spark.createDataFrame([(start, end, finished)], "start date, end date, finished boolean"), tables.loads)
-
-
-def stopped_load(spark: SparkSession, tables: DailyTables) -> tuple[date, date] | None:
-    """The days ``[start, end)`` of the last load, if it didn't finish."""
-    last = read_published(spark, tables.loads)
-    row = None if last is None else last.first()
-    return None if row is None or row["finished"] else (row["start"], row["end"])
+    days = [day for day, held in tables.loaded(spark).items() if held["external"]]
+    return tables.read(spark, "external", only=max(days)).agg(F.max("ts")).first()[0] if days else None
 
 
 def pending_days(spark: SparkSession, tables: DailyTables, as_of, initial_start) -> tuple[date, date]:
     """``[start, end)``: from the day after the high-water mark (or ``initial_start``)
-    up to but excluding ``as_of``'s day.
-
-    After a load that was stopped the mark says nothing, since Spark publishes
-    one day's partition after another in any order; that load's days are pending.
-    """
-    stopped = stopped_load(spark, tables)
-    if stopped:
-        return stopped[0], max(stopped[1], to_date(as_of))
-    hwm = high_water_mark(spark, tables)
-    start = (hwm.date() + timedelta(days=1)) if isinstance(hwm, datetime) else to_date(initial_start)
-    return start, to_date(as_of)
+    up to but excluding ``as_of``'s day."""
+    mark = high_water_mark(spark, tables)
+    return (mark.date() + timedelta(days=1) if mark else to_date(initial_start)), to_date(as_of)
 
 
-def load_days(spark: SparkSession, data_dir: str, tables: DailyTables, start, end, write_external: bool = True) -> int:
-    """Compute both daily tables for ``[start, end)`` and replace those days.
+def write_days(spark: SparkSession, data_dir: str, tables: DailyTables, start: date, end: date) -> list[tuple]:
+    """Write both tables' rows of ``[start, end)`` to new folders, for ``commit_days`` to publish.
 
-    The load is noted before its first write and after its last one, and it
-    takes in the days of an earlier load that was stopped in between.  Returns
-    the number of grouped configurations computed.
+    Returns a row of the list of loaded days for every day of the range.  The
+    rebalance hint spreads a heavy day over several files.
     """
-    start, end = to_date(start), to_date(end)
-    if start >= end:
-        return 0
-    stopped = stopped_load(spark, tables)
-    if stopped:
-        start, end = min(start, stopped[0]), max(end, stopped[1])
+    load = f"l{uuid.uuid4().hex}"
     groups = daily_group_frame(_batches(spark, data_dir), start, end).persist()
     try:
-        n = groups.count()
-        if n == 0:
-            return 0
-        _note_load(spark, tables, start, end, finished=False)
-        replace_partitions(internal_frame(groups), tables.internal, DAY_PARTITIONS)
-        if write_external:
-            replace_partitions(external_frame(groups), tables.external, DAY_PARTITIONS)
-            _note_load(spark, tables, start, end, finished=True)
-        return n
+        internal = is_internal_app(F.col("a"))
+        sides = groups.groupBy("year", "month", "day").agg(F.bool_or(internal), F.bool_or(~internal)).collect()
+        held = {date(y, m, d): (load if i else None, load if e else None) for y, m, d, i, e in sides}
+        for which, rows in (("internal", internal_frame(groups)), ("external", external_frame(groups))):
+            rows.hint("rebalance", *DAY_PARTITIONS).write.partitionBy(*DAY_PARTITIONS).parquet(f"{tables.folder(which)}/load={load}")
     finally:
         groups.unpersist()
+    days = (start + timedelta(days=k) for k in range((end - start).days))
+    return [(day, *held.get(day, (None, None))) for day in days]
+
+
+def commit_days(spark: SparkSession, tables: DailyTables, written: list[tuple]) -> None:
+    """Let readers of both tables see the written days, in place of what those days held."""
+    days = {day: (held["internal"], held["external"]) for day, held in tables.loaded(spark).items()}
+    days |= {day: held for day, *held in written}
+    rows = [(day, *held) for day, held in sorted(days.items())]
+    publish(spark.createDataFrame(rows, "date date, internal string, external string").coalesce(1), tables.days)
+
+
+def load_days(spark: SparkSession, data_dir: str, tables: DailyTables, start, end) -> None:
+    """Compute both daily tables for ``[start, end)`` and replace exactly those days.
+
+    A day without rows in the source is empty afterwards.
+    """
+    start, end = to_date(start), to_date(end)
+    if start < end:
+        commit_days(spark, tables, write_days(spark, data_dir, tables, start, end))
 
 
 def incremental_load(spark: SparkSession, data_dir: str, tables: DailyTables, as_of, initial_start=defaults.DAILY_START) -> tuple[date, date]:

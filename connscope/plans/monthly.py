@@ -23,6 +23,8 @@ from connscope.operators import filters
 from connscope.operators.enrich import enrich_platform
 from connscope.operators.rollups import monthly_groups
 from connscope.plans import defaults
+from connscope.session import fresh_dir
+from connscope.sinks import publish, read_published, replace_partitions
 from connscope.sources import canonical_from_flat, read_handshakes, table_path
 
 
@@ -146,11 +148,16 @@ def trends_frame(history: DataFrame, start) -> DataFrame:
     )
 
 
-def monthly_trends(spark: SparkSession, data_dir: str, start=date(2024, 8, 1)) -> DataFrame:
-    """Trends over the seven stored months that end with ``start``'s month."""
+def monthly_trends(spark: SparkSession, data_dir: str, start=date(2024, 8, 1), target: str | None = None) -> DataFrame:
+    """Trends over the seven stored months that end with ``start``'s month.
+
+    Replaces the table at ``target`` (a new folder by default) and returns it read back.
+    """
     s = to_date(start)
     history = monthly_history(spark, data_dir, add_months(s, -6), s)
-    return trends_frame(history, s)
+    target = target or fresh_dir(spark, "drivers_monthly_trends")
+    publish(trends_frame(history, s), target, skip_empty=False)
+    return read_published(spark, target)
 
 
 def except_clients(spark: SparkSession, data_dir: str, start=None, end=None, as_of=defaults.AS_OF) -> DataFrame:
@@ -210,8 +217,6 @@ def publish_months(usage: DataFrame, tables: MonthlyTables, latest_month, trends
 
     An empty ``usage`` writes nothing.  Returns whether anything was written.
     """
-    from connscope.sinks import publish, replace_partitions
-
     spark = usage.sparkSession
     usage = usage.persist()
     try:

@@ -25,13 +25,13 @@ from connscope.streaming.merge import merge_into, read_table_or_none, stream_sou
 DAY = ["year", "month", "day"]
 
 
-def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int) -> DataFrame:
+def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None) -> DataFrame:
+    """The files at ``path`` as a stream; without a limit a run takes all that is there in one batch."""
     prepare(spark)
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(stream_source_path(spark, path))
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append", trigger: dict | None = None):
@@ -57,7 +57,7 @@ def external_daily_updates(batch: DataFrame) -> DataFrame:
     return with_day_parts(rows).groupBy(*schemas.DAILY_KEYS).agg(F.max("ts").alias("ts"))
 
 
-def stream_daily_external_into(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
+def stream_daily_external_into(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None,
                                trigger: dict | None = None):
     """Keep ``<root>/external_daily`` equal to the daily external table of every
     document seen so far.  A document for a day already written adds groups
@@ -104,7 +104,7 @@ def first_seen_updates(batch: DataFrame) -> DataFrame:
     )
 
 
-def stream_first_seen_into(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
+def stream_first_seen_into(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None,
                            trigger: dict | None = None):
     """Keep one row per (project, family) with its earliest handshake.
 
@@ -146,7 +146,7 @@ def too_late(rt: str = "rt", processed: str = "processed_date") -> F.Column:
     return F.datediff(F.try_to_date(F.col(processed), "yyyy-MM-dd"), F.to_date(F.col(rt))) > 1
 
 
-def stream_hourly_into(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
+def stream_hourly_into(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None,
                        trigger: dict | None = None):
     """Per micro-batch, partial handshake counts per (hour, family, project).
 
@@ -193,7 +193,7 @@ def connector_rows(batch: DataFrame) -> DataFrame:
     return batch.select(F.explode(tags).alias("connector"), F.col("gid__oid").alias("gid"), "rt")
 
 
-def stream_connector_weekly_into(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
+def stream_connector_weekly_into(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None,
                                  trigger: dict | None = None):
     """Keep per (connector, week, project) the earliest and latest handshake,
     updated in place per week; the weekly rows aggregate it."""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from connscope import schemas
 from connscope.plans import connectors, daily, monthly, tools
 from connscope.session import fresh_dir
+from connscope.sinks import read_published
+from connscope.sources import read_batches, table_path
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -19,7 +21,8 @@ def test_incremental_resumes_after_a_stop(spark, small_dir):
     assert daily.high_water_mark(spark, tables) is None
     start, end = daily.pending_days(spark, tables, "2024-05-01", "2024-01-01")
     assert (str(start), str(end)) == ("2024-01-01", "2024-05-01")
-    daily.load_days(spark, small_dir, tables, start, end, write_external=False)  # stopped before the external table
+    daily.write_days(spark, small_dir, tables, start, end)  # stopped before the days are published
+    assert tables.read(spark, "external") is None
     daily.incremental_load(spark, small_dir, tables, "2024-05-01")
     hwm = daily.high_water_mark(spark, tables)
     assert hwm.date().isoformat() < "2024-05-01"
@@ -64,8 +67,6 @@ def test_monthly_refresh_reruns_replace_the_month(spark, small_dir):
     july = monthly.monthly_usage(spark, small_dir, "2024-07-01", "2024-08-01")
     aug = monthly.monthly_usage(spark, small_dir, "2024-08-01", "2024-09-01")
     _same(tables.read_history(spark), july.unionByName(aug))
-    from connscope.sinks import read_published
-
     latest = read_published(spark, tables.latest)
     _same(latest.select(*schemas.MONTHLY_COLUMNS), aug)
     ds = [r["d"] for r in latest.collect()]
@@ -109,11 +110,29 @@ def test_tools_refresh_replaces_its_period(spark, small_dir):
         _same(row.select(*df.columns), df)
 
 
-def test_a_load_stopped_between_days_is_taken_up_again(spark, small_dir):
+def test_a_stopped_load_changes_no_day(spark, small_dir):
     tables = daily.DailyTables(fresh_dir(spark, "gap"))
-    # Only later days of a longer load were published when it stopped.
-    daily.load_days(spark, small_dir, tables, "2024-03-06", "2024-03-11")
-    daily._note_load(spark, tables, date(2024, 3, 1), date(2024, 3, 11), finished=False)
-    assert daily.pending_days(spark, tables, "2024-03-11", "2024-01-01") == (date(2024, 3, 1), date(2024, 3, 11))
+    daily.load_days(spark, small_dir, tables, "2024-03-01", "2024-03-06")
+    daily.write_days(spark, small_dir, tables, date(2024, 3, 3), date(2024, 3, 11))  # stopped before publishing
+    _same(tables.read(spark, "external"), daily.daily_external(spark, small_dir, "2024-03-01", "2024-03-06"))
     daily.incremental_load(spark, small_dir, tables, "2024-03-11")
     _same(tables.read(spark, "external"), daily.daily_external(spark, small_dir, "2024-03-01", "2024-03-11"))
+
+
+def test_backfill_empties_a_day_that_the_source_no_longer_has(spark, small_dir):
+    tables, source = daily.DailyTables(fresh_dir(spark, "emptied")), fresh_dir(spark, "source")
+    daily.load_days(spark, small_dir, tables, "2024-03-04", "2024-03-07")
+    batches = read_batches(spark, table_path(small_dir, "handshake_batches"))
+    batches.where(F.to_date("rt") != "2024-03-05").write.parquet(table_path(source, "handshake_batches"))
+    daily.backfill(spark, source, tables, "2024-03-05", "2024-03-06")
+    for which in ("internal", "external"):
+        left = {r["day"] for r in tables.read(spark, which).select("day").distinct().collect()}
+        assert 5 not in left
+    assert {4, 6} <= left
+
+
+def test_daily_tables_are_written(spark, small_dir):
+    for job in (daily.daily_internal, daily.daily_external):
+        target = fresh_dir(spark, "written")
+        returned = job(spark, small_dir, "2024-03-01", "2024-03-08", target)
+        _same(returned, read_published(spark, target))

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from connscope.operators import filters
 from connscope.plans import connectors, daily, monthly, monthly_reports, quality, tools
+from connscope.sources import canonical_from_batches, read_batches, table_path
 
 
 def _plan(df) -> str:
@@ -12,11 +14,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _trends(spark, data_dir):
+    return monthly.trends_frame(monthly.monthly_history(spark, data_dir, "2024-02-01", "2024-08-01"), "2024-08-01")
+
+
+def _external(spark, data_dir):
+    batches = read_batches(spark, table_path(data_dir, "handshake_batches"))
+    return daily.external_frame(daily.daily_group_frame(batches, "2024-01-01", "2024-10-08"))
+
+
 JOBS = {
     "monthly_usage": monthly.monthly_usage,
-    "monthly_trends": monthly.monthly_trends,
+    "monthly_trends": _trends,
     "project_churn_monthly": monthly_reports.project_churn_monthly,
-    "daily_external": daily.daily_external,
+    "daily_external": _external,
     "spark_new_vs_existing": connectors.spark_new_vs_existing,
     "bic_clusters": connectors.bic_clusters,
     "compass_free_paid": tools.compass_free_paid,
@@ -59,9 +70,12 @@ def test_scan_reads_only_the_columns_used(spark, small_dir):
 
 
 def test_nested_scan_prunes_struct_fields(spark, small_dir):
-    plan = _plan(daily.daily_internal(spark, small_dir).select("d", "ts"))
+    batches = read_batches(spark, table_path(small_dir, "handshake_batches"))
+    plan = _plan(canonical_from_batches(filters.time_range(batches, "2024-03-01", "2024-04-01", col="rt")).select("d", "ts"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "PushedFilters" in scan and "rt" in scan
+    assert "GreaterThanOrEqual(rt" in scan
+    read = scan.split("ReadSchema: ")[1]
+    assert "driver:struct<name:string>" in read and "platform" not in read and "architecture" not in read
 
 
 def test_repeated_distinct_counts_do_not_expand(spark, small_dir):
