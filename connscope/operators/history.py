@@ -161,22 +161,20 @@ def driver_version_currency(history: DataFrame) -> DataFrame:
     """Per driver and month: the newest version seen up to that month (by
     ``version_key``) and the share of the driver's projects running it.
 
-    Projects count when they report a version that starts with a digit.
-    The running maximum is a window over one row per driver and month, and
-    the projects are counted in two levels (per project, then per month),
-    so no step gathers a driver's projects into one partition.
+    Projects count when they report a version that starts with a digit.  A
+    project runs the newest version if its own highest one is that, so
+    projects are first counted by their highest version; the running maximum
+    is then a window over one row per driver, month and version.
     """
     keyed = history.where(F.col("gid").isNotNull() & F.col("d").isNotNull()).select(
         "d", _month_index().alias("mi"), "gid", version_key(F.col("dv")).alias("key")
     ).where(F.col("key").isNotNull()).distinct()
-    monthly_max = keyed.groupBy("d", "mi").agg(F.max("key").alias("month_max"))
-    running = Window.partitionBy("d").orderBy("mi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    newest = monthly_max.select("d", "mi", F.max("month_max").over(running).alias("newest"))
-    per_project = keyed.join(newest, ["d", "mi"]).groupBy("d", "mi", "gid", "newest").agg(
-        F.max(F.col("key") == F.col("newest")).alias("on_newest")
-    )
-    counts = per_project.groupBy("d", "mi", "newest").agg(
-        F.count(F.lit(1)).alias("projects"), F.count_if("on_newest").alias("on_newest")
+    highest = keyed.groupBy("d", "mi", "gid").agg(F.max("key").alias("key"))
+    per_version = highest.groupBy("d", "mi", "key").agg(F.count(F.lit(1)).alias("projects"))
+    newest = F.max("key").over(Window.partitionBy("d").orderBy("mi"))  # all versions of the month and of those before
+    counts = per_version.withColumn("newest", newest).groupBy("d", "mi", "newest").agg(
+        F.sum("projects").alias("projects"),
+        F.sum(F.when(F.col("key") == F.col("newest"), F.col("projects")).otherwise(0)).alias("on_newest"),
     )
     return counts.select(
         "d", month_of_index(F.col("mi")).alias("period"),

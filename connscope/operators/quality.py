@@ -36,13 +36,6 @@ def quarantine_reason(gid_col: str = "gid__oid", date_col: str = "processed_date
     )
 
 
-def split_quarantine(handshakes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows unchanged, bad rows with ``reason``); together they equal the input."""
-    tagged = handshakes.withColumn("reason", quarantine_reason())
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    return clean, tagged.where(F.col("reason").isNotNull())
-
-
 def lag_days(date_text: str = "processed_date", ts: str = "rt") -> F.Column:
     """Days between the load date and the UTC date of the event."""
     return F.datediff(F.try_to_date(F.col(date_text), "yyyy-MM-dd"), F.to_date(F.col(ts)))
@@ -126,7 +119,8 @@ def first_last_seen(handshakes: DataFrame, projects: DataFrame) -> DataFrame:
         F.max("rt").alias("last_ts"),
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("entries__raw__driver__name").alias("drivers"),
-        F.countDistinct(F.year("rt") * 100 + F.month("rt")).alias("active_months"),
+        # A set of months is small, and a second distinct count would expand every row.
+        F.size(F.collect_set(F.year("rt") * 100 + F.month("rt"))).cast("long").alias("active_months"),
     )
     known = projects.select(F.col("group_id.oid").alias("gid"), F.lit(True).alias("in_projects")).where(
         F.col("gid").isNotNull()
@@ -156,20 +150,21 @@ def latest_driver_version(handshakes: DataFrame, known=vocab.MONTHLY_DRIVERS) ->
 def batch_quality(batches: DataFrame) -> DataFrame:
     """Daily shape checks of nested documents.
 
-    Repeats are counted by grouping identical documents first (lists
-    compare element by element), so the day totals need no self-join.
+    Repeats are counted by grouping identical documents first, so the day
+    totals need no self-join.  A digest stands for each document's list, so
+    the lists themselves are never shuffled.
     """
-    per_doc = batches.groupBy("rt", "gid", "mv", "entries").agg(F.count(F.lit(1)).alias("n"))
-    n_entries = F.coalesce(F.size("entries"), F.lit(0))
-    size = F.when(F.col("entries").isNull(), F.lit(0)).otherwise(n_entries)
+    per_doc = batches.select(
+        "rt", "gid", "mv",
+        F.when(F.col("entries").isNotNull(), F.size("entries")).alias("held"),
+        F.sha2(F.to_json("entries", {"ignoreNullFields": "false"}), 256).alias("digest"),
+    ).groupBy("rt", "gid", "mv", "held", "digest").agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy(F.to_date("rt").alias("date")).agg(
         F.sum("n").alias("documents"),
         F.sum(F.col("n") - 1).alias("repeated"),
-        F.sum(F.when(F.col("entries").isNull(), F.col("n")).otherwise(0)).alias("null_lists"),
-        F.sum(F.when(F.col("entries").isNotNull() & (F.size("entries") == 0), F.col("n")).otherwise(0)).alias(
-            "empty_lists"
-        ),
-        F.sum(size * F.col("n")).alias("entries"),
+        F.sum(F.when(F.col("held").isNull(), F.col("n")).otherwise(0)).alias("null_lists"),
+        F.sum(F.when(F.col("held") == 0, F.col("n")).otherwise(0)).alias("empty_lists"),
+        F.sum(F.coalesce("held", F.lit(0)) * F.col("n")).alias("entries"),
         F.sum(F.when(F.col("gid").isNull(), F.col("n")).otherwise(0)).alias("null_gid"),
     ).select(
         "date", *[F.col(c).cast("long").alias(c) for c in ("documents", "repeated", "null_lists", "empty_lists", "entries", "null_gid")]

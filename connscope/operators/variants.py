@@ -41,24 +41,25 @@ def _deletions(norm: F.Column) -> F.Column:
 
 
 def variant_links(norms: DataFrame, min_length: int = 5) -> DataFrame:
-    """Undirected links ``(src, dst)`` between normal forms at edit distance 1."""
+    """Undirected links ``(src, dst)`` between the digests ``v`` of normal forms ``norm`` at edit distance 1."""
     long_enough = norms.where(F.char_length("norm") >= min_length)
-    dels = long_enough.select(
-        "norm", F.char_length("norm").alias("n"), F.explode(_deletions(F.col("norm"))).alias("x")
-    ).select("norm", "n", F.col("x.pos").alias("pos"), F.col("x.digest").alias("digest"))
+    # Rows carry digests only: a form has as many deletions as characters.
+    dels = long_enough.select("v", F.char_length("norm").alias("n"), F.explode(_deletions(F.col("norm"))).alias("x")).select(
+        "v", "n", F.col("x.pos").alias("pos"), F.col("x.digest").alias("digest")
+    )
     # Substitutions: star edges from each block to its smallest member.
-    block_min = dels.groupBy("n", "pos", "digest").agg(F.min("norm").alias("hub"), F.count(F.lit(1)).alias("k"))
+    block_min = dels.groupBy("n", "pos", "digest").agg(F.min("v").alias("hub"), F.count(F.lit(1)).alias("k"))
     subst = (
         dels.join(block_min.where(F.col("k") > 1), ["n", "pos", "digest"])
-        .where(F.col("norm") != F.col("hub"))
-        .select(F.col("norm").alias("src"), F.col("hub").alias("dst"))
+        .where(F.col("v") != F.col("hub"))
+        .select(F.col("v").alias("src"), F.col("hub").alias("dst"))
     )
     # Insertions: a deletion of a longer form equal to an existing (long enough) form.
-    targets = long_enough.select(F.col("norm").alias("dst"), F.sha2("norm", 256).alias("digest"))
+    targets = long_enough.select(F.col("v").alias("dst"))
     inserts = (
         dels.where(F.col("n") > min_length)
-        .select(F.col("norm").alias("src"), "digest")
-        .join(targets, "digest")
+        .select(F.col("v").alias("src"), "digest")
+        .join(targets, F.col("digest") == F.col("dst"))
         .select("src", "dst")
     )
     one_way = subst.unionByName(inserts).distinct()
@@ -67,7 +68,7 @@ def variant_links(norms: DataFrame, min_length: int = 5) -> DataFrame:
 
 def connected_min_labels(vertices: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``(v, label)``: the smallest vertex of each vertex's connected component."""
-    labels = vertices.select(F.col("norm").alias("v"), F.col("norm").alias("label")).checkpoint()
+    labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = links.join(labels, links.src == labels.v).select(F.col("dst").alias("v"), "label")
         parent = labels.select("v", F.col("label").alias("p")).join(
@@ -89,7 +90,10 @@ def variant_groups(app_names: DataFrame, min_length: int = 5) -> DataFrame:
         .groupBy("name")
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("norm", F.lower(F.trim("name")))
+        .withColumn("v", F.sha2("norm", 256))
+        .checkpoint()
     )
-    norms = names.select("norm").distinct()
-    labels = connected_min_labels(norms, variant_links(norms, min_length))
-    return names.join(labels, names.norm == labels.v).select("name", F.col("label").alias("group_name"), "rows")
+    norms = names.select("norm", "v").distinct()
+    grouped = names.join(connected_min_labels(norms, variant_links(norms, min_length)), "v")
+    smallest = grouped.groupBy("label").agg(F.min("norm").alias("group_name"))
+    return grouped.join(smallest, "label").select("name", "group_name", "rows")

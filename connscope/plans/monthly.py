@@ -21,7 +21,7 @@ from connscope.functions.calendar import add_months, last_complete_months, to_da
 from connscope.functions.ids import normalized_gid
 from connscope.operators import filters
 from connscope.operators.enrich import enrich_platform
-from connscope.operators.rollups import monthly_groups
+from connscope.operators.rollups import monthly_groups, with_month_parts
 from connscope.plans import defaults
 from connscope.session import fresh_dir
 from connscope.sinks import publish, read_published, replace_partitions
@@ -91,14 +91,8 @@ def monthly_usage(
     return monthly_usage_frame(hs, to_date(start), to_date(end), exclude_signature=exclude_signature)
 
 
-def monthly_history_frame(
-    handshakes: DataFrame,
-    first_month,
-    last_month,
-    names=vocab.MONTHLY_DRIVERS,
-    exclude_signature: str | None = None,
-) -> DataFrame:
-    """Union of ``monthly_usage`` for every month from ``first_month`` to ``last_month``, in one pass."""
+def history_rows(handshakes: DataFrame, first_month, last_month, names=vocab.MONTHLY_DRIVERS) -> DataFrame:
+    """Canonical rows from ``first_month`` to ``last_month`` that pass the filters of their own month."""
     start = add_months(to_date(first_month), 0)
     end = add_months(to_date(last_month), 1)
     rows = canonical_from_flat(handshakes)
@@ -110,8 +104,18 @@ def monthly_history_frame(
         (F.col("processed_date") >= F.date_format(own_month, "yyyy-MM-dd"))
         & (F.col("processed_date") <= F.date_format(F.add_months(own_month, 1), "yyyy-MM-dd"))
     )
-    rows = filters.customer_apps(filters.drivers(rows, names))
-    return _configurations(rows, exclude_signature)
+    return filters.customer_apps(filters.drivers(rows, names))
+
+
+def monthly_history_frame(
+    handshakes: DataFrame,
+    first_month,
+    last_month,
+    names=vocab.MONTHLY_DRIVERS,
+    exclude_signature: str | None = None,
+) -> DataFrame:
+    """Union of ``monthly_usage`` for every month from ``first_month`` to ``last_month``, in one pass."""
+    return _configurations(history_rows(handshakes, first_month, last_month, names), exclude_signature)
 
 
 def monthly_history(
@@ -125,6 +129,17 @@ def monthly_history(
     return monthly_history_frame(hs, first_month, last_month)
 
 
+def monthly_projects(spark: SparkSession, data_dir: str, first_month, last_month, *columns: str) -> DataFrame:
+    """``y``, ``m``, ``gid`` and the named columns of the history's handshakes, repeats included.
+
+    Reports that count distinct projects drop repeats themselves, so they
+    needn't group the rows into whole configurations first.
+    """
+    hs = read_handshakes(spark, table_path(data_dir, "handshakes"))
+    rows = with_month_parts(history_rows(hs, first_month, last_month))
+    return rows.select("y", "m", normalized_gid(F.col("gid")).alias("gid"), *columns)
+
+
 def trends_frame(history: DataFrame, start) -> DataFrame:
     """Distinct active projects per driver family and month, over history rows
     with ``ts >= start - 6 months`` (no upper bound, so normally seven months).

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from connscope.functions.ids import normalized_gid
 from connscope.operators import adoption, filters
 from connscope.operators import history as hist
+from connscope.operators.enrich import enrich_platform
 from connscope.plans import defaults
-from connscope.plans.monthly import monthly_history
+from connscope.plans.monthly import monthly_history, monthly_projects
 from connscope.sources import canonical_from_flat, read_handshakes, table_path
 
 
@@ -18,6 +19,11 @@ def _h(spark, data_dir, first, last) -> DataFrame:
     return monthly_history(spark, data_dir, first, last)
 
 
+def _platforms(spark, data_dir, first, last) -> DataFrame:
+    """Each month's projects with the fields of their platform texts, every text parsed once a project."""
+    return enrich_platform(monthly_projects(spark, data_dir, first, last, "d", "p").distinct(), "monthly")
+
+
 def _ym(df: DataFrame) -> DataFrame:
     return df.withColumns({"y": F.col("y").cast("int"), "m": F.col("m").cast("int")})
 
@@ -32,19 +38,19 @@ def monthly_active_projects(spark: SparkSession, data_dir: str, first_month=defa
 def driver_version_adoption(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
                             last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
     """Share of each driver's monthly projects running each driver version."""
-    return _ym(hist.driver_version_adoption(_h(spark, data_dir, first_month, last_month)))
+    return _ym(hist.driver_version_adoption(monthly_projects(spark, data_dir, first_month, last_month, "d", "dv")))
 
 
 def language_version_monthly(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
                              last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
     """Distinct projects per driver family and language runtime version per month."""
-    return _ym(hist.language_versions(_h(spark, data_dir, first_month, last_month)))
+    return _ym(hist.language_versions(_platforms(spark, data_dir, first_month, last_month)))
 
 
 def framework_usage_monthly(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
                             last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
     """Distinct projects per driver and application framework per month."""
-    return _ym(hist.framework_usage(_h(spark, data_dir, first_month, last_month)))
+    return _ym(hist.framework_usage(_platforms(spark, data_dir, first_month, last_month)))
 
 
 def os_distribution_monthly(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
@@ -56,19 +62,19 @@ def os_distribution_monthly(spark: SparkSession, data_dir: str, first_month=defa
 def server_driver_matrix(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
                          last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
     """Distinct projects per driver family and server version per month."""
-    return _ym(hist.server_driver_matrix(_h(spark, data_dir, first_month, last_month)))
+    return _ym(hist.server_driver_matrix(monthly_projects(spark, data_dir, first_month, last_month, "d", "sv")))
 
 
 def project_churn_monthly(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
                           last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
     """Monthly new, returning, retained and churned customer projects."""
-    return hist.churn(_h(spark, data_dir, first_month, last_month), first_month, last_month)
+    return hist.churn(monthly_projects(spark, data_dir, first_month, last_month), first_month, last_month)
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
                       last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
     """Cohort retention matrix over the monthly history."""
-    return hist.retention_cohorts(_h(spark, data_dir, first_month, last_month), last_month)
+    return hist.retention_cohorts(monthly_projects(spark, data_dir, first_month, last_month), last_month)
 
 
 def driver_upgrade_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,18 +89,18 @@ def project_driver_switches(spark: SparkSession, data_dir: str, first_month=defa
                             last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
     """Customer projects that move from one driver family to another between
     consecutive active months, with the families dropped and taken up."""
-    return hist.driver_family_switches(_h(spark, data_dir, first_month, last_month))
+    return hist.driver_family_switches(monthly_projects(spark, data_dir, first_month, last_month, "d"))
 
 
 def os_version_drift(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
                      last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
     """How spread out client OS versions are per OS name and month, and how
     much of the OS's projects its most common version holds."""
-    return _ym(hist.os_version_spread(_h(spark, data_dir, first_month, last_month)))
+    return _ym(hist.os_version_spread(monthly_projects(spark, data_dir, first_month, last_month, "os", "osv")))
 
 
 def driver_version_currency(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
                             last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
     """How current each driver's installed base is: per month, the share of
     its customer projects on the newest version seen so far."""
-    return hist.driver_version_currency(_h(spark, data_dir, first_month, last_month))
+    return hist.driver_version_currency(monthly_projects(spark, data_dir, first_month, last_month, "d", "dv"))

@@ -80,8 +80,6 @@ def publish(
     df: DataFrame,
     table_dir: str,
     skip_empty: bool = True,
-    sort_within: list[str] | None = None,
-    partitions: int | None = None,
     partition_by: list[str] | None = None,
 ) -> bool:
     """Replace a table whole with ``df``; returns whether a new copy was committed.
@@ -94,12 +92,7 @@ def publish(
     spark = df.sparkSession
     name = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     folder = f"{table_dir.rstrip('/')}/{name}"
-    out = df
-    if partitions:
-        out = out.coalesce(partitions)
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)

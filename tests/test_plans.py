@@ -103,3 +103,21 @@ def test_version_currency_windows_only_per_driver_and_never_expands(spark, small
     partition = windows[0].split("], [")[1]
     assert partition.startswith("d#") and "gid" not in partition and "mi#" not in partition
     assert "Expand" not in plan
+
+
+@pytest.mark.parametrize("report, columns", [
+    (monthly_reports.project_churn_monthly, set()),
+    (monthly_reports.retention_cohorts, set()),
+    (monthly_reports.driver_version_currency, {"entries__raw__driver__version"}),
+    (monthly_reports.os_version_drift, {"entries__raw__os__name", "entries__raw__os__version"}),
+    (monthly_reports.server_driver_matrix, {"mv"}),
+])
+def test_distinct_project_reports_scan_once_for_their_own_columns(spark, small_dir, report, columns):
+    plan = _plan(report(spark, small_dir))
+    assert plan.count("FileScan parquet") == 1
+    filtered = {"rt", "processed_date", "gid__oid", "entries__raw__driver__name", "entries__raw__application__name"}
+    assert _read_columns(plan) == filtered | columns
+
+
+def test_lifetime_summary_does_not_expand_rows(spark, small_dir):
+    assert "Expand" not in _plan(quality.project_first_last_seen(spark, small_dir))
