@@ -69,7 +69,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document reads like those labelled good than like the whole corpus."""
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out()).select("doc_id")
-    return domain_scores.score(docs, docs.join(good, "doc_id", "left_semi")).withColumn("held_out", held_out())
+    # Labels grow with the documents, so they are never sent whole to every task, at any size.
+    return domain_scores.score(docs, docs.join(good.hint("merge"), "doc_id", "left_semi")).withColumn("held_out", held_out())
 
 
 def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
