@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connscope.llm.common import connected_components, settled
+from connscope.llm.simhash import _local_components
 
 #: Distinct vectors for each cell, vectors in a block, and most vectors that the centres are fitted on.
 CELL_VECTORS = 1_000
@@ -61,7 +62,9 @@ def _block_links(threshold: float):
             shared = np.where(both, cells[a], 2**31 - 1).min(1)
             a, b = a[shared == cell], b[shared == cell]
             np.add.at(count, a, copies[b])
-            np.minimum.at(lowest, a, b)
+            if len(a):
+                # The links so far go on as one link from each vector to the lowest it is connected with.
+                lowest = _local_components(np.append(a, np.arange(len(rows))), np.append(b, lowest), len(rows))
         linked = np.nonzero(count)[0]
         return pd.DataFrame({"id": ids[linked], "links": count[linked], "low": ids[lowest[linked]]})
 

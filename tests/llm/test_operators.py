@@ -150,6 +150,15 @@ def test_near_vectors_match_all_cosines(spark):
     assert all(got[240 + k]["n_links"] == 0 and got[240 + k]["kept"] for k in range(6))
 
 
+def test_near_vectors_follow_chains(spark):
+    # Steps of 20 degrees link only neighbours: ids out of order along one arc, and a second arc far from it.
+    angles = {1: 0, 2: 40, 3: 20, 4: 80, 5: 60, 6: 200, 9: 220, 7: 240, 8: 300}
+    rows = [(k, [float(np.cos(np.radians(a))), float(np.sin(np.radians(a)))]) for k, a in angles.items()]
+    got = {x["vec_id"]: x for x in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert {k: x["component_id"] for k, x in got.items()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 6, 7: 6, 8: 8, 9: 6}
+    assert {k for k, x in got.items() if x["kept"]} == {1, 6, 8}
+
+
 def test_toxicity_tells_clauses_apart(spark):
     r = random.Random(7)
     clean = [_prose(r, 40) for _ in range(160)]
