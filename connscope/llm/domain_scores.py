@@ -1,15 +1,17 @@
-"""Score documents by cross-entropy difference between two n-gram models.
+"""Score documents by cross-entropy difference between two word n-gram models.
 
 A target model learns from texts of the wanted kind and a background model
-from all texts.  Both are byte n-gram models over one vocabulary, the bytes of
-the corpus, with the same order and smoothing, and the background's counts are
-scaled to the target's total so that smoothing weighs alike in both.  A
-document's score is the mean over its bytes of background loss less target
+from all texts.  Both count every word and every pair of neighbouring words
+over one vocabulary, the words of the corpus, with the same smoothing, and the
+background's counts are scaled to the target's total so that smoothing weighs
+alike in both.  A word costs the mean of its loss on its own and its loss after
+the word before it.  A document's score is its background loss less its target
 loss: above zero, it reads more like the target.
 
-Counts cover every byte of every text.  A vocabulary of bytes bounds the tables
-by 256 to the power of the order, however large the corpus is, so the models
-can be sent to every task and no text has to be joined.
+The counts grow with the corpus, so no task holds a whole model.  N-grams are
+dealt over groups by their digest, packed with the documents that hold them.  A
+group counts its n-grams in both models, and each document's share of the loss
+goes back to it as one sum.
 """
 
 from __future__ import annotations
@@ -17,95 +19,152 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connscope.llm.common import batches_of, text_or_empty
+from connscope.llm.common import batches_of, settled, text_or_empty
 
-ORDER = 3
-START = 0x0A  # texts are read as if they followed a line break
+#: Words that a task packs at once, and n-grams in a group, about.
+CHUNK_WORDS = 3_000_000
+GROUP_GRAMS = 3_000_000
 
+LISTS = "part int, wanted boolean, words long, grams binary, runs binary, docs binary, keys binary"
 
-def _grams(texts: Iterator[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all n-grams of the texts, one a byte, and the bytes in each text."""
-    data = [t.encode() for t in texts]
-    lead = bytes([START]) * (ORDER - 1)
-    joined = np.frombuffer(b"".join(lead + d for d in data) or lead, np.uint8).astype(np.int32)
-    codes = joined[ORDER - 1 :].copy()
-    for k in range(1, ORDER):
-        codes |= joined[ORDER - 1 - k : len(joined) - k] << 8 * k
-    sizes = np.array([len(d) for d in data], np.int64)
-    # Between two texts lie the codes that would end in the next one's lead.
-    inside = np.ones(len(codes), bool)
-    ends = np.cumsum(sizes + ORDER - 1)[:-1] - (ORDER - 1)
-    for k in range(ORDER - 1):
-        inside[ends + k] = False
-    return codes[inside], sizes
 
+def _chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Digests of the words of many texts, the words in each text and the texts' keys.
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(256**ORDER, np.int64)
+    Every text with words begins with the empty word, which stands for its border.
+    """
+    import xxhash
+
+    digest, words, sizes, keys, held = xxhash.xxh64_intdigest, [], [], [], 0
     for batch in batches:
         for part in batches_of(batch, 500):
-            codes, times = np.unique(_grams(part.column("text").to_pylist())[0], return_counts=True)
-            total[codes] += times
-    seen = np.nonzero(total)[0]
-    for at in range(0, len(seen), 50_000):
-        own = seen[at : at + 50_000]
-        yield pa.record_batch([pa.array(own.astype(np.int32)), pa.array(total[own])], ["gram", "times"])
-
-
-def gram_counts(texts: DataFrame) -> DataFrame:
-    """``gram, times`` over all bytes of ``texts.text``."""
-    counted = texts.select(text_or_empty().alias("text")).mapInArrow(_count, "gram int, times long")
-    return counted.groupBy("gram").agg(F.sum("times").alias("times"))
-
-
-def _losses(grams: np.ndarray, times: np.ndarray, places: np.ndarray, alphabet: int, smoothing: float) -> np.ndarray:
-    """Bits that each n-gram's last byte costs in its context; each order falls back on the next shorter one."""
-    counts = np.zeros((alphabet,) * ORDER)
-    index = tuple(places[grams >> 8 * k & 0xFF] for k in reversed(range(ORDER)))
-    np.add.at(counts, index, times)
-    chance = np.full(alphabet, 1.0 / alphabet)
-    for order in range(1, ORDER + 1):
-        own = counts.sum(tuple(range(ORDER - order))) if order < ORDER else counts
-        chance = (own + smoothing * chance) / (own.sum(-1, keepdims=True) + smoothing)
-    return -np.log2(chance)
-
-
-def score(docs: DataFrame, target: DataFrame, smoothing: float = 20.0) -> DataFrame:
+            for key, text in zip(part.column("key").to_pylist(), part.column("text").to_pylist()):
+                own = text.encode().split()  # bytes: ASCII white space only
+                if own:
+                    own.insert(0, b"")
+                    words.append(np.fromiter(map(digest, own), np.uint64, len(own)))
+                    sizes.append(len(own))
+                    keys.append(key)
+                    held += len(own)
+                if held >= most:
+                    yield np.concatenate(words), np.array(sizes), np.array(keys, np.int64)
+                    words, sizes, keys, held = [], [], [], 0
+    if held:
+        yield np.concatenate(words), np.array(sizes), np.array(keys, np.int64)
+
+
+def _count_words(most: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _, _ in _chunks(batches, most):
+            seen, times = np.unique(words, return_counts=True)
+            for at in range(0, len(seen), 50_000):
+                yield pa.record_batch([pa.array(seen[at : at + 50_000].view(np.int64)), pa.array(times[at : at + 50_000])], ["word", "times"])
+
+    return count
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _list_grams(parts: int, wanted: bool, most: int):
+    """Packed n-grams for each of ``parts`` ranges of digests; those of texts to be scored come with the texts' keys."""
+    edges = np.array([k * 2**64 // parts for k in range(parts)], np.uint64)
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, sizes, keys in _chunks(batches, most):
+            # The last word's pair is with the next text's border, which is the same for all texts.
+            pairs = words * np.uint64(0x9E3779B97F4A7C15) + np.roll(words, -1) * np.uint64(0xC2B2AE3D27D4EB4F)
+            grams = np.concatenate((words & ~np.uint64(1), pairs | np.uint64(1)))  # odd numbers are pairs
+            order = np.argsort(grams)
+            docs = np.tile(np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes), 2)[order]
+            grams = grams[order]
+            starts = np.concatenate(([0], np.nonzero(grams[1:] != grams[:-1])[0] + 1, [len(grams)]))
+            grams = grams[starts[:-1]]
+            cuts = np.append(np.searchsorted(grams, edges), len(grams))
+            for part in np.nonzero(np.diff(cuts))[0]:
+                a, b = cuts[part], cuts[part + 1]
+                own, runs = grams[a:b], np.diff(starts[a : b + 1]).astype(np.uint32)
+                row = [int(part), wanted, int(runs[own & np.uint64(1) == 0].sum()), _packed(np.diff(own, prepend=np.uint64(0))), _packed(runs), b"", b""]
+                if not wanted:
+                    held = np.zeros(len(sizes), bool)
+                    held[docs[starts[a] : starts[b]]] = True
+                    places = (np.cumsum(held) - 1).astype(np.uint32)
+                    row[5:] = _packed(places[docs[starts[a] : starts[b]]]), _packed(keys[held])
+                kinds = pa.int32(), pa.bool_(), pa.int64(), *[pa.binary()] * 4
+                yield pa.record_batch([pa.array([x], k) for x, k in zip(row, kinds)], ["part", "wanted", "words", "grams", "runs", "docs", "keys"])
+
+    return lists
+
+
+def _sum_losses(vocabulary: int, target: int, background: int, smoothing: float):
+    def losses(rows: pd.DataFrame) -> pd.DataFrame:
+        lists = [np.cumsum(_unpacked(g, np.uint64), dtype=np.uint64) for g in rows["grams"]]
+        runs = [_unpacked(r, np.uint32) for r in rows["runs"]]
+        grams, places = np.unique(np.concatenate(lists), return_inverse=True)
+        places = np.split(places, np.cumsum([len(x) for x in lists])[:-1])
+        counts = np.zeros((2, len(grams)))
+        for wanted, place, run in zip(rows["wanted"], places, runs):
+            counts[0 if wanted else 1][place] += run  # a list has each n-gram once
+        counts[1] *= target / max(background, 1)
+        # A pair's loss is that of both words together less that of the first, which its own entry takes off.
+        own = -np.log2(counts + smoothing)
+        word = grams & np.uint64(1) == 0
+        own[:, word] += np.log2(target + smoothing * vocabulary) + np.log2(counts[:, word] + smoothing * vocabulary)
+        out = []
+        for wanted, place, run, docs, keys in zip(rows["wanted"], places, runs, rows["docs"], rows["keys"]):
+            if not wanted:
+                docs, keys = _unpacked(docs, np.uint32), _unpacked(keys, np.int64)
+                sums = [np.bincount(docs, np.repeat(o[place], run), len(keys)) / 2 for o in own]
+                out.append(pd.DataFrame({"key": keys, "target_bits": sums[0], "background_bits": sums[1]}))
+        return pd.concat(out) if out else pd.DataFrame({"key": [], "target_bits": [], "background_bits": []})
+
+    return losses
+
+
+def score(docs: DataFrame, target: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """``doc_id, n_bytes, target_loss, background_loss, score`` for every row of ``docs(doc_id, text)``.
 
     ``target(text)`` holds texts of the wanted kind; all of ``docs`` make up the
-    background.  Losses are bits a byte.  Null and empty texts, and all texts
-    if there is no target text, score 0.  Extra columns are ignored; an empty
+    background.  ``smoothing`` is added to the count of every n-gram.  Losses
+    are bits a byte.  Null texts and those without words, and all texts if
+    there is no target text, score 0.  Extra columns are ignored; an empty
     table gives no rows.
     """
-    wanted, every = gram_counts(target).toArrow(), gram_counts(docs).toArrow()
-    grams = [t.column("gram").to_numpy() for t in (wanted, every)]
-    times = [t.column("times").to_numpy().astype(np.float64) for t in (wanted, every)]
-    used = np.unique(np.concatenate([[START], *(g >> 8 * k & 0xFF for g in grams for k in range(ORDER))]).astype(np.int64))
-    places = np.zeros(256, np.int64)
-    places[used] = np.arange(len(used))
-    times[1] *= times[0].sum() / max(times[1].sum(), 1)
-    tables = [_losses(g, t, places, len(used), smoothing).astype(np.float32).ravel() for g, t in zip(grams, times)]
-    shared = docs.sparkSession.sparkContext.broadcast((places, len(used), *tables))
-
-    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, alphabet, *tables = shared.value
-        for batch in batches:
-            for part in batches_of(batch, 500):
-                codes, sizes = _grams(part.column("text").to_pylist())
-                index = sum(places[codes >> 8 * k & 0xFF] * alphabet**k for k in range(ORDER)) if len(codes) else codes
-                ends = np.cumsum(sizes)
-                means = []
-                for table in tables:
-                    sums = np.concatenate(([0.0], np.cumsum(table[index], dtype=np.float64)))
-                    means.append((sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1))
-                columns = [part.column("doc_id"), pa.array(sizes), *map(pa.array, means), pa.array(means[1] - means[0])]
-                yield pa.record_batch(columns, ["doc_id", "n_bytes", "target_loss", "background_loss", "score"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).mapInArrow(
-        losses, "doc_id long, n_bytes long, target_loss double, background_loss double, score double"
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
+    texts = rows.select("key", "text")
+    counted = texts.mapInArrow(_count_words(CHUNK_WORDS), "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    known, total = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum("times"), F.lit(0))).first()
+    parts = max(1, -(-2 * total // GROUP_GRAMS))
+    wanted = settled(target.select(F.lit(0).cast("long").alias("key"), text_or_empty().alias("text")).mapInArrow(_list_grams(parts, True, CHUNK_WORDS), LISTS))
+    learnt = wanted.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+    lists = texts.mapInArrow(_list_grams(parts, False, CHUNK_WORDS), LISTS).unionByName(wanted)
+    # Words that only target texts have count as one more word.
+    sums = lists.groupBy("part").applyInPandas(
+        _sum_losses(known + 1, learnt, total, smoothing), "key long, target_bits double, background_bits double"
+    )
+    nothing = F.lit(None)
+    every = rows.select(
+        "key", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(1).alias("copies"), F.lit(0.0).alias("target_bits"), F.lit(0.0).alias("background_bits")
+    ).unionByName(
+        sums.select("key", nothing.cast("long").alias("doc_id"), nothing.cast("long").alias("n_bytes"), F.lit(0).alias("copies"), "target_bits", "background_bits")
     )
+    # Rows that are equal in id and text share a key, and their sums.
+    merged = every.groupBy("key").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("copies").cast("int").alias("copies"),
+        F.sum("target_bits").alias("target_bits"), F.sum("background_bits").alias("background_bits"),
+    ).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    size = F.greatest("n_bytes", F.lit(1)) * F.col("copies")
+    return merged.select(
+        "doc_id", "n_bytes", (F.col("target_bits") / size).alias("target_loss"), (F.col("background_bits") / size).alias("background_loss")
+    ).withColumn("score", F.col("background_loss") - F.col("target_loss"))

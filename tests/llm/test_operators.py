@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -182,6 +183,30 @@ def test_loss_difference_prefers_the_target(spark):
     assert got[15]["n_bytes"] == 14
 
 
+def test_loss_difference_learns_word_order(spark, monkeypatch):
+    monkeypatch.setattr(domain_scores, "CHUNK_WORDS", 40)
+    monkeypatch.setattr(domain_scores, "GROUP_GRAMS", 50)
+    # All words begin and end alike, so that texts of the same words differ in nothing but their order.
+    words = [f"xx{c * 3}xx" for c in "abcdefgh"]
+    texts = [" ".join(words)] * 12 + [" ".join(words[::-1])] * 12 + [" ".join(words[k % 8 :]) for k in range(20)]
+    docs = _docs(spark, texts).unionByName(_docs(spark, texts[:1]))
+    rows = domain_scores.score(docs, docs.where("doc_id < 6")).collect()
+    got = {x["doc_id"]: x for x in rows}
+    assert len(rows) == 45 and got[8]["score"] > 0.01 > 0 > got[15]["score"]
+
+    # The same models, counted directly.
+    split = [["", *t.split()] for t in [*texts, texts[0]]]
+    chosen = [*split[:6], split[-1]]
+    pairs = lambda t: list(zip(t, [*t[1:], ""]))
+    size, scale = len({w for t in split for w in t}) + 1, sum(map(len, chosen)) / sum(map(len, split))
+    for column, kind, by in (("target_loss", chosen, 1), ("background_loss", split, scale)):
+        one, two = Counter(w for t in kind for w in t), Counter(p for t in kind for p in pairs(t))
+        for k, t in enumerate(texts):
+            alone = sum(np.log2((one[w] * by + 1) / (sum(map(len, chosen)) + size)) for w in split[k])
+            after = sum(np.log2((two[p] * by + 1) / (one[p[0]] * by + size)) for p in pairs(split[k]))
+            assert got[k][column] == pytest.approx(-(alone + after) / 2 / len(t))
+
+
 def test_main_text(spark):
     menu = '<nav><a href="/x">Home</a></nav><div class="cookie-notice">Accept</div>'
     article = menu + "<article><h1>A &amp; B</h1><p><b>one\n two<br><p>three</p><div class=comments>me too</div></article><footer>f</footer>"
