@@ -1,4 +1,4 @@
-"""Main text of web pages: markup zones and a suffix array for each host.
+"""Main text of web pages: markup zones and token runs that a host repeats.
 
 Markup settles most of a page.  Menus, headers, footers, adverts, notices,
 forms, scripts, comments and the like are named by their elements, roles or
@@ -6,25 +6,23 @@ classes, and an ``article`` or ``main`` element holds the text itself, whatever
 it has in common with other pages.
 
 Pages without such an element still hold boilerplate that nothing names.  The
-pages of a host share it, so their token streams are concatenated, a suffix
-array finds the long runs of tokens that occur on distinct pages, and the runs
-that are left after removing those are the page's text.  A host of any size is
-cut into groups of bounded size, each large enough to show what repeats.
+pages of a host share it: runs of tokens are counted by digest over all pages
+of the host, those that occur on distinct pages are removed, and what is left
+is the page's text.
 """
 
 from __future__ import annotations
 
 import html as references
 import re
-from itertools import count
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pages in one suffix array, about, and tokens from which a repeated run is boilerplate.
-GROUP_PAGES = 200
+from connscope.llm.common import settled
+
+#: Tokens from which a repeated run is boilerplate.
 RUN_TOKENS = 6
 
 TOKEN = re.compile(
@@ -100,68 +98,30 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
     return (article, True) if article else (body, False)
 
 
-def suffix_array(tokens: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in order, by prefix doubling."""
-    rank = np.unique(tokens, return_inverse=True)[1].astype(np.int64)
-    n, step = len(tokens), 1
-    while True:
-        after = np.full(n, -1, np.int64)
-        after[: max(n - step, 0)] = rank[step:]
-        key = rank * (n + 1) + after + 1
-        order = np.argsort(key, kind="stable")
-        new = np.concatenate(([0], np.cumsum(key[order][1:] != key[order][:-1])))
-        rank[order] = new
-        if not n or new[-1] == n - 1 or step >= n:
-            return order
-        step *= 2
+def run_digests(host: str, tokens: list[str]) -> list[int]:
+    """Digests of all runs of ``RUN_TOKENS`` tokens, each host's its own, as signed numbers."""
+    import xxhash
 
+    seed = xxhash.xxh64_intdigest(host)
+    runs = (" ".join(tokens[k : k + RUN_TOKENS]) for k in range(len(tokens) - RUN_TOKENS + 1))
+    return [(xxhash.xxh64_intdigest(run, seed) ^ 1 << 63) - (1 << 63) for run in runs]
 
-def repeated_tokens(pages: list[list[str | None]], least: int = RUN_TOKENS) -> list[np.ndarray]:
-    """For each page's tokens, whether a run of ``least`` or more that other pages have too covers them.
 
-    None ends a block; no run goes beyond it.
-    """
-    number: dict[str | int, int] = {}
-    borders = count()
-    streams = [[number.setdefault(next(borders) if t is None else t, len(number)) for t in page] for page in pages]
-    # A border of its own after each page keeps runs within pages.
-    tokens = np.array([t for k, s in enumerate(streams) for t in (*s, len(number) + k)], np.int64)
-    page = np.repeat(np.arange(len(pages)), [len(s) + 1 for s in streams])
-    order = suffix_array(tokens)
-    # Neighbours in the suffix array that agree in their first tokens form a group.
-    same = np.ones(max(len(order) - 1, 0), bool)
-    padded = np.concatenate((tokens, -1 - np.arange(least)))
-    for k in range(least):
-        same &= padded[order[1:] + k] == padded[order[:-1] + k]
-    group = np.concatenate(([0], np.cumsum(~same))) if len(order) else np.empty(0, np.int64)
-    low, high = np.full(len(order), len(pages)), np.full(len(order), -1)
-    np.minimum.at(low, group, page[order])
-    np.maximum.at(high, group, page[order])
-    starts = order[(low < high)[group]]
-    edge = np.zeros(len(tokens) + least + 1, np.int64)
-    np.add.at(edge, starts, 1)
-    np.add.at(edge, starts + least, -1)
-    covered = np.cumsum(edge)[: len(tokens)] > 0
-    ends = np.cumsum([len(s) + 1 for s in streams])
-    return [covered[e - len(s) - 1 : e - 1] for s, e in zip(streams, ends)]
-
-
-def _without_boilerplate(rows: pd.DataFrame) -> pd.DataFrame:
-    blocks = [tuple(b) for b in rows["blocks"]]
-    # Copies of a whole page are one page; else each would make the other boilerplate.
-    distinct = list(dict.fromkeys(blocks))
-    tokens = [[t for b in page for t in (*b.split(), None)] for page in distinct]
-    text = {}
-    for page, own, covered in zip(distinct, tokens, repeated_tokens(tokens)):
-        at, kept = 0, []
-        for block in page:
-            n = len(block.split())
-            left = " ".join(t for t, c in zip(own[at : at + n], covered[at : at + n]) if not c)
-            at += n + 1
-            if left:
-                kept.append(left)
-        text[page] = "\n".join(kept)
-    return pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": [text[b] for b in blocks]})
+def without_runs(host: str, blocks: list[str], repeated: set[int]) -> str:
+    """The blocks' text less every token that a repeated run covers."""
+    kept = []
+    for block in blocks:
+        tokens, clear = block.split(), 0
+        left = []
+        digests = run_digests(host, tokens)
+        for k, token in enumerate(tokens):
+            if k < len(digests) and digests[k] in repeated:
+                clear = k + RUN_TOKENS
+            if k >= clear:
+                left.append(token)
+        if left:
+            kept.append(" ".join(left))
+    return "\n".join(kept)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -183,12 +143,21 @@ def main_text(pages: DataFrame) -> DataFrame:
     def blocks(pages: pd.Series) -> pd.Series:
         return pd.Series([page_blocks(p)[0] for p in pages], dtype=object)
 
-    plain = rows.where(~marked).withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit("")))
-    hosts = plain.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups"))
-    grouped = (
-        plain.join(hosts, "host").withColumn("part", F.pmod(F.xxhash64("page_id"), F.col("groups")))
-        .select("host", "part", "page_id", "url", blocks("html").alias("blocks"))
+    @F.pandas_udf("array<long>")
+    def runs(hosts: pd.Series, pages: pd.Series) -> pd.Series:
+        return pd.Series([list({d for b in page for d in run_digests(host, b.split())}) for host, page in zip(hosts, pages)], dtype=object)
+
+    @F.pandas_udf("string")
+    def cut(hosts: pd.Series, pages: pd.Series, repeated: pd.Series) -> pd.Series:
+        return pd.Series([without_runs(h, p, set() if r is None else set(r)) for h, p, r in zip(hosts, pages, repeated)], dtype=object)
+
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
+    plain = settled(
+        rows.where(~marked).select("page_id", "url", host.alias("host"), blocks("html").alias("blocks")).withColumn("page", F.xxhash64("host", "blocks"))
     )
-    schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
-    unmarked = grouped.groupBy("host", "part").applyInPandas(_without_boilerplate, schema)
+    # Copies of a whole page are one page; else each would make the other boilerplate.
+    held = plain.select("page", F.explode(runs("host", "blocks")).alias("run"))
+    repeated = held.groupBy("run").agg(F.min("page").alias("low"), F.max("page").alias("high")).where("low < high").select("run")
+    gone = held.join(repeated, "run").groupBy("page").agg(F.collect_set("run").alias("runs"))
+    unmarked = plain.join(gone, "page", "left").select("page_id", "url", cut("host", "blocks", "runs").alias("text"))
     return rows.where(marked).select("page_id", "url", joined("html").alias("text")).unionByName(unmarked)

@@ -218,6 +218,14 @@ def test_main_text(spark):
     assert [got[3 + k] for k in range(4)] == [f"Story number {k} tells of {k * 7} things" for k in range(4)]
 
 
+def test_main_text_finds_rare_repeats_on_large_hosts(spark):
+    notice = "<p>This made up notice stands on two pages only</p>"
+    rows = [(k, "http://h.example/p", f"<p>Story {k}</p>{notice if k in pair else ''}") for pair in [(3, 1490), (4, 900), (5, 77)] for k in range(1500)]
+    rows = [(k, f"http://h{at // 1500}.example/p", h) for at, (k, _, h) in enumerate(rows)]
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 4500 and all(r["text"] == f"Story {r['page_id']}" for r in got)
+
+
 def test_empty_tables(spark):
     docs, labels = _docs(spark, ["a"]).where("false"), spark.createDataFrame([], "doc_id long, toxic int")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
