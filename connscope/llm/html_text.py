@@ -28,7 +28,7 @@ RUN_TOKENS = 6
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+[^>]*)>|<[!?][^>]*>", re.S
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 # Elements whose content is text to no parser, elements without content, and elements that stand on lines of their own.
 RAW = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "select"}
@@ -45,6 +45,14 @@ CHROME_WORDS = set(
     "recommended comment comments disqus reply replies complementary contentinfo search pagination pager".split()
 )
 HEADER_WORDS = {"header", "topbar"}
+# Words that names of page furniture have besides, as in "related-posts".
+PART_WORDS = set("area article bar block box button buttons container entry form icons item items link links list page post posts section signup site slot unit widget wrapper".split())
+
+
+def is_furniture(name: str) -> bool:
+    """Whether a whole class or role name says nothing but page furniture, unlike "notice-periods"."""
+    words = set(re.findall(r"[^\W_]+", name))
+    return bool(words & CHROME_WORDS) and words <= CHROME_WORDS | PART_WORDS
 
 
 def page_blocks(page: str) -> tuple[list[str], bool]:
@@ -87,9 +95,14 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        labels = {w for x in NAMED.findall(m[3]) for w in re.findall(r"[a-z]+", "".join(x).lower())} if m[3] else set()
-        header = name == "header" or labels & HEADER_WORDS
-        if name not in ("html", "body", "article", "main", *EMPTY) and (name in CHROME or labels & CHROME_WORDS or header and not within):
+        named = [(kind.lower(), "".join(value).lower()) for kind, *value in NAMED.findall(m[3])] if m[3] else []
+        if within:
+            # Sections and headings of an article often have ids and classes made from their titles.
+            chrome = any(is_furniture(n) for kind, value in named if kind != "id" for n in value.split())
+        else:
+            labels = {w for _, value in named for w in re.findall(r"[a-z]+", value)}
+            chrome = name == "header" or labels & (CHROME_WORDS | HEADER_WORDS)
+        if name not in ("html", "body", "article", "main", *EMPTY) and (name in CHROME or chrome):
             close()
             skipping, skipped = name, 1
         elif name in ("article", "main"):

@@ -226,6 +226,14 @@ def test_main_text_finds_rare_repeats_on_large_hosts(spark):
     assert len(got) == 4500 and all(r["text"] == f"Story {r['page_id']}" for r in got)
 
 
+def test_article_sections_keep_their_text():
+    page = (
+        '<article><h2 id="search-results">Search results</h2><section id="notice-periods" class="notice-periods">A month</section>'
+        '<h2 id="comments">Comments</h2><div class="box related-posts">More</div><div class="social_share">Share</div><p role="search">Find</p></article>'
+    )
+    assert html_text.page_blocks(page) == (["Search results", "A month", "Comments"], True)
+
+
 def test_empty_tables(spark):
     docs, labels = _docs(spark, ["a"]).where("false"), spark.createDataFrame([], "doc_id long, toxic int")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
