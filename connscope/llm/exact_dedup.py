@@ -215,5 +215,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, less the rows whose text a smaller id also has."""
-    dropped = exact_groups(docs).where("not kept").select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")
+    dropped = exact_groups(docs).where("not kept").select(F.col("doc_id").alias("__dropped"), F.col("text_sha256").alias("__digest")).distinct()
+    # An id can stand for several texts, of which only the copies go.
+    digest = F.sha2(F.encode(normalised(text_or_empty()), "UTF-8"), 256)
+    return docs.join(dropped, (F.col("doc_id") == F.col("__dropped")) & (digest == F.col("__digest")), "left_anti")

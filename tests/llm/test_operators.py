@@ -45,6 +45,11 @@ def test_exact_groups(spark, odd_texts):
     assert kept.count() == len(set(plain)) and "__copy" in kept.columns
 
 
+def test_copies_go_without_other_texts_of_their_id(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a  b"), (2, "c")], "doc_id long, text string")
+    assert sorted(map(tuple, exact_dedup.without_copies(docs).collect())) == [(1, "a b"), (2, "c")]
+
+
 def test_trie_spills_whole_subtrees():
     r, trie, want = random.Random(2), exact_dedup.Trie(4_000), {}
     for k in range(600):
