@@ -4,8 +4,10 @@ Each clause of a text is read as a string of symbols: insult, threat, target
 (someone addressed or spoken of), negation, report (words that quote others)
 and anything else.  Small transducers rewrite that string: one marks insults
 and threats that are negated, one those that are reported, one those aimed at
-a target.  Their composition is a single machine that reads a clause once and
-says which kinds of abuse it holds; words alone score nothing.
+a target before them.  Their composition is a single machine that reads a
+clause once and says which kinds of abuse it holds; a target that comes after
+the abuse counts as well.  Abuse without any target is a kind of its own, whose
+weight is learnt like the others'.
 
 What counts as an insult comes from a short general list and from labelled
 texts: words and word beginnings that occur in toxic texts far more often than
@@ -120,17 +122,21 @@ class Scorer:
         counts[-1] = len(words)
         if not any(map(self._is_abusive, set(words))):
             return counts
-        found, state = Counter(), 0
-        for token in self.tokens(text):
+        found, clause, state = Counter(), [], 0
+        for token in [*self.tokens(text), "\n"]:
             if token in CLAUSE_END:
-                state = 0
+                found.update(clause)
+                clause, state = [], 0
                 continue
             symbol = self.symbol.get(token, OTHER)
             if symbol == OTHER and self._is_abusive(token):
                 symbol = INSULT
             state, written = self.machine[state, symbol]
             if _abuse(written):
-                found[written] += 1
+                clause.append(written)
+            elif symbol == TARGET and clause and not clause[-1] & AIMED:
+                # The clause's first target is also that of the abuse before it.
+                clause = [w | AIMED for w in clause]
         for written, times in found.items():
             flag = NEGATED if written & NEGATED else REPORTED if written & REPORTED else written & AIMED
             counts[KINDS.index((written & 7, flag))] += times

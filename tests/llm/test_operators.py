@@ -179,6 +179,8 @@ def test_toxicity_tells_clauses_apart(spark):
     assert kind("You are an idiot.") == [(toxicity.INSULT, toxicity.AIMED)]
     assert kind("You are not an idiot.") == [(toxicity.INSULT, toxicity.NEGATED)]
     assert kind("She said he is an idiot") == [(toxicity.INSULT, toxicity.REPORTED)]
+    assert kind("I will kill you") == [(toxicity.THREAT, toxicity.AIMED)]
+    assert kind("What an idiot, you know") == [(toxicity.INSULT, 0)]
 
 
 def test_loss_difference_prefers_the_target(spark):
