@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscope.llm import bpe, domain_scores, exact_dedup, html_text, mixing, repeats, sharding, simhash, toxicity, vectors
+from connscope.llm import bpe, domain_scores, exact_dedup, html_text, language, mixing, ranked_search, repeats, sharding, simhash, toxicity, vectors
 from connscope.llm.common import read_table
 
 
@@ -86,3 +86,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), most=50)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the three quarters of them that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    aside = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    guessed = language.identify(docs.select("doc_id", "text"), docs.where(~aside))
+    return guessed.select("doc_id", aside.alias("held_out"), "lang_pred", "score", "accepted")
