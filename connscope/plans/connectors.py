@@ -120,7 +120,8 @@ CONNECTOR_TABLES = (
 )
 
 
-def refresh_connector_tables(spark: SparkSession, data_dir: str, root: str, as_of=defaults.AS_OF) -> DataFrame:
+def refresh_connector_tables(spark: SparkSession, data_dir: str, root: str, as_of=defaults.AS_OF,
+                             handshakes: DataFrame | None = None) -> DataFrame:
     """Publish the seven connector tables under ``root``.
 
     The handshakes are scanned once: the connector rows, a small share of
@@ -131,7 +132,7 @@ def refresh_connector_tables(spark: SparkSession, data_dir: str, root: str, as_o
     with its row count afterwards.
     """
     shared_dir(spark)
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir) if handshakes is None else canonical_from_flat(handshakes)
     connector_rows = (
         rows.where(F.size(connector_tags(F.col("d"), F.col("a"))) > 0)
         .select("ts", "d", "a", "gid", "processed_date")

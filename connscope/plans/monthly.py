@@ -15,6 +15,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from connscope import schemas, vocab
 from connscope.functions.calendar import add_months, last_complete_months, to_date, ts_literal
@@ -24,7 +25,7 @@ from connscope.operators.enrich import enrich_platform
 from connscope.operators.rollups import monthly_groups, with_month_parts
 from connscope.plans import defaults
 from connscope.session import fresh_dir
-from connscope.sinks import publish, read_published, replace_partitions
+from connscope.sinks import Store, publish, read_published
 from connscope.sources import canonical_from_flat, read_handshakes, table_path
 
 
@@ -207,55 +208,70 @@ def except_clients(spark: SparkSession, data_dir: str, start=None, end=None, as_
 # Publishing: the history table (partitioned by year and month), the
 # latest-month table and the trends table.
 
+HISTORY, LATEST, TRENDS = "drivers_monthly", "drivers_latest_month", "drivers_monthly_trends_new"
+MONTH_PARTITIONS = ["y", "m"]
+
 
 class MonthlyTables:
-    """Locations of the monthly history, latest-month and trends tables."""
+    """The monthly history, latest-month and trends tables, which change in one step."""
+
+    schema = schemas.result_schema(schemas.MONTHLY_COLUMNS)
+    trends_schema = StructType([
+        StructField("m", IntegerType()), StructField("y", IntegerType()), StructField("d", StringType()),
+        StructField("gid_count", LongType()), StructField("ts", TimestampType()),
+    ])
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.history = f"{self.root}/drivers_monthly"
-        self.latest = f"{self.root}/drivers_latest_month"
-        self.trends = f"{self.root}/drivers_monthly_trends"
+        self.store = Store(root)
 
     def read_history(self, spark: SparkSession) -> DataFrame | None:
-        from connscope.streaming.merge import read_table_or_none
+        """The history, or None before the first month with rows."""
+        return self.store.read(spark, HISTORY, self.schema) if self.store.holds(spark, HISTORY) else None
+
+    def read_latest(self, spark: SparkSession) -> DataFrame:
+        return self.store.read(spark, LATEST, self.schema)
 
-        df = read_table_or_none(spark, self.history, list(schemas.MONTHLY_COLUMNS))
-        if df is None:
-            return None
-        return df.withColumns({"m": F.col("m").cast("int"), "y": F.col("y").cast("int")})
+    def read_trends(self, spark: SparkSession) -> DataFrame:
+        return self.store.read(spark, TRENDS, self.trends_schema)
+
+
+def write_months(usage: DataFrame, tables: MonthlyTables, latest_month, trends_start) -> dict:
+    """Write the months that ``usage`` holds, the latest-month table sorted by driver, and the trends
+    over the history as it will be.  Nobody sees them before the returned parts are committed."""
+    spark, store = usage.sparkSession, tables.store
+    months = store.write(usage, HISTORY, MONTH_PARTITIONS)
+    lm = to_date(latest_month)
+    latest = usage.where((F.col("y") == lm.year) & (F.col("m") == lm.month))
+    # Ranges over more than the driver spread a dominant one over several files.
+    latest = latest.repartitionByRange("d", "gid", "dv", "p").sortWithinPartitions("d")
+    history = store.read(spark, HISTORY, tables.schema, store.parts(spark) | months)
+    return months | store.write(latest, LATEST) | store.write(trends_frame(history, trends_start), TRENDS)
 
 
 def publish_months(usage: DataFrame, tables: MonthlyTables, latest_month, trends_start) -> bool:
-    """Replace the months ``usage`` holds in the history, replace the latest-month
-    table with ``latest_month``'s rows (sorted by driver), and rebuild the trends.
+    """Replace the months ``usage`` holds in the history, the whole latest-month table
+    and the trends, in one step.
 
-    An empty ``usage`` writes nothing.  Returns whether anything was written.
+    An empty ``usage`` changes nothing.  Returns whether anything was published.
     """
-    spark = usage.sparkSession
     usage = usage.persist()
     try:
         if usage.isEmpty():
             return False
-        replace_partitions(usage, tables.history, ["y", "m"])
-        lm = to_date(latest_month)
-        latest = usage.where((F.col("y") == lm.year) & (F.col("m") == lm.month))
-        # Ranges over more than the driver spread a dominant one over several files.
-        latest = latest.repartitionByRange("d", "gid", "dv", "p").sortWithinPartitions("d")
-        publish(latest, tables.latest, skip_empty=False)
-        publish(trends_frame(tables.read_history(spark), trends_start), tables.trends, skip_empty=False)
+        tables.store.commit(usage.sparkSession, write_months(usage, tables, latest_month, trends_start))
         return True
     finally:
         usage.unpersist()
 
 
-def refresh_month(spark: SparkSession, data_dir: str, tables: MonthlyTables, month) -> bool:
+def refresh_month(spark: SparkSession, data_dir: str, tables: MonthlyTables, month, handshakes: DataFrame | None = None) -> bool:
     """Monthly entry point for one month: publish its usage, then rebuild the trends.
 
-    Rerunning a month replaces it, never duplicating it.
+    Rerunning a month replaces it, never duplicating it.  ``handshakes``, flat
+    rows from anywhere, take the place of the folder's table.
     """
     start = add_months(to_date(month), 0)
-    hs = read_handshakes(spark, table_path(data_dir, "handshakes"))
+    hs = read_handshakes(spark, table_path(data_dir, "handshakes")) if handshakes is None else handshakes
     return publish_months(monthly_usage_frame(hs, start, add_months(start, 1)), tables, start, start)
 
 

@@ -1,4 +1,4 @@
-"""Data-quality, ingest and lifecycle jobs over the raw tables."""
+"""Data-quality and summary jobs over the raw tables."""
 
 from __future__ import annotations
 
@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from connscope import schemas, vocab
-from connscope.functions.apps import driver_family, in_names, is_internal_app
-from connscope.functions.calendar import add_months, to_date, ts_literal, week_start
+from connscope.functions.apps import driver_family, in_names
+from connscope.functions.calendar import add_months, to_date, week_start
 from connscope.operators import quality
 from connscope.operators.enrich import enrich_platform as enrich
 from connscope.operators.enrich import platform_errors as errors
 from connscope.operators.sessions import sessions
 from connscope.plans import defaults
 from connscope.session import fresh_dir
-from connscope.sinks import publish, read_published, replace_partitions
+from connscope.sinks import publish, read_published
 from connscope.sources import read_batches, read_billing, read_handshakes, read_projects, table_path
 
 FLAT = list(schemas.FLAT_COLUMNS)
@@ -48,19 +48,6 @@ def unknown_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_drivers(_hs(spark, data_dir))
 
 
-def ingest_handshakes(spark: SparkSession, data_dir: str, target: str | None = None, source: str | None = None,
-                      fmt: str = "parquet") -> DataFrame:
-    """Load flat handshake files into the warehouse table partitioned by load date.
-
-    Reading uses the declared schema; loading a load date again replaces
-    its partition.  Returns the warehouse table read back.
-    """
-    target = target or fresh_dir(spark, "handshakes_warehouse")
-    rows = read_handshakes(spark, source or table_path(data_dir, "handshakes"), fmt)
-    replace_partitions(rows, target, ["processed_date"])
-    return spark.read.schema(schemas.HANDSHAKES).parquet(target).select(*FLAT)
-
-
 def validate_handshakes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split handshakes into clean rows and quarantined rows with reasons.
 
@@ -135,28 +122,6 @@ def connection_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 3
     )
 
 
-def _purge(spark, data_dir, start, end, keep_internal: bool, target: str | None, label: str) -> DataFrame:
-    rows = _hs(spark, data_dir)
-    in_range = F.coalesce((F.col("rt") >= ts_literal(to_date(start))) & (F.col("rt") < ts_literal(to_date(end))), F.lit(False))
-    doomed = in_range & ~is_internal_app(F.col(APP)) if keep_internal else in_range
-    target = target or fresh_dir(spark, label)
-    # The new copy goes to a fresh version folder, so the table being read is never overwritten.
-    publish(rows.where(~doomed), target, skip_empty=False)
-    return read_published(spark, target, schemas.HANDSHAKES).select(*FLAT)
-
-
-def delete_range(spark: SparkSession, data_dir: str, start="2024-03-01", end="2024-04-01",
-                 target: str | None = None) -> DataFrame:
-    """Republish the handshakes without the rows of ``[start, end)``."""
-    return _purge(spark, data_dir, start, end, False, target, "handshakes_purged")
-
-
-def delete_external_range(spark: SparkSession, data_dir: str, start="2024-03-01", end="2024-04-01",
-                          target: str | None = None) -> DataFrame:
-    """Republish the handshakes without the customer-application rows of ``[start, end)``."""
-    return _purge(spark, data_dir, start, end, True, target, "handshakes_purged")
-
-
 def approx_weekly_active_projects(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct active projects per week and driver family (HyperLogLog++)."""
     rows = quality.with_valid_gid(_hs(spark, data_dir)).where(in_names(F.col(DRIVER), vocab.MONTHLY_DRIVERS))

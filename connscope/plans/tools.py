@@ -6,18 +6,19 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from connscope import vocab
 from connscope.functions.apps import in_names
 from connscope.functions.calendar import add_months, last_complete_months, to_date, week_start
 from connscope.operators import filters, revenue, tools
 from connscope.plans import defaults
-from connscope.sinks import replace_partitions
+from connscope.sinks import Store
 from connscope.sources import canonical_from_flat, read_billing, read_handshakes, read_projects, table_path
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    rows = canonical_from_flat(read_handshakes(spark, table_path(data_dir, "handshakes")))
+def _inputs(spark: SparkSession, data_dir: str, handshakes: DataFrame | None = None):
+    rows = canonical_from_flat(read_handshakes(spark, table_path(data_dir, "handshakes")) if handshakes is None else handshakes)
     return rows, read_projects(spark, table_path(data_dir, "projects")), read_billing(spark, table_path(data_dir, "billing"))
 
 
@@ -42,7 +43,7 @@ def trailing_revenue_series(spark: SparkSession, data_dir: str, month=None, as_o
     return revenue.trailing_revenue_series(read_billing(spark, table_path(data_dir, "billing")), m)
 
 
-def free_paid_reports(spark: SparkSession, data_dir: str, month, tool_names=None) -> dict[str, DataFrame]:
+def free_paid_reports(spark: SparkSession, data_dir: str, month, tool_names=None, handshakes: DataFrame | None = None) -> dict[str, DataFrame]:
     """The one-row free-versus-paid report of each tool for ``month``.
 
     Activity, organisations and revenue are computed once, and one
@@ -50,7 +51,7 @@ def free_paid_reports(spark: SparkSession, data_dir: str, month, tool_names=None
     its columns from that single row.
     """
     tool_map = {t: vocab.TOOLS[t] for t in (tool_names or vocab.TOOLS)}
-    rows, projects, billing = _inputs(spark, data_dir)
+    rows, projects, billing = _inputs(spark, data_dir, handshakes)
     active = tools.active_project_tools(rows, month, tool_map)
     status = tools.org_status(active, projects, revenue.revenue_at_month_end(billing, month), tool_map)
     wide = tools.free_paid_wide(status, month, list(tool_map))
@@ -88,27 +89,28 @@ def stacked_reports(reports: dict[str, DataFrame], period) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def refresh_tool_tables(spark: SparkSession, data_dir: str, root: str, as_of=defaults.AS_OF) -> None:
-    """Write the month before ``as_of`` into each tool's table, replacing that period's row.
+def refresh_tool_tables(spark: SparkSession, data_dir: str, root: str, as_of=defaults.AS_OF, handshakes: DataFrame | None = None) -> None:
+    """Write the month before ``as_of`` into each tool's table, replacing that period's row in all three at once.
 
     Each table is partitioned by the requested period (not by the report's
     ``month`` column, which can be NULL), so a rerun replaces its row.
     """
     month = _last_month(as_of)
-    reports = stacked_reports(free_paid_reports(spark, data_dir, month), month)
+    reports = stacked_reports(free_paid_reports(spark, data_dir, month, handshakes=handshakes), month)
     # One row a tool, computed once for all three tables.
     rows = reports.collect()
-    for tool in TOOL_TABLES:
+    store, written = Store(root), {}
+    for tool, name in TOOL_TABLES.items():
         out = spark.createDataFrame([r for r in rows if r["tool"] == tool], reports.schema).drop("tool")
-        replace_partitions(out, f"{root.rstrip('/')}/{TOOL_TABLES[tool]}", ["period"])
+        written |= store.write(out, name, ["period"])
+    store.commit(spark, written)
 
 
 def read_tool_tables(spark: SparkSession, root: str) -> DataFrame:
     """The three tool tables stacked, with a ``tool`` column."""
-    parts = []
-    for tool, name in TOOL_TABLES.items():
-        df = spark.read.parquet(f"{root.rstrip('/')}/{name}")
-        parts.append(df.select(F.lit(tool).alias("tool"), F.col("period").cast("date").alias("period"), *REPORT_COLUMNS))
+    store = Store(root)
+    schema = StructType([StructField("period", DateType()), StructField("month", TimestampType()), *(StructField(c, LongType()) for c in REPORT_COLUMNS[1:])])
+    parts = [store.read(spark, name, schema).select(F.lit(tool).alias("tool"), "*") for tool, name in TOOL_TABLES.items()]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -94,6 +94,15 @@ CANONICAL = ("ts", "d", "dv", "gid", "os", "osa", "osv", "a", "p", "sv")
 # Platform fields added by enrichment.
 PLATFORM_FIELDS = ("lver", "lver_scala", "fr", "fr_version", "prov")
 
+INTEGERS = {"day", "month", "year", "m", "y"}
+
+
+def result_schema(columns) -> T.StructType:
+    """The schema of a daily or monthly table: whole calendar parts, a timestamp ``ts``, and text."""
+    types = {"ts": T.TimestampType()} | dict.fromkeys(INTEGERS, T.IntegerType())
+    return T.StructType([T.StructField(c, types.get(c, S)) for c in columns])
+
+
 # Group keys of the daily tables (the internal one also keys on "a").
 DAILY_KEYS = ("d", "dv", "gid", "os", "osa", "osv", "p", "sv", "day", "month", "year")
 DAILY_INTERNAL_COLUMNS = ("d", "dv", "gid", "os", "osa", "osv", "p", "a", "sv", "day", "month", "year", "ts")

@@ -8,10 +8,6 @@ mix or leftover staging rows; a failed write leaves the old copy current
 and raises.  Nothing is renamed, which keeps the swap correct on object
 stores, and a table is never overwritten while it is being read: the new
 copy always goes to a new folder.
-
-Partition replacement (``replace_partitions``) uses Spark's dynamic
-partition overwrite for history tables keyed by day or month: loading a
-period again replaces exactly its partitions.
 """
 
 from __future__ import annotations
@@ -103,19 +99,3 @@ def publish(
     fs, _ = _fs(spark, folder)
     fs.create(_path(spark, f"{folder}/{MARKER}"), False).close()
     return True
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
-
-    An empty frame changes nothing.  The rebalance hint lets adaptive
-    execution split a skewed partition across several files instead of
-    sending all of one day to one task.
-    """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -11,27 +11,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from connscope import schemas, vocab
 from connscope.functions.apps import connector_tags, driver_family, in_names, is_internal_app
 from connscope.functions.calendar import week_start
-from connscope.functions.ids import normalized_gid
+from connscope.functions.ids import is_object_id, normalized_gid
 from connscope.operators.enrich import enrich_platform
 from connscope.operators.rollups import with_day_parts
 from connscope.session import fresh_dir, prepare
-from connscope.sources import canonical_from_batches, table_path
-from connscope.streaming.merge import merge_into, read_table_or_none, stream_source_path
+from connscope.sinks import Store, append_batch, read_appended
+from connscope.sources import canonical_from_batches, flatten_batches, table_path
+from connscope.streaming.merge import merge_into, stream_source_path
 
 DAY = ["year", "month", "day"]
+EXTERNAL_GROUPS = schemas.result_schema((*schemas.DAILY_KEYS, "ts"))
 
 
-def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None) -> DataFrame:
+def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None, fmt: str = "parquet") -> DataFrame:
     """The files at ``path`` as a stream; without a limit a run takes all that is there in one batch."""
     prepare(spark)
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(stream_source_path(spark, path))
+    return reader.format(fmt).load(stream_source_path(spark, path))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append", trigger: dict | None = None):
@@ -47,6 +50,39 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
     return query
 
 
+# ---------------------------------------------------------------------------
+# Documents appended to the warehouse as flat handshakes, exactly once.
+
+QUARANTINE = StructType([*schemas.HANDSHAKE_BATCHES.fields, StructField("reason", StringType())])
+
+
+def stream_append_into(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None,
+                       trigger: dict | None = None, fmt: str = "parquet"):
+    """Append every document with a valid project id to the ``handshakes`` table under
+    ``root``, flattened, and every other one whole to ``quarantine`` with the reason.
+
+    ``fmt`` is ``parquet`` or ``json``, with the same fields.  Both tables take a
+    micro-batch in one step and know which batches they hold, so a replayed one
+    repeats nothing.
+    """
+    base = root.rstrip("/")
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        valid = F.coalesce(is_object_id(F.col("gid")), F.lit(False))
+        reason = F.when(F.col("gid").isNull(), "null_gid").otherwise("bad_gid")
+        append_batch({"handshakes": flatten_batches(batch.where(valid)), "quarantine": batch.where(~valid).withColumn("reason", reason)}, base, epoch)
+
+    stream = _stream(spark, source, schemas.HANDSHAKE_BATCHES, files_per_trigger, fmt)
+    return _run(stream, append, f"{base}/_checkpoints/append", trigger=trigger)
+
+
+def stream_append_handshakes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Drain the nested documents into the warehouse; return its flat handshakes."""
+    root = root or fresh_dir(spark, "stream_append")
+    stream_append_into(spark, table_path(data_dir, "handshake_batches"), root)
+    return read_appended(spark, root, "handshakes", schemas.FLAT_FROM_BATCHES)
+
+
 # ---------------------------------------------------------------------------
 # Daily external configurations, upserted per day.
 
@@ -59,26 +95,21 @@ def external_daily_updates(batch: DataFrame) -> DataFrame:
 
 def stream_daily_external_into(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None,
                                trigger: dict | None = None):
-    """Keep ``<root>/external_daily`` equal to the daily external table of every
+    """Keep the ``external_daily`` table under ``root`` equal to the daily external table of every
     document seen so far.  A document for a day already written adds groups
     or raises ``ts``; no document is dropped for being late."""
-    table = f"{root.rstrip('/')}/external_daily"
+    store = Store(root)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        merge_into(external_daily_updates(batch), table, schemas.DAILY_KEYS, {"ts": "max"}, DAY)
+        merge_into(external_daily_updates(batch), store, "external_daily", EXTERNAL_GROUPS, {"ts": "max"}, DAY)
 
     stream = _stream(spark, source, schemas.HANDSHAKE_BATCHES, files_per_trigger)
     return _run(stream, upsert, f"{root.rstrip('/')}/_checkpoints/external_daily", trigger=trigger)
 
 
-def read_stream_daily_external(spark: SparkSession, root: str) -> DataFrame | None:
+def read_stream_daily_external(spark: SparkSession, root: str) -> DataFrame:
     """The streamed daily table with its platform fields (parsed from its keys)."""
-    cols = list(schemas.DAILY_KEYS) + ["ts"]
-    df = read_table_or_none(spark, f"{root.rstrip('/')}/external_daily", cols)
-    if df is None:
-        return None
-    df = df.withColumns({c: F.col(c).cast("int") for c in DAY})
-    return enrich_platform(df, "daily").select(*schemas.DAILY_EXTERNAL_COLUMNS)
+    return enrich_platform(Store(root).read(spark, "external_daily", EXTERNAL_GROUPS), "daily").select(*schemas.DAILY_EXTERNAL_COLUMNS)
 
 
 def stream_daily_external(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -92,6 +123,10 @@ def stream_daily_external(spark: SparkSession, data_dir: str, root: str | None =
 # First sighting of each (project, driver family).
 
 FIRST_SEEN_BUCKETS = 64
+FIRST_SEEN = StructType([
+    StructField("gid", StringType()), StructField("family", StringType()), StructField("bucket", LongType()),
+    StructField("first_ts", TimestampType()), StructField("epoch", LongType()),
+])
 
 
 def first_seen_updates(batch: DataFrame) -> DataFrame:
@@ -114,17 +149,17 @@ def stream_first_seen_into(spark: SparkSession, source: str, root: str, files_pe
     project id, so a batch rewrites only the buckets it touches.
     """
     base = root.rstrip("/")
-    table, alerts = f"{base}/first_seen", f"{base}/first_seen_alerts"
+    store, alerts = Store(base), f"{base}/first_seen_alerts"
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         updates = first_seen_updates(batch).persist()
         try:
-            known = read_table_or_none(spark, table, ["gid", "family", "epoch"])
             # Pairs that this very epoch has merged before a failure are still its own to announce,
             # so a replay writes the same alerts into the epoch's folder.
-            new_pairs = updates if known is None else updates.join(known.where(F.col("epoch") < epoch), ["gid", "family"], "left_anti")
+            known = store.read(spark, "first_seen", FIRST_SEEN).where(F.col("epoch") < epoch)
+            new_pairs = updates.join(known, ["gid", "family"], "left_anti")
             new_pairs.select("gid", "family", "first_ts").write.mode("overwrite").parquet(f"{alerts}/epoch={epoch}")
-            merge_into(updates.withColumn("epoch", F.lit(epoch).cast("long")), table, ["bucket", "gid", "family"], {"first_ts": "min", "epoch": "min"}, ["bucket"])
+            merge_into(updates.withColumn("epoch", F.lit(epoch).cast("long")), store, "first_seen", FIRST_SEEN, {"first_ts": "min", "epoch": "min"}, ["bucket"])
         finally:
             updates.unpersist()
 
@@ -132,10 +167,14 @@ def stream_first_seen_into(spark: SparkSession, source: str, root: str, files_pe
     return _run(stream, upsert, f"{base}/_checkpoints/first_seen", trigger=trigger)
 
 
+def read_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    return Store(root).read(spark, "first_seen", FIRST_SEEN).select("gid", "family", "first_ts")
+
+
 def stream_first_seen_projects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_dir(spark, "stream_first_seen")
     stream_first_seen_into(spark, table_path(data_dir, "handshakes"), root)
-    return spark.read.parquet(f"{root.rstrip('/')}/first_seen").select("gid", "family", "first_ts")
+    return read_first_seen(spark, root)
 
 
 # ---------------------------------------------------------------------------
@@ -187,6 +226,12 @@ def stream_hourly_active_projects(spark: SparkSession, data_dir: str, root: str
 # ---------------------------------------------------------------------------
 # Weekly connector use.
 
+CONNECTOR_WEEKS = StructType([
+    StructField("connector", StringType()), StructField("week", TimestampType()), StructField("gid", StringType()),
+    StructField("min_ts", TimestampType()), StructField("max_ts", TimestampType()), StructField("week_date", DateType()),
+])
+
+
 def connector_rows(batch: DataFrame) -> DataFrame:
     """One row per (connector, handshake): a handshake can belong to two connectors."""
     tags = connector_tags(F.col("entries__raw__driver__name"), F.col("entries__raw__application__name"))
@@ -197,21 +242,20 @@ def stream_connector_weekly_into(spark: SparkSession, source: str, root: str, fi
                                  trigger: dict | None = None):
     """Keep per (connector, week, project) the earliest and latest handshake,
     updated in place per week; the weekly rows aggregate it."""
-    base = root.rstrip("/")
+    base, store = root.rstrip("/"), Store(root)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         per = connector_rows(batch).groupBy("connector", week_start(F.col("rt")).alias("week"), "gid").agg(
             F.min("rt").alias("min_ts"), F.max("rt").alias("max_ts")
         ).withColumn("week_date", F.to_date("week"))
-        merge_into(per, f"{base}/connector_weekly", ["week_date", "connector", "week", "gid"],
-                   {"min_ts": "min", "max_ts": "max"}, ["week_date"])
+        merge_into(per, store, "connector_weekly", CONNECTOR_WEEKS, {"min_ts": "min", "max_ts": "max"}, ["week_date"])
 
     stream = _stream(spark, source, schemas.HANDSHAKES, files_per_trigger)
     return _run(stream, upsert, f"{base}/_checkpoints/connector_weekly", trigger=trigger)
 
 
 def read_connector_weekly(spark: SparkSession, root: str) -> DataFrame:
-    per_gid = spark.read.parquet(f"{root.rstrip('/')}/connector_weekly")
+    per_gid = Store(root).read(spark, "connector_weekly", CONNECTOR_WEEKS)
     return per_gid.groupBy("connector", "week").agg(
         F.countDistinct("gid").alias("groups_count"), F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts")
     )

@@ -2,18 +2,19 @@
 
 Each micro-batch is merged into the stored table by key: only the
 partitions the batch touches are read, combined with the batch under a
-merge aggregate, and replaced.  Every merge used here is idempotent (a
-maximum, a minimum, or a running total taken from Spark's state store), so
-a micro-batch replayed after a failure leaves the same table, and the final
-table does not depend on how the input was split into batches.
+merge aggregate, and replaced in one step.  Every merge used here is
+idempotent (a maximum or a minimum), so a micro-batch replayed after a
+failure leaves the same table, and the final table does not depend on how
+the input was split into batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from connscope.sinks import replace_partitions
+from connscope.sinks import Store
 
 
 def stream_source_path(spark, path: str) -> str:
@@ -27,30 +28,17 @@ def stream_source_path(spark, path: str) -> str:
     return path
 
 
-def read_table_or_none(spark, path: str, columns) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    return spark.read.parquet(path).select(*columns)
-
-
-def merge_into(updates: DataFrame, path: str, keys, merges: dict, partition_by) -> None:
-    """Merge ``updates`` into the table at ``path``.
+def merge_into(updates: DataFrame, store: Store, table: str, schema: StructType, merges: dict, partition_by) -> None:
+    """Merge ``updates`` into a table of ``store``.
 
-    ``merges`` maps each value column to an aggregate function name
-    (``max``, ``min``, ``last``); rows equal in ``keys`` become one.
+    ``merges`` maps each value column to an aggregate function name (``max``
+    or ``min``); rows equal in all other columns of ``schema`` become one.
+    Readers see the table as before or with the whole batch.
     """
     spark = updates.sparkSession
-    columns = list(keys) + list(merges)
-    existing = read_table_or_none(spark, path, columns)
-    combined = updates.select(*columns)
-    if existing is not None:
-        touched = updates.select(*partition_by).distinct()
-        combined = existing.join(touched, list(partition_by), "left_semi").unionByName(combined)
-    aggs = [getattr(F, fn)(c).alias(c) for c, fn in merges.items()]
-    merged = combined.groupBy(*keys).agg(*aggs)
-    # A reliable checkpoint in the shared folder cuts the read of the
-    # partitions that are about to be replaced.
-    replace_partitions(merged.checkpoint(), path, list(partition_by))
+    updates = updates.select(*schema.names)
+    touched = updates.select(*partition_by).distinct()
+    stored = store.read(spark, table, schema).join(touched, list(partition_by), "left_semi")
+    keys = [c for c in schema.names if c not in merges]
+    merged = stored.unionByName(updates).groupBy(*keys).agg(*[getattr(F, fn)(c).alias(c) for c, fn in merges.items()])
+    store.replace(merged, table, partition_by)

@@ -67,11 +67,11 @@ def test_monthly_refresh_reruns_replace_the_month(spark, small_dir):
     july = monthly.monthly_usage(spark, small_dir, "2024-07-01", "2024-08-01")
     aug = monthly.monthly_usage(spark, small_dir, "2024-08-01", "2024-09-01")
     _same(tables.read_history(spark), july.unionByName(aug))
-    latest = read_published(spark, tables.latest)
+    latest = tables.read_latest(spark)
     _same(latest.select(*schemas.MONTHLY_COLUMNS), aug)
     ds = [r["d"] for r in latest.collect()]
     assert ds == sorted(ds)
-    trends = read_published(spark, tables.trends)
+    trends = tables.read_trends(spark)
     _same(trends, monthly.trends_frame(july.unionByName(aug), "2024-08-01"))
 
 

@@ -1,10 +1,13 @@
 """Publishing: versioned swaps, skipped empty results, failed writes, partition replacement."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from connscope.session import fresh_dir
-from connscope.sinks import current_version, publish, read_published, replace_partitions
+from connscope.sinks import DOOMED, Store, append_batch, current_version, publish, read_appended, read_published
 
 
 def test_publish_swaps_whole_and_skips_empty(spark):
@@ -51,10 +54,71 @@ def test_failed_write_keeps_the_old_copy(spark):
     assert read_published(spark, table).count() == 4
 
 
-def test_replace_partitions_only_touches_loaded_partitions(spark):
-    path = fresh_dir(spark, "t_parts")
-    replace_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "p int, v string"), path, ["p"])
-    replace_partitions(spark.createDataFrame([(2, "c"), (2, "d")], "p int, v string"), path, ["p"])
-    replace_partitions(spark.createDataFrame([], "p int, v string"), path, ["p"])
-    got = sorted((r["p"], r["v"]) for r in spark.read.parquet(path).collect())
-    assert got == [(1, "a"), (2, "c"), (2, "d")]
+P = StructType([StructField("p", IntegerType()), StructField("v", StringType())])
+
+
+def _files(folder):
+    return {f: f.stat().st_mtime_ns for f in Path(folder.removeprefix("file:")).rglob("*.parquet") if "_parts" not in str(f)}
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_only_written_partitions_are_replaced(spark):
+    store = Store(fresh_dir(spark, "t_parts"))
+    assert not store.holds(spark, "t") and store.read(spark, "t", P).count() == 0
+    store.replace(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], P), "t", ["p"])
+    store.replace(spark.createDataFrame([(2, "c"), (2, "d")], P), "t", ["p"])
+    store.replace(spark.createDataFrame([], P), "t", ["p"])
+    assert store.holds(spark, "t") and sorted(r["v"] for r in store.read(spark, "t", P).collect()) == ["a", "c", "d", "n"]
+
+
+def test_a_write_shows_only_after_its_commit(spark):
+    store = Store(fresh_dir(spark, "t_stop"))
+    store.replace(spark.createDataFrame([(1, "a")], P), "t", ["p"])
+    store.replace(spark.createDataFrame([(1, "x")], P), "whole")
+    written = store.write(spark.createDataFrame([(1, "b"), (2, "c")], P), "t", ["p"]) | store.write(spark.createDataFrame([(5, "y")], P), "whole")
+    again = Store(store.root)  # as after a stop
+    assert _rows(again.read(spark, "t", P)) == [(1, "a")] and _rows(again.read(spark, "whole", P)) == [(1, "x")]
+    store.commit(spark, written)
+    assert _rows(again.read(spark, "t", P)) == [(1, "b"), (2, "c")] and _rows(again.read(spark, "whole", P)) == [(5, "y")]
+
+
+def test_a_deletion_leaves_other_partitions_alone(spark):
+    store = Store(fresh_dir(spark, "t_delete"))
+    rows = [(k, f"odd id/%20 {k // 10}") for k in range(50)]
+    store.replace(spark.createDataFrame(rows, P), "t", ["v"])
+    before = _files(store.root)
+    mark = lambda rows: rows.withColumn(DOOMED, F.when(F.col("p") != 7, F.col("p").between(20, 29) | (F.col("p") == 40)))
+    parts, gone = store.delete(spark, "t", P, ["v"], mark)
+    store.commit(spark, parts)
+    assert gone == 11 and _rows(store.read(spark, "t", P)) == [r for r in rows if r[0] // 10 != 2 and r[0] != 40]
+    after = _files(store.root)
+    assert all(after[f] == at for f, at in before.items())
+    assert {f.parent.name[-1] for f in after.keys() - before.keys()} == {"4"}
+    assert store.delete(spark, "t", P, ["v"], mark) == ({}, 0)
+
+
+def test_replaced_copies_of_this_run_go_after_some_commits(spark):
+    old, store = Store(fresh_dir(spark, "t_keep")), None
+    old.replace(spark.createDataFrame([(1, "a")], P), "t", ["p"])
+    store = Store(old.root, keep=2)
+    for k in range(6):
+        store.replace(spark.createDataFrame([(1, str(k))], P), "t", ["p"])
+    # The first writer's copy, the current one and the last two replaced ones.
+    assert len(_files(old.root)) == 4 and _rows(old.read(spark, "t", P)) == [(1, "5")]
+
+
+def test_a_batch_is_appended_once_to_all_tables(spark):
+    root, frame = fresh_dir(spark, "t_append"), lambda *v: spark.createDataFrame([(1, x) for x in v], P)
+    assert read_appended(spark, root, "good", P).count() == 0
+    assert append_batch({"good": frame("a", "a"), "bad": frame()}, root, 0)
+    fails = frame("z").select(F.raise_error(F.lit("stopped")).cast("int").alias("p"), "v")
+    with pytest.raises(Exception, match="stopped"):
+        append_batch({"good": frame("b"), "bad": fails}, root, 1)
+    assert [r["v"] for r in read_appended(spark, root, "good", P).collect()] == ["a", "a"]
+    assert append_batch({"good": frame("b"), "bad": frame("c")}, root, 1)
+    assert not append_batch({"good": frame("b"), "bad": frame("c")}, root, 1)
+    assert sorted(r["v"] for r in read_appended(spark, root, "good", P).collect()) == ["a", "a", "b"]
+    assert [r["v"] for r in read_appended(spark, root, "bad", P).collect()] == ["c"]

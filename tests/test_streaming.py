@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from connscope import schemas
 from connscope.plans import daily
 from connscope.session import fresh_dir
-from connscope.sources import read_batches, read_handshakes, table_path
+from connscope.sinks import Store, read_appended
+from connscope.sources import flatten_batches, read_batches, read_handshakes, table_path
 from connscope.streaming import jobs
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -58,7 +60,7 @@ def _drain_in_two_runs(spark, pieces, runner):
 def test_first_seen_announces_each_pair_once(spark, small):
     _, pieces = _handshake_pieces(spark, small)
     root = _drain_in_two_runs(spark, pieces, jobs.stream_first_seen_into)
-    table = spark.read.parquet(f"{root}/first_seen").select("gid", "family", "first_ts")
+    table = jobs.read_first_seen(spark, root)
     from connscope import vocab
     from connscope.functions.apps import driver_family, in_names
     from connscope.functions.ids import normalized_gid
@@ -89,3 +91,59 @@ def test_hourly_and_weekly_streams_match_batch(spark, small):
     spark_rows = weekly.where((F.col("connector") == "spark") & (F.col("week") >= F.lit("2024-07-22").cast("timestamp")))
     batch = connectors.spark_weekly(spark, small)
     assert_same_rows(rows_of_spark(spark_rows.select(*batch.columns))[1], rows_of_spark(batch)[1])
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json"])
+def test_documents_are_appended_once_whatever_stops_the_stream(spark, odd_dir, fmt, monkeypatch):
+    batches = read_batches(spark, table_path(odd_dir, "handshake_batches"))
+    src, root = fresh_dir(spark, "src_append"), fresh_dir(spark, "stream_root")
+    pieces = _split_into(batches, src, 3, "gid")
+    pieces[0].write.mode("append").format(fmt).save(src)
+    jobs.stream_append_into(spark, src, root, fmt=fmt)
+    pieces[1].write.mode("append").format(fmt).save(src)
+
+    def stopped(tables, *at, after):
+        if after:
+            jobs_append(tables, *at)  # both tables are written, but the stream doesn't get to know
+        else:
+            tables["handshakes"].write.parquet(f"{at[0]}/handshakes/batch={at[1]}")
+        raise RuntimeError("stopped")
+
+    jobs_append = jobs.append_batch
+    for after in (False, True):
+        monkeypatch.setattr(jobs, "append_batch", lambda *a: stopped(*a, after=after))
+        with pytest.raises(Exception, match="stopped"):
+            jobs.stream_append_into(spark, src, root, fmt=fmt)
+    monkeypatch.setattr(jobs, "append_batch", jobs_append)
+    pieces[2].write.mode("append").format(fmt).save(src)
+    jobs.stream_append_into(spark, src, root, fmt=fmt)
+
+    valid = F.coalesce(F.col("gid").rlike("^[0-9a-fA-F]{24}$"), F.lit(False))
+    got = read_appended(spark, root, "handshakes", schemas.FLAT_FROM_BATCHES)
+    assert_same_rows(rows_of_spark(got)[1], rows_of_spark(flatten_batches(batches.where(valid)).select(*got.columns))[1])
+    bad = read_appended(spark, root, "quarantine", jobs.QUARANTINE)
+    reason = F.when(F.col("gid").isNull(), "null_gid").otherwise("bad_gid")
+    want = batches.where(~valid).withColumn("reason", reason)
+    assert want.count() and sorted(map(str, bad.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_stopped_merge_keeps_earlier_rows(spark, small, monkeypatch):
+    batches = read_batches(spark, table_path(small, "handshake_batches"))
+    src, root = fresh_dir(spark, "src_batches"), fresh_dir(spark, "stream_root")
+    pieces = _split_into(batches, src, 2, "gid")
+    pieces[0].write.mode("append").parquet(src)
+    jobs.stream_daily_external_into(spark, src, root)
+    before = rows_of_spark(jobs.read_stream_daily_external(spark, root))[1]
+    pieces[1].write.mode("append").parquet(src)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(Store, "commit", stop)  # all files are written, none is published
+        with pytest.raises(Exception, match="stopped"):
+            jobs.stream_daily_external_into(spark, src, root)
+    assert_same_rows(rows_of_spark(jobs.read_stream_daily_external(spark, root))[1], before)
+    jobs.stream_daily_external_into(spark, src, root)
+    got = jobs.read_stream_daily_external(spark, root)
+    assert_same_rows(rows_of_spark(got)[1], rows_of_spark(daily.daily_external(spark, small).select(*got.columns))[1])
