@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from connscope import vocab
 from connscope.functions.apps import connector_tags, in_names
 from connscope.functions.calendar import last_complete_months, recent_weeks_start, ts_literal
-from connscope.operators import adoption, filters
+from connscope.operators import adoption, clusters, filters
 from connscope.plans import defaults
 from connscope.session import fresh_dir, shared_dir
 from connscope.sinks import publish, row_count
@@ -74,6 +74,11 @@ def bi_connector_toggles(spark: SparkSession, data_dir: str) -> DataFrame:
     return adoption.bi_connector_toggles(hist)
 
 
+def cluster_state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated periods of unchanged instance size and BI connector setting, from the daily snapshots."""
+    return clusters.state_periods(read_cluster_history(spark, table_path(data_dir, "cluster_history")))
+
+
 def kafka_sink_source_monthly(spark: SparkSession, data_dir: str, since=defaults.KAFKA_NAMES_SINCE,
                               rows: DataFrame | None = None) -> DataFrame:
     """Distinct projects per month for each Kafka connector name."""

@@ -11,21 +11,19 @@ partition it exactly.
 
 from __future__ import annotations
 
-import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connscope import schemas, vocab
-from connscope.functions.apps import is_internal_app
 from connscope.functions.calendar import to_date
 from connscope.operators import filters
 from connscope.operators.enrich import enrich_platform
 from connscope.operators.rollups import collapse_apps, compact, daily_groups, split_internal
 from connscope.plans import defaults
 from connscope.session import fresh_dir
-from connscope.sinks import publish, read_published
+from connscope.sinks import Store, publish, read_published
 from connscope.sources import canonical_from_batches, flatten_batches, read_batches, table_path
 
 DAY_PARTITIONS = ["year", "month", "day"]
@@ -102,44 +100,28 @@ def compact_external(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Loading the daily tables: a load writes its days of both tables to folders of
-# its own, then publishes in one step which load holds each day.  Until then
-# readers see the days as they were, so a load can stop anywhere.
+# Loading the daily tables: both change in one step, so a load can stop anywhere.
+
+
+def day_folder(day: date) -> str:
+    return f"year={day.year}/month={day.month}/day={day.day}"
 
 
 class DailyTables:
-    """The internal and external daily tables, and the list of their loaded days.
+    """The internal and external daily tables, kept by day in one store."""
 
-    The list has a row for each calendar day, naming the load that holds the
-    day's rows in each table, or NULL where the day has none.
-    """
+    layouts = {
+        "internal": schemas.result_schema(schemas.DAILY_INTERNAL_COLUMNS),
+        "external": schemas.result_schema(schemas.DAILY_EXTERNAL_COLUMNS),
+    }
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.days = f"{self.root}/loaded_days"
-
-    def folder(self, which: str) -> str:
-        return f"{self.root}/{which}_daily"
-
-    def loaded(self, spark: SparkSession) -> dict[date, dict]:
-        days = read_published(spark, self.days)
-        return {} if days is None else {r["date"]: r.asDict() for r in days.collect()}
-
-    def read(self, spark: SparkSession, which: str, only: date | None = None) -> DataFrame | None:
-        """The ``internal`` or ``external`` table, or one day of it; None before the first load."""
-        loaded = self.loaded(spark)
-        if not loaded:
-            return None
-        columns = schemas.DAILY_INTERNAL_COLUMNS if which == "internal" else schemas.DAILY_EXTERNAL_COLUMNS
-        types = {"ts": "timestamp"} | dict.fromkeys(DAY_PARTITIONS, "int")
-        schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in columns)
-        paths = [
-            f"{self.folder(which)}/load={held[which]}/year={day.year}/month={day.month}/day={day.day}"
-            for day, held in loaded.items() if held[which] and only in (None, day)
-        ]
-        if not paths:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", self.folder(which)).parquet(*paths).select(*columns)
+        self.store = Store(root)
+
+    def read(self, spark: SparkSession, which: str) -> DataFrame | None:
+        """The ``internal`` or ``external`` table; None before the first load."""
+        parts = self.store.parts(spark)
+        return self.store.read(spark, f"{which}_daily", self.layouts[which], parts) if parts else None
 
 
 def high_water_mark(spark: SparkSession, tables: DailyTables) -> datetime | None:
@@ -147,8 +129,11 @@ def high_water_mark(spark: SparkSession, tables: DailyTables) -> datetime | None
 
     The day partitions are taken from ``ts``, so only the newest day with rows is read.
     """
-    days = [day for day, held in tables.loaded(spark).items() if held["external"]]
-    return tables.read(spark, "external", only=max(days)).agg(F.max("ts")).first()[0] if days else None
+    days = {at: load for at, load in tables.store.parts(spark).items() if at[0] == "external_daily"}
+    if not days:
+        return None
+    newest = max(days, key=lambda at: [int(n.split("=")[1]) for n in at[1].split("/")])
+    return tables.store.read(spark, "external_daily", tables.layouts["external"], {newest: days[newest]}).agg(F.max("ts")).first()[0]
 
 
 def pending_days(spark: SparkSession, tables: DailyTables, as_of, initial_start) -> tuple[date, date]:
@@ -158,32 +143,20 @@ def pending_days(spark: SparkSession, tables: DailyTables, as_of, initial_start)
     return (mark.date() + timedelta(days=1) if mark else to_date(initial_start)), to_date(as_of)
 
 
-def write_days(spark: SparkSession, data_dir: str, tables: DailyTables, start: date, end: date) -> list[tuple]:
-    """Write both tables' rows of ``[start, end)`` to new folders, for ``commit_days`` to publish.
+def write_days(spark: SparkSession, data_dir: str, tables: DailyTables, start: date, end: date) -> dict:
+    """Write both tables' rows of ``[start, end)``, which show once the returned parts are committed.
 
-    Returns a row of the list of loaded days for every day of the range.  The
-    rebalance hint spreads a heavy day over several files.
+    Those name every day of the range, so that a day without rows is empty afterwards.
     """
-    load = f"l{uuid.uuid4().hex}"
     groups = daily_group_frame(_batches(spark, data_dir), start, end).persist()
+    days = [day_folder(start + timedelta(days=k)) for k in range((end - start).days)]
+    parts = {(f"{which}_daily", day): None for which in tables.layouts for day in days}
     try:
-        internal = is_internal_app(F.col("a"))
-        sides = groups.groupBy("year", "month", "day").agg(F.bool_or(internal), F.bool_or(~internal)).collect()
-        held = {date(y, m, d): (load if i else None, load if e else None) for y, m, d, i, e in sides}
         for which, rows in (("internal", internal_frame(groups)), ("external", external_frame(groups))):
-            rows.hint("rebalance", *DAY_PARTITIONS).write.partitionBy(*DAY_PARTITIONS).parquet(f"{tables.folder(which)}/load={load}")
+            parts |= tables.store.write(rows, f"{which}_daily", DAY_PARTITIONS)
     finally:
         groups.unpersist()
-    days = (start + timedelta(days=k) for k in range((end - start).days))
-    return [(day, *held.get(day, (None, None))) for day in days]
-
-
-def commit_days(spark: SparkSession, tables: DailyTables, written: list[tuple]) -> None:
-    """Let readers of both tables see the written days, in place of what those days held."""
-    days = {day: (held["internal"], held["external"]) for day, held in tables.loaded(spark).items()}
-    days |= {day: held for day, *held in written}
-    rows = [(day, *held) for day, held in sorted(days.items())]
-    publish(spark.createDataFrame(rows, "date date, internal string, external string").coalesce(1), tables.days)
+    return parts
 
 
 def load_days(spark: SparkSession, data_dir: str, tables: DailyTables, start, end) -> None:
@@ -193,7 +166,7 @@ def load_days(spark: SparkSession, data_dir: str, tables: DailyTables, start, en
     """
     start, end = to_date(start), to_date(end)
     if start < end:
-        commit_days(spark, tables, write_days(spark, data_dir, tables, start, end))
+        tables.store.commit(spark, write_days(spark, data_dir, tables, start, end))
 
 
 def incremental_load(spark: SparkSession, data_dir: str, tables: DailyTables, as_of, initial_start=defaults.DAILY_START) -> tuple[date, date]:

@@ -62,3 +62,6 @@ SELECT {ts_utc()} AS rt, gid AS gid__oid, mv,
 FROM (SELECT rt, gid, mv, unnest(entries) AS x FROM handshake_batches)"""
 
 COMPACT_ENRICHED_SQL = DAILY_EXTERNAL_SQL
+
+APPENDED_HANDSHAKES_SQL = f"""
+SELECT * FROM ({FLATTEN_BATCHES_SQL}) WHERE regexp_full_match(gid__oid, '[0-9a-fA-F]{{24}}')"""

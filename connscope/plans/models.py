@@ -1,4 +1,4 @@
-"""Model-backed reports: paid conversion, project churn risk and volume anomalies."""
+"""Model-backed reports: paid conversion, project churn risk, volume anomalies and usage forecasts."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscope.functions.calendar import add_months, last_complete_months, month_range
-from connscope.operators import models, revenue, tools
+from connscope.functions.apps import driver_family
+from connscope.functions.calendar import add_months, last_complete_months, month_range, recent_weeks_start, ts_literal, week_start
+from connscope.functions.ids import normalized_gid
+from connscope.operators import filters, forecast, models, revenue, tools
 from connscope.plans import defaults
 from connscope.sources import canonical_from_flat, read_billing, read_handshakes, read_projects, table_path
 
@@ -115,3 +117,20 @@ def handshake_volume_anomalies(spark: SparkSession, data_dir: str, history_weeks
     from connscope.operators.filters import drivers
 
     return models.volume_anomalies(drivers(_rows(spark, data_dir), vocab.MONTHLY_DRIVERS), history_weeks, threshold)
+
+
+def weekly_family_projects(spark: SparkSession, data_dir: str, end) -> DataFrame:
+    """Distinct customer projects per driver family and week, for the weeks before ``end``."""
+    rows = filters.customer_apps(filters.drivers(_rows(spark, data_dir).where(F.col("ts") < ts_literal(end))))
+    counted = rows.groupBy(driver_family(F.col("d")).alias("family"), week_start(F.col("ts")).alias("week"))
+    return counted.agg(F.countDistinct(normalized_gid(F.col("gid"))).alias("value"))
+
+
+def driver_usage_forecast(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF, weeks: int = 8) -> DataFrame:
+    """Weekly active customer projects expected per driver family for ``weeks`` weeks from ``as_of``'s own on.
+
+    Learns from all complete weeks before.  ``error`` is the chosen method's mean
+    error over the family's past, to compare with carrying on last week's value.
+    """
+    series = weekly_family_projects(spark, data_dir, recent_weeks_start(as_of, 0))
+    return forecast.weekly_forecast(series, weeks).withColumnRenamed("forecast", "projects")

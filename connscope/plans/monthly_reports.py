@@ -6,13 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from connscope import vocab
+from connscope.functions.apps import driver_family, in_names, is_internal_app
+from connscope.functions.calendar import add_months, to_date
 from connscope.functions.ids import normalized_gid
-from connscope.operators import adoption, filters
+from connscope.operators import adoption, filters, support
 from connscope.operators import history as hist
 from connscope.operators.enrich import enrich_platform
+from connscope.operators.rollups import with_month_parts
 from connscope.plans import defaults
 from connscope.plans.monthly import monthly_history, monthly_projects
-from connscope.sources import canonical_from_flat, read_handshakes, table_path
+from connscope.sources import canonical_from_batches, canonical_from_flat, read_batches, read_driver_support, read_handshakes, table_path
 
 
 def _h(spark, data_dir, first, last) -> DataFrame:
@@ -104,3 +108,34 @@ def driver_version_currency(spark: SparkSession, data_dir: str, first_month=defa
     """How current each driver's installed base is: per month, the share of
     its customer projects on the newest version seen so far."""
     return hist.driver_version_currency(monthly_projects(spark, data_dir, first_month, last_month, "d", "dv"))
+
+
+def server_driver_lag(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
+                      last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
+    """Per month, in total and per driver: customer projects with a driver older than
+    the newest release that supports the server they connect to."""
+    releases = read_driver_support(spark, table_path(data_dir, "driver_support"))
+    return _ym(support.driver_lag(monthly_projects(spark, data_dir, first_month, last_month, "d", "dv", "sv"), releases))
+
+
+def daily_monthly_reconciliation(spark: SparkSession, data_dir: str, first_month=defaults.HISTORY_FIRST_MONTH,
+                                 last_month=defaults.HISTORY_LAST_MONTH) -> DataFrame:
+    """Per month and driver family: customer projects that the nested documents, the flat handshakes or both know of.
+
+    The rows are those of the external daily tables and of the monthly history,
+    for the drivers that both cover.  Each source marks its projects, so one
+    aggregation compares them without a join.
+    """
+    docs = filters.time_range(read_batches(spark, table_path(data_dir, "handshake_batches")), to_date(first_month), add_months(to_date(last_month), 1), col="rt")
+    daily = canonical_from_batches(docs).where(in_names(F.col("d"), vocab.DAILY_DRIVERS) & ~is_internal_app(F.col("a")))
+    daily = with_month_parts(daily).select("y", "m", normalized_gid(F.col("gid")).alias("gid"), "d", F.lit(True).alias("is_daily"))
+    monthly = monthly_projects(spark, data_dir, first_month, last_month, "d").where(in_names(F.col("d"), vocab.DAILY_DRIVERS))
+    both = daily.unionByName(monthly.withColumn("is_daily", F.lit(False))).where(F.col("gid").isNotNull())
+    seen = both.groupBy("y", "m", driver_family(F.col("d")).alias("family"), "gid").agg(
+        F.bool_or("is_daily").alias("daily"), F.bool_or(~F.col("is_daily")).alias("monthly")
+    )
+    return _ym(seen.groupBy("y", "m", "family").agg(
+        F.count_if(F.col("daily") & F.col("monthly")).alias("in_both"),
+        F.count_if(~F.col("monthly")).alias("daily_only"),
+        F.count_if(~F.col("daily")).alias("monthly_only"),
+    ))

@@ -88,6 +88,8 @@ CLUSTER_HISTORY = T.StructType(
     ]
 )
 
+DRIVER_SUPPORT = T.StructType([T.StructField(c, S) for c in ("driver", "version", "oldest_server", "newest_server")])
+
 # Canonical handshake columns every operator works on.
 CANONICAL = ("ts", "d", "dv", "gid", "os", "osa", "osv", "a", "p", "sv")
 

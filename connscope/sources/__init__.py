@@ -7,6 +7,7 @@ from connscope.sources.tables import (
     read_batches,
     read_billing,
     read_cluster_history,
+    read_driver_support,
     read_handshakes,
     read_projects,
     table_path,
@@ -19,6 +20,7 @@ __all__ = [
     "read_batches",
     "read_billing",
     "read_cluster_history",
+    "read_driver_support",
     "read_handshakes",
     "read_projects",
     "table_path",

@@ -48,6 +48,11 @@ def read_cluster_history(spark: SparkSession, path: str, fmt: str = "parquet") -
     return _read(spark, path, schemas.CLUSTER_HISTORY, fmt)
 
 
+def read_driver_support(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Driver releases with the oldest and newest server series that each supports."""
+    return _read(spark, path, schemas.DRIVER_SUPPORT, fmt)
+
+
 def canonical_from_flat(handshakes: DataFrame) -> DataFrame:
     """Rename the warehouse columns to the canonical short names."""
     return handshakes.select(

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("handshakes", "handshake_batches", "billing", "projects", "cluster_history")
+TABLES = ("handshakes", "handshake_batches", "billing", "projects", "cluster_history", "driver_support")
 
 
 def data_root() -> str:
