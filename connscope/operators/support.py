@@ -24,9 +24,8 @@ def releases_by_driver(support: DataFrame, names=vocab.MONTHLY_DRIVERS) -> DataF
     return known.groupBy(F.col("driver").alias("d")).agg(F.collect_set(release).alias("releases"))
 
 
-def newest_supporting(releases: Column, server: Column) -> Column:
-    """The greatest version among ``releases`` that supports ``server``, or NULL.  An open bound is no limit."""
-    series = version_numbers(server, 2)
+def newest_supporting(releases: Column, series: Column) -> Column:
+    """The greatest version among ``releases`` that supports a server ``series``, or NULL.  An open bound is no limit."""
 
     def covers(r: Column) -> Column:
         return (r["oldest"].isNull() | (series >= r["oldest"])) & (r["newest"].isNull() | (series <= r["newest"]))
@@ -41,10 +40,13 @@ def driver_lag(rows: DataFrame, support: DataFrame) -> DataFrame:
     ``rows`` has ``y, m, d, dv, sv, gid``; a project counts once however many rows it has.
     """
     distinct = rows.where(F.col("gid").isNotNull()).select("y", "m", "d", "dv", "sv", "gid").distinct()
-    own, best = version_numbers(F.col("dv")), newest_supporting(F.col("releases"), F.col("sv"))
-    compared = distinct.join(releases_by_driver(support), "d").select("y", "m", "d", "gid", (own < best).alias("lags")).where(F.col("lags").isNotNull())
+    # Columns of their own, so that a row's texts are parsed once and not for every release.
+    numbered = distinct.select("y", "m", "d", "gid", version_numbers(F.col("dv")).alias("own"), version_numbers(F.col("sv"), 2).alias("series"))
+    numbered = numbered.where(F.col("own").isNotNull() & F.col("series").isNotNull())
+    best = newest_supporting(F.col("releases"), F.col("series"))
+    compared = numbered.join(releases_by_driver(support), "d").select("y", "m", "d", "gid", (F.col("own") < best).alias("lags"))
     # Each row counts for its driver and for the total.
     both = compared.withColumn("d", F.explode(F.array(F.col("d"), F.lit(None))))
     projects = both.groupBy("y", "m", "d", "gid").agg(F.bool_or("lags").alias("lags"))
-    counts = projects.groupBy("y", "m", "d").agg(F.count(F.lit(1)).alias("projects"), F.count_if("lags").alias("lagging"))
+    counts = projects.where(F.col("lags").isNotNull()).groupBy("y", "m", "d").agg(F.count(F.lit(1)).alias("projects"), F.count_if("lags").alias("lagging"))
     return counts.select("y", "m", "d", "projects", "lagging", (F.col("lagging") / F.col("projects")).alias("share"))
