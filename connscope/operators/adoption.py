@@ -135,8 +135,9 @@ def version_upgrade_lag(rows: DataFrame) -> DataFrame:
 
     Per (driver ``d``, version ``dv``): ``first_seen``, the version's first
     handshake from any project; ``projects`` that ever used it; how many of
-    them first used it within 30 and within 90 days of ``first_seen``; and
-    the mean and largest lag in UTC calendar days.
+    them first used it within 30 and within 90 days of ``first_seen``, NULL
+    while the rows don't reach that far yet; and the mean and largest lag in
+    UTC calendar days.
 
     Rows are first reduced to each project's first use of a version.  The
     version's first sighting is a separate aggregation with one row per
@@ -146,14 +147,17 @@ def version_upgrade_lag(rows: DataFrame) -> DataFrame:
     firsts = (
         rows.where(F.col("gid").isNotNull() & F.col("d").isNotNull() & F.col("dv").isNotNull() & F.col("ts").isNotNull())
         .groupBy("d", "dv", "gid")
-        .agg(F.min("ts").alias("first_use"))
+        .agg(F.min("ts").alias("first_use"), F.max("ts").alias("last_use"))
     )
-    versions = firsts.groupBy("d", "dv").agg(F.min("first_use").alias("first_seen"))
+    versions = firsts.groupBy("d", "dv").agg(F.min("first_use").alias("first_seen"), F.max("last_use").alias("last_use"))
+    # One row per version, so the last day of all is a window over a small table.
+    observed = F.datediff(F.to_date(F.max("last_use").over(Window.partitionBy())), F.to_date("first_seen"))
+    versions = versions.select("d", "dv", "first_seen", observed.alias("observed"))
     lag = F.datediff(F.to_date("first_use"), F.to_date("first_seen"))
     return (
         firsts.join(versions, ["d", "dv"])
         .withColumn("lag", lag)
-        .groupBy("d", "dv", "first_seen")
+        .groupBy("d", "dv", "first_seen", "observed")
         .agg(
             F.count(F.lit(1)).alias("projects"),
             F.count_if(F.col("lag") <= 30).alias("within_30_days"),
@@ -161,6 +165,8 @@ def version_upgrade_lag(rows: DataFrame) -> DataFrame:
             F.avg("lag").cast("double").alias("mean_lag_days"),
             F.max("lag").cast("int").alias("max_lag_days"),
         )
+        .withColumns({f"within_{n}_days": F.when(F.col("observed") >= n, F.col(f"within_{n}_days")) for n in (30, 90)})
+        .drop("observed")
     )
 
 

@@ -132,14 +132,16 @@ WITH r AS (
   FROM handshakes
   WHERE entries__raw__driver__name IN {sql_list(vocab.MONTHLY_DRIVERS)}
     AND (entries__raw__application__name IS NULL OR NOT {excluded_app_sql('entries__raw__application__name')})),
-f AS (SELECT d, dv, gid, min(ts) AS first_use FROM r
+f AS (SELECT d, dv, gid, min(ts) AS first_use, max(ts) AS last_use FROM r
       WHERE gid IS NOT NULL AND dv IS NOT NULL AND ts IS NOT NULL GROUP BY d, dv, gid),
 l AS (SELECT *, min(first_use) OVER (PARTITION BY d, dv) AS first_seen FROM f),
-g AS (SELECT *, CAST(first_use AS DATE) - CAST(first_seen AS DATE) AS lag FROM l)
+g AS (SELECT *, CAST(first_use AS DATE) - CAST(first_seen AS DATE) AS lag,
+             (SELECT max(CAST(last_use AS DATE)) FROM f) - CAST(first_seen AS DATE) AS observed FROM l)
 SELECT d, dv, first_seen, CAST(count(*) AS BIGINT) AS projects,
-       CAST(count_if(lag <= 30) AS BIGINT) AS within_30_days, CAST(count_if(lag <= 90) AS BIGINT) AS within_90_days,
+       CASE WHEN observed >= 30 THEN count_if(lag <= 30) END AS within_30_days,
+       CASE WHEN observed >= 90 THEN count_if(lag <= 90) END AS within_90_days,
        CAST(avg(lag) AS DOUBLE) AS mean_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days
-FROM g GROUP BY d, dv, first_seen"""
+FROM g GROUP BY d, dv, first_seen, observed"""
 
 PROJECT_DRIVER_SWITCHES_SQL = f"""
 WITH s AS (SELECT gid, y * 12 + m - 1 AS mi, list_sort(list_distinct(list({family_sql('d')}))) AS fams

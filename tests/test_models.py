@@ -35,6 +35,14 @@ def test_planted_spike_is_flagged(spark):
     assert [r["date"] for r in flagged] == [date(2024, 3, 11)]
 
 
+def test_a_family_that_stops_is_flagged(spark):
+    # Made-up handshakes: both families connect daily, then one falls silent for a week.
+    start = datetime(2024, 1, 1)
+    rows = [(d, start + timedelta(days=k, minutes=m)) for d in ("nodejs", "PyDocu") for k in range(70) for m in range(10) if d == "PyDocu" or k < 63]
+    flagged = volume_anomalies(spark.createDataFrame(rows, "d string, ts timestamp")).where(F.col("is_anomaly")).collect()
+    assert sorted((r["family"], r["date"], r["handshakes"]) for r in flagged) == [("nodejs", date(2024, 3, 4) + timedelta(k), 0) for k in range(7)]
+
+
 def test_project_features_match_a_brute_force_count(spark):
     tool, marker = next(iter(vocab.TOOLS.items()))
     rows = [

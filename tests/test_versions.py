@@ -1,9 +1,10 @@
 """Version order and the newest-version share on a hand-built monthly history."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from connscope.operators.adoption import version_upgrade_lag
 from connscope.operators.history import driver_version_currency, version_key
 
 
@@ -29,3 +30,11 @@ def test_newest_version_is_a_running_maximum(spark):
         ("nodejs", date(2024, 2, 1), "10.0", 2, 0, 0.0),
         ("nodejs", date(2024, 3, 1), "10.0", 2, 1, 0.5),
     ]
+
+
+def test_upgrade_windows_that_have_not_passed_are_unknown(spark):
+    rows = [("nodejs", v, p, datetime(2024, m, d)) for v, p, m, d in [
+        ("1", "a", 1, 1), ("1", "b", 2, 10), ("2", "a", 3, 1), ("2", "b", 3, 5), ("3", "a", 4, 1), ("1", "c", 4, 10),
+    ]]
+    got = {r["dv"]: (r["within_30_days"], r["within_90_days"]) for r in version_upgrade_lag(spark.createDataFrame(rows, "d string, dv string, gid string, ts timestamp")).collect()}
+    assert got == {"1": (1, 2), "2": (2, None), "3": (None, None)}
