@@ -8,10 +8,12 @@ alike in both.  A word costs the mean of its loss on its own and its loss after
 the word before it.  A document's score is its background loss less its target
 loss: above zero, it reads more like the target.
 
-The counts grow with the corpus, so no task holds a whole model.  N-grams are
-dealt over groups by their digest, packed with the documents that hold them.  A
-group counts its n-grams in both models, and each document's share of the loss
-goes back to it as one sum.
+The counts grow with the corpus, so no task holds a whole model.  The losses of
+frequent n-grams, of which there can only be so many, go to every task, which
+adds them up where the texts are.  The rarer ones are dealt over groups by their
+digest, packed with the documents that hold them.  A group counts its n-grams in
+both models, and each document's share of the loss goes back to it as one sum.
+So no group grows with the frequency of one word or phrase.
 """
 
 from __future__ import annotations
@@ -24,13 +26,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connscope.llm.common import batches_of, settled, text_or_empty
+from connscope.llm.common import WORD, batches_of, settled, text_or_empty
 
 #: Words that a task packs at once, and n-grams in a group, about.
 CHUNK_WORDS = 3_000_000
 GROUP_GRAMS = 3_000_000
 
-LISTS = "part int, wanted boolean, words long, grams binary, runs binary, docs binary, keys binary"
+#: An n-gram is frequent if it is at least one in so many words, which also bounds how many there are.
+ONE_IN = 1_000_000
+#: Frequent pairs are those of a sample, one document in so many, that occur there this often or more.
+SAMPLED, TIMES = 64, 8
+
+LISTS = "part int, wanted boolean, grams binary, runs binary, docs binary, keys binary"
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -58,16 +65,45 @@ def _chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.n
         yield np.concatenate(words), np.array(sizes), np.array(keys, np.int64)
 
 
-def _count_words(most: int):
+def _grams(words: np.ndarray) -> np.ndarray:
+    """Digests of all words, which are even, and then of the pairs that begin with each, which are odd."""
+    # The last word's pair is with the next text's border, which is the same for all texts.
+    pairs = words * np.uint64(0x9E3779B97F4A7C15) + np.roll(words, -1) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return np.concatenate((words & ~np.uint64(1), pairs | np.uint64(1)))
+
+
+def _count_grams(most: int, pairs: bool, among: np.ndarray | None = None):
+    """How often each task's texts have each word, or each pair; with ``among``, each of those n-grams."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _, _ in _chunks(batches, most):
-            seen, times = np.unique(words, return_counts=True)
+            grams = _grams(words)
+            if among is None:
+                grams = grams[len(words) :] if pairs else grams[: len(words)]
+            else:
+                grams = grams[among[np.searchsorted(among, grams) % len(among)] == grams]
+            seen, times = np.unique(grams, return_counts=True)
             for at in range(0, len(seen), 50_000):
-                yield pa.record_batch([pa.array(seen[at : at + 50_000].view(np.int64)), pa.array(times[at : at + 50_000])], ["word", "times"])
+                yield pa.record_batch([pa.array(seen[at : at + 50_000].view(np.int64)), pa.array(times[at : at + 50_000])], ["gram", "times"])
 
     return count
 
 
+def _table(counted: DataFrame) -> np.ndarray:
+    """Collected n-grams, of which there is a bounded number, and how often each occurs."""
+    rows = counted.toArrow()
+    return np.stack((rows["gram"].to_numpy().view(np.uint64), rows["times"].to_numpy().astype(np.uint64)))
+
+
+def _losses(grams: np.ndarray, counts: np.ndarray, vocabulary: int, target: int, background: int, smoothing: float) -> np.ndarray:
+    """What each n-gram costs in the target and in the background model, from how often both have it."""
+    counts = counts * np.array([[1.0], [target / max(background, 1)]])
+    # A pair's loss is that of both words together less that of the first, which its own entry takes off.
+    own, word = -np.log2(counts + smoothing), grams & np.uint64(1) == 0
+    own[:, word] += np.log2(target + smoothing * vocabulary) + np.log2(counts[:, word] + smoothing * vocabulary)
+    return own / 2
+
+
 def _packed(values: np.ndarray) -> bytes:
     """The numbers' first bytes, then their second ones and so on, which compresses well."""
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
@@ -77,56 +113,73 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _list_grams(parts: int, wanted: bool, most: int):
-    """Packed n-grams for each of ``parts`` ranges of digests; those of texts to be scored come with the texts' keys."""
+def _row(*values) -> pa.RecordBatch:
+    kinds = pa.int32(), pa.bool_(), *[pa.binary()] * 4
+    return pa.record_batch([pa.array([x], k) for x, k in zip(values, kinds)], ["part", "wanted", "grams", "runs", "docs", "keys"])
+
+
+def _list_grams(parts: int, wanted: bool, most: int, frequent):
+    """Packed n-grams for each of ``parts`` ranges of digests; those of texts to be scored come with the texts' keys.
+
+    ``frequent`` n-grams and their losses are added up here, in a row without
+    n-grams for each chunk of texts.
+    """
     edges = np.array([k * 2**64 // parts for k in range(parts)], np.uint64)
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, sizes, keys in _chunks(batches, most):
-            # The last word's pair is with the next text's border, which is the same for all texts.
-            pairs = words * np.uint64(0x9E3779B97F4A7C15) + np.roll(words, -1) * np.uint64(0xC2B2AE3D27D4EB4F)
-            grams = np.concatenate((words & ~np.uint64(1), pairs | np.uint64(1)))  # odd numbers are pairs
+            grams, docs = _grams(words), np.tile(np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes), 2)
+            known, losses = frequent.value
+            if len(known):
+                places = np.searchsorted(known, grams) % len(known)
+                common = known[places] == grams
+                if not wanted:
+                    sums = [_packed(np.bincount(docs[common], own[places[common]], len(sizes))) for own in losses]
+                    yield _row(int(keys[0] % parts), False, b"", *sums, _packed(keys))
+                grams, docs = grams[~common], docs[~common]
+            if not len(grams):
+                continue
             order = np.argsort(grams)
-            docs = np.tile(np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes), 2)[order]
-            grams = grams[order]
+            docs, grams = docs[order], grams[order]
             starts = np.concatenate(([0], np.nonzero(grams[1:] != grams[:-1])[0] + 1, [len(grams)]))
             grams = grams[starts[:-1]]
             cuts = np.append(np.searchsorted(grams, edges), len(grams))
             for part in np.nonzero(np.diff(cuts))[0]:
                 a, b = cuts[part], cuts[part + 1]
                 own, runs = grams[a:b], np.diff(starts[a : b + 1]).astype(np.uint32)
-                row = [int(part), wanted, int(runs[own & np.uint64(1) == 0].sum()), _packed(np.diff(own, prepend=np.uint64(0))), _packed(runs), b"", b""]
+                row = [int(part), wanted, _packed(np.diff(own, prepend=np.uint64(0))), _packed(runs), b"", b""]
                 if not wanted:
                     held = np.zeros(len(sizes), bool)
                     held[docs[starts[a] : starts[b]]] = True
                     places = (np.cumsum(held) - 1).astype(np.uint32)
-                    row[5:] = _packed(places[docs[starts[a] : starts[b]]]), _packed(keys[held])
-                kinds = pa.int32(), pa.bool_(), pa.int64(), *[pa.binary()] * 4
-                yield pa.record_batch([pa.array([x], k) for x, k in zip(row, kinds)], ["part", "wanted", "words", "grams", "runs", "docs", "keys"])
+                    row[4:] = _packed(places[docs[starts[a] : starts[b]]]), _packed(keys[held])
+                yield _row(*row)
 
     return lists
 
 
-def _sum_losses(vocabulary: int, target: int, background: int, smoothing: float):
+def _sum_losses(*model):
     def losses(rows: pd.DataFrame) -> pd.DataFrame:
-        lists = [np.cumsum(_unpacked(g, np.uint64), dtype=np.uint64) for g in rows["grams"]]
-        runs = [_unpacked(r, np.uint32) for r in rows["runs"]]
-        grams, places = np.unique(np.concatenate(lists), return_inverse=True)
-        places = np.split(places, np.cumsum([len(x) for x in lists])[:-1])
-        counts = np.zeros((2, len(grams)))
-        for wanted, place, run in zip(rows["wanted"], places, runs):
-            counts[0 if wanted else 1][place] += run  # a list has each n-gram once
-        counts[1] *= target / max(background, 1)
-        # A pair's loss is that of both words together less that of the first, which its own entry takes off.
-        own = -np.log2(counts + smoothing)
-        word = grams & np.uint64(1) == 0
-        own[:, word] += np.log2(target + smoothing * vocabulary) + np.log2(counts[:, word] + smoothing * vocabulary)
-        out = []
-        for wanted, place, run, docs, keys in zip(rows["wanted"], places, runs, rows["docs"], rows["keys"]):
-            if not wanted:
-                docs, keys = _unpacked(docs, np.uint32), _unpacked(keys, np.int64)
-                sums = [np.bincount(docs, np.repeat(o[place], run), len(keys)) / 2 for o in own]
-                out.append(pd.DataFrame({"key": keys, "target_bits": sums[0], "background_bits": sums[1]}))
+        done = rows["grams"].map(len) == 0  # sums of frequent n-grams
+        out = [
+            pd.DataFrame({"key": _unpacked(k, np.int64), "target_bits": _unpacked(t, float), "background_bits": _unpacked(b, float)})
+            for k, t, b in zip(*(rows.loc[done, c] for c in ("keys", "runs", "docs")))
+        ]
+        rows = rows[~done]
+        if len(rows):
+            lists = [np.cumsum(_unpacked(g, np.uint64), dtype=np.uint64) for g in rows["grams"]]
+            runs = [_unpacked(r, np.uint32) for r in rows["runs"]]
+            grams, places = np.unique(np.concatenate(lists), return_inverse=True)
+            places = np.split(places, np.cumsum([len(x) for x in lists])[:-1])
+            counts = np.zeros((2, len(grams)))
+            for wanted, place, run in zip(rows["wanted"], places, runs):
+                counts[0 if wanted else 1][place] += run  # a list has each n-gram once
+            own = _losses(grams, counts, *model)
+            for wanted, place, run, docs, keys in zip(rows["wanted"], places, runs, rows["docs"], rows["keys"]):
+                if not wanted:
+                    docs, keys = _unpacked(docs, np.uint32), _unpacked(keys, np.int64)
+                    sums = [np.bincount(docs, np.repeat(o[place], run), len(keys)) for o in own]
+                    out.append(pd.DataFrame({"key": keys, "target_bits": sums[0], "background_bits": sums[1]}))
         return pd.concat(out) if out else pd.DataFrame({"key": [], "target_bits": [], "background_bits": []})
 
     return losses
@@ -141,18 +194,39 @@ def score(docs: DataFrame, target: DataFrame, smoothing: float = 1.0) -> DataFra
     there is no target text, score 0.  Extra columns are ignored; an empty
     table gives no rows.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
     texts = rows.select("key", "text")
-    counted = texts.mapInArrow(_count_words(CHUNK_WORDS), "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    known, total = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum("times"), F.lit(0))).first()
+    wanted = target.select(F.lit(0).cast("long").alias("key"), text_or_empty().alias("text"))
+
+    def count(some: DataFrame, pairs: bool = False, among: np.ndarray | None = None) -> DataFrame:
+        found = some.mapInArrow(_count_grams(CHUNK_WORDS, pairs, among), "gram long, times long")
+        return found.groupBy("gram").agg(F.sum("times").alias("times"))
+
+    words = settled(count(texts))
+    known, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("times"), F.lit(0))).first()
+    length = F.regexp_count("text", F.lit(WORD))
+    learnt = wanted.where(length > 0).agg(F.coalesce(F.sum(length + 1), F.lit(0))).first()[0]  # a border counts as a word
+    model = known + 1, learnt, total, smoothing  # words that only target texts have count as one more word
+
+    common = count(texts.where(F.pmod("key", F.lit(SAMPLED)) == 0), pairs=True).where(
+        (F.col("times") >= TIMES) & (F.col("times") * SAMPLED * ONE_IN >= total)
+    )
+    counts = [_table(words.where(F.col("times") * ONE_IN >= total)), _table(common)]
+    counts[1] = _table(count(texts, among=np.sort(counts[1][0]))) if len(counts[1][0]) else counts[1]
+    grams, times = np.concatenate(counts, 1)
+    order = np.argsort(grams)
+    grams, times = grams[order], np.stack((np.zeros(len(grams)), times[order]))
+    if len(grams):
+        held, often = _table(count(wanted, among=grams))
+        times[0, np.searchsorted(grams, held)] = often
+    frequent = spark.sparkContext.broadcast((grams, _losses(grams, times, *model)))
+
     parts = max(1, -(-2 * total // GROUP_GRAMS))
-    wanted = settled(target.select(F.lit(0).cast("long").alias("key"), text_or_empty().alias("text")).mapInArrow(_list_grams(parts, True, CHUNK_WORDS), LISTS))
-    learnt = wanted.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
-    lists = texts.mapInArrow(_list_grams(parts, False, CHUNK_WORDS), LISTS).unionByName(wanted)
-    # Words that only target texts have count as one more word.
-    sums = lists.groupBy("part").applyInPandas(
-        _sum_losses(known + 1, learnt, total, smoothing), "key long, target_bits double, background_bits double"
+    lists = texts.mapInArrow(_list_grams(parts, False, CHUNK_WORDS, frequent), LISTS).unionByName(
+        wanted.mapInArrow(_list_grams(parts, True, CHUNK_WORDS, frequent), LISTS)
     )
+    sums = lists.groupBy("part").applyInPandas(_sum_losses(*model), "key long, target_bits double, background_bits double")
     nothing = F.lit(None)
     every = rows.select(
         "key", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(1).alias("copies"), F.lit(0.0).alias("target_bits"), F.lit(0.0).alias("background_bits")

@@ -190,7 +190,12 @@ def test_loss_difference_prefers_the_target(spark):
     assert got[15]["n_bytes"] == 14
 
 
-def test_loss_difference_learns_word_order(spark, monkeypatch):
+@pytest.mark.parametrize("one_in,sampled,times", [(1_000_000, 64, 8), (60, 1, 20), (2, 1, 1), (10**9, 1, 1)])
+def test_loss_difference_learns_word_order(spark, monkeypatch, one_in, sampled, times):
+    # From a few frequent n-grams to none and to all of them.
+    monkeypatch.setattr(domain_scores, "ONE_IN", one_in)
+    monkeypatch.setattr(domain_scores, "SAMPLED", sampled)
+    monkeypatch.setattr(domain_scores, "TIMES", times)
     monkeypatch.setattr(domain_scores, "CHUNK_WORDS", 40)
     monkeypatch.setattr(domain_scores, "GROUP_GRAMS", 50)
     # All words begin and end alike, so that texts of the same words differ in nothing but their order.
