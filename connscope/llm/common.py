@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,25 @@ def batches_of(batch, rows: int) -> Iterator:
         yield batch.slice(start, rows)
 
 
+def with_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """``rows`` whose ``column`` occurs in ``ids``, without shuffling most of the others.
+
+    A bitmap of hashed ids, 16 MB at most whatever their number, goes to every
+    task and sifts the rows; an exact join follows.  So wide rows are joined
+    only if they are wanted or, rarely, share a hash.
+    """
+    place = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(2**27))
+    maps = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    shared = rows.sparkSession.sparkContext.broadcast({r["part"]: bytes(r["bits"]) for r in maps})
+
+    @F.pandas_udf("boolean")
+    def held(part: pd.Series, bit: pd.Series) -> pd.Series:
+        return pd.Series([(b >> 3) < len(m := shared.value.get(p, b"")) and m[b >> 3] >> (b & 7) & 1 == 1 for p, b in zip(part, bit)])
+
+    sifted = rows.where(held(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
+    return sifted.join(ids.select(column), column, "left_semi")
+
+
 def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(id, component)`` for every end of ``links(src, dst)``: the smallest id reachable.
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from connscope.llm.common import WORD, batches_of, settled, text_or_empty
 
 #: Words that a task packs at once, and n-grams in a group, about.
-CHUNK_WORDS = 3_000_000
+CHUNK_WORDS = 2_000_000
 GROUP_GRAMS = 3_000_000
 
 #: An n-gram is frequent if it is at least one in so many words, which also bounds how many there are.
@@ -137,6 +137,7 @@ def _list_grams(parts: int, wanted: bool, most: int, frequent):
                     sums = [_packed(np.bincount(docs[common], own[places[common]], len(sizes))) for own in losses]
                     yield _row(int(keys[0] % parts), False, b"", *sums, _packed(keys))
                 grams, docs = grams[~common], docs[~common]
+                del places, common
             if not len(grams):
                 continue
             order = np.argsort(grams)
@@ -197,7 +198,7 @@ def score(docs: DataFrame, target: DataFrame, smoothing: float = 1.0) -> DataFra
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
     texts = rows.select("key", "text")
-    wanted = target.select(F.lit(0).cast("long").alias("key"), text_or_empty().alias("text"))
+    wanted = settled(target.select(F.lit(0).cast("long").alias("key"), text_or_empty().alias("text")))
 
     def count(some: DataFrame, pairs: bool = False, among: np.ndarray | None = None) -> DataFrame:
         found = some.mapInArrow(_count_grams(CHUNK_WORDS, pairs, among), "gram long, times long")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connscope.llm import bpe, domain_scores, exact_dedup, html_text, language, mixing, ranked_search, repeats, sharding, simhash, toxicity, vectors
-from connscope.llm.common import read_table
+from connscope.llm.common import read_table, with_ids
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document reads like those labelled good than like the whole corpus."""
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out()).select("doc_id")
-    return domain_scores.score(docs, docs.join(good, "doc_id", "left_semi")).withColumn("held_out", held_out())
+    return domain_scores.score(docs, with_ids(docs, good, "doc_id")).withColumn("held_out", held_out())
 
 
 def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:

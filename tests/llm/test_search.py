@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from connscope.llm import hard_negatives, language, ranked_search
+from connscope.llm.common import with_ids
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -122,6 +123,14 @@ def test_boxes_bound_their_rows():
     assert seen.mean() < 0.7 and not ((scores >= 2.0) & ~seen).any()
 
 
+def test_rows_with_wanted_ids(spark):
+    rows = spark.createDataFrame([(k if k else None, f"t{k}") for k in range(-500, 3000)] + [(7, "again")], "doc_id long, text string")
+    ids = spark.createDataFrame([(k,) for k in [*range(-500, 3000, 7), 7, 7, 10**12, None]], "doc_id long")
+    got = sorted(map(tuple, with_ids(rows, ids, "doc_id").collect()))
+    assert got == sorted([(k, f"t{k}") for k in {*range(-500, 3000, 7), 7} - {0}] + [(7, "again")])
+    assert with_ids(rows, ids.where("false"), "doc_id").count() == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, item_id long, vec_id long, embedding array<float>, label int")
     some = spark.createDataFrame([(1, "a b", "en", 1)], "doc_id long, text string, lang string, item_id long")
