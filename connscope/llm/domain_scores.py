@@ -10,10 +10,11 @@ loss: above zero, it reads more like the target.
 
 The counts grow with the corpus, so no task holds a whole model.  The losses of
 frequent n-grams, of which there can only be so many, go to every task, which
-adds them up where the texts are.  The rarer ones are dealt over groups by their
-digest, packed with the documents that hold them.  A group counts its n-grams in
-both models, and each document's share of the loss goes back to it as one sum.
-So no group grows with the frequency of one word or phrase.
+adds them up where the texts are.  The rarer ones of each chunk of texts are
+dealt over groups by their digest.  A group counts its n-grams in both models and
+sends the counts back to the chunks, which know the documents that hold them.  So
+no group grows with the frequency of one word or phrase, and what is shuffled
+grows with the texts only.
 """
 
 from __future__ import annotations
@@ -37,7 +38,10 @@ ONE_IN = 1_000_000
 #: Frequent pairs are those of a sample, one document in so many, that occur there this often or more.
 SAMPLED, TIMES = 64, 8
 
-LISTS = "part int, wanted boolean, grams binary, runs binary, docs binary, keys binary"
+#: Packed columns: a chunk's n-grams in one group with how often it has each, their counts in both models, or,
+#: as part -1, the chunk's documents.
+LISTS = "part int, chunk long, first binary, second binary, docs binary, keys binary"
+TEXTS, WANTED = -1, -1  # the part of a chunk's documents, and the chunk of all target texts
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -95,11 +99,14 @@ def _table(counted: DataFrame) -> np.ndarray:
     return np.stack((rows["gram"].to_numpy().view(np.uint64), rows["times"].to_numpy().astype(np.uint64)))
 
 
-def _losses(grams: np.ndarray, counts: np.ndarray, vocabulary: int, target: int, background: int, smoothing: float) -> np.ndarray:
-    """What each n-gram costs in the target and in the background model, from how often both have it."""
+def _losses(word: np.ndarray, counts: np.ndarray, vocabulary: int, target: int, background: int, smoothing: float) -> np.ndarray:
+    """What n-grams cost in the target and in the background model, from how often both have them.
+
+    ``word`` tells words from pairs.
+    """
     counts = counts * np.array([[1.0], [target / max(background, 1)]])
     # A pair's loss is that of both words together less that of the first, which its own entry takes off.
-    own, word = -np.log2(counts + smoothing), grams & np.uint64(1) == 0
+    own = -np.log2(counts + smoothing)
     own[:, word] += np.log2(target + smoothing * vocabulary) + np.log2(counts[:, word] + smoothing * vocabulary)
     return own / 2
 
@@ -114,74 +121,80 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 
 
 def _row(*values) -> pa.RecordBatch:
-    kinds = pa.int32(), pa.bool_(), *[pa.binary()] * 4
-    return pa.record_batch([pa.array([x], k) for x, k in zip(values, kinds)], ["part", "wanted", "grams", "runs", "docs", "keys"])
+    kinds = pa.int32(), pa.int64(), *[pa.binary()] * 4
+    return pa.record_batch([pa.array([x], k) for x, k in zip(values, kinds)], ["part", "chunk", "first", "second", "docs", "keys"])
 
 
-def _list_grams(parts: int, wanted: bool, most: int, frequent):
-    """Packed n-grams for each of ``parts`` ranges of digests; those of texts to be scored come with the texts' keys.
+def _rare(batches: Iterator[pa.RecordBatch], most: int, frequent):
+    """Number, keys, sums of frequent losses, rarer n-grams and their documents for each chunk of a task's texts."""
+    from pyspark import TaskContext
 
-    ``frequent`` n-grams and their losses are added up here, in a row without
-    n-grams for each chunk of texts.
-    """
+    known, losses = frequent.value
+    for k, (words, sizes, keys) in enumerate(_chunks(batches, most)):
+        grams, docs = _grams(words), np.tile(np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes), 2)
+        sums = np.zeros((2, len(sizes)))
+        if len(known):
+            places = np.searchsorted(known, grams) % len(known)
+            common = known[places] == grams
+            sums = np.stack([np.bincount(docs[common], own[places[common]], len(sizes)) for own in losses])
+            grams, docs = grams[~common], docs[~common]
+            del places, common
+        yield (TaskContext.get().partitionId() << 32) + k, keys, sums, grams, docs
+
+
+def _list_grams(parts: int, wanted: bool, most: int, frequent):
+    """The rarer n-grams of each chunk, packed for each of ``parts`` ranges of digests."""
     edges = np.array([k * 2**64 // parts for k in range(parts)], np.uint64)
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, sizes, keys in _chunks(batches, most):
-            grams, docs = _grams(words), np.tile(np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes), 2)
-            known, losses = frequent.value
-            if len(known):
-                places = np.searchsorted(known, grams) % len(known)
-                common = known[places] == grams
-                if not wanted:
-                    sums = [_packed(np.bincount(docs[common], own[places[common]], len(sizes))) for own in losses]
-                    yield _row(int(keys[0] % parts), False, b"", *sums, _packed(keys))
-                grams, docs = grams[~common], docs[~common]
-                del places, common
-            if not len(grams):
-                continue
-            order = np.argsort(grams)
-            docs, grams = docs[order], grams[order]
-            starts = np.concatenate(([0], np.nonzero(grams[1:] != grams[:-1])[0] + 1, [len(grams)]))
-            grams = grams[starts[:-1]]
-            cuts = np.append(np.searchsorted(grams, edges), len(grams))
+        for chunk, _, _, grams, _ in _rare(batches, most, frequent):
+            seen, runs = np.unique(grams, return_counts=True)
+            cuts = np.append(np.searchsorted(seen, edges), len(seen))
             for part in np.nonzero(np.diff(cuts))[0]:
-                a, b = cuts[part], cuts[part + 1]
-                own, runs = grams[a:b], np.diff(starts[a : b + 1]).astype(np.uint32)
-                row = [int(part), wanted, _packed(np.diff(own, prepend=np.uint64(0))), _packed(runs), b"", b""]
-                if not wanted:
-                    held = np.zeros(len(sizes), bool)
-                    held[docs[starts[a] : starts[b]]] = True
-                    places = (np.cumsum(held) - 1).astype(np.uint32)
-                    row[4:] = _packed(places[docs[starts[a] : starts[b]]]), _packed(keys[held])
-                yield _row(*row)
+                own = slice(cuts[part], cuts[part + 1])
+                packed = _packed(np.diff(seen[own], prepend=np.uint64(0))), _packed(runs[own].astype(np.uint32))
+                yield _row(int(part), WANTED if wanted else chunk, *packed, b"", b"")
 
     return lists
 
 
+def _list_texts(most: int, frequent):
+    """The documents that hold each rarer n-gram of a chunk, in the order of the n-grams' digests."""
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, keys, sums, grams, docs in _rare(batches, most, frequent):
+            order = np.argsort(grams)
+            grams, docs = grams[order], docs[order]
+            starts = np.nonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])[0]
+            runs = np.diff(np.append(starts, len(grams))) * 2 + (grams[starts] & np.uint64(1) == 0)  # odd for words
+            yield _row(TEXTS, chunk, _packed(runs.astype(np.uint32)), _packed(sums.ravel()), _packed(docs), _packed(keys))
+
+    return lists
+
+
+def _count_lists(rows: pd.DataFrame) -> pd.DataFrame:
+    """For the n-grams that each chunk has in a group, how often both models have them."""
+    lists = [np.cumsum(_unpacked(g, np.uint64), dtype=np.uint64) for g in rows["first"]]
+    grams, places = np.unique(np.concatenate(lists), return_inverse=True)
+    places = np.split(places, np.cumsum([len(x) for x in lists])[:-1])
+    counts = np.zeros((2, len(grams)), np.uint32)
+    for chunk, place, run in zip(rows["chunk"], places, rows["second"]):
+        counts[0 if chunk == WANTED else 1][place] += _unpacked(run, np.uint32)  # a list has each n-gram once
+    out = [(part, chunk, *(_packed(c[place]) for c in counts), b"", b"") for part, chunk, place in zip(rows["part"], rows["chunk"], places) if chunk != WANTED]
+    return pd.DataFrame(out, columns=rows.columns)
+
+
 def _sum_losses(*model):
     def losses(rows: pd.DataFrame) -> pd.DataFrame:
-        done = rows["grams"].map(len) == 0  # sums of frequent n-grams
-        out = [
-            pd.DataFrame({"key": _unpacked(k, np.int64), "target_bits": _unpacked(t, float), "background_bits": _unpacked(b, float)})
-            for k, t, b in zip(*(rows.loc[done, c] for c in ("keys", "runs", "docs")))
-        ]
-        rows = rows[~done]
-        if len(rows):
-            lists = [np.cumsum(_unpacked(g, np.uint64), dtype=np.uint64) for g in rows["grams"]]
-            runs = [_unpacked(r, np.uint32) for r in rows["runs"]]
-            grams, places = np.unique(np.concatenate(lists), return_inverse=True)
-            places = np.split(places, np.cumsum([len(x) for x in lists])[:-1])
-            counts = np.zeros((2, len(grams)))
-            for wanted, place, run in zip(rows["wanted"], places, runs):
-                counts[0 if wanted else 1][place] += run  # a list has each n-gram once
-            own = _losses(grams, counts, *model)
-            for wanted, place, run, docs, keys in zip(rows["wanted"], places, runs, rows["docs"], rows["keys"]):
-                if not wanted:
-                    docs, keys = _unpacked(docs, np.uint32), _unpacked(keys, np.int64)
-                    sums = [np.bincount(docs, np.repeat(o[place], run), len(keys)) for o in own]
-                    out.append(pd.DataFrame({"key": keys, "target_bits": sums[0], "background_bits": sums[1]}))
-        return pd.concat(out) if out else pd.DataFrame({"key": [], "target_bits": [], "background_bits": []})
+        rows = rows.sort_values("part")  # the documents, then the counts by ascending digests
+        texts = rows.iloc[0]
+        runs, sums, docs, keys = (_unpacked(texts[c], k) for c, k in (("first", np.uint32), ("second", float), ("docs", np.uint32), ("keys", np.int64)))
+        counts = np.array([np.concatenate([np.zeros(0), *(_unpacked(c, np.uint32) for c in rows[name][1:])]) for name in ("first", "second")])
+        if texts["part"] != TEXTS or counts.shape[1] != len(runs):
+            raise RuntimeError("the texts came in another order when they were read again")
+        own = _losses(runs % 2 == 1, counts, *model)
+        target, background = (s + np.bincount(docs, np.repeat(o, runs // 2), len(keys)) for s, o in zip(sums.reshape(2, -1), own))
+        return pd.DataFrame({"key": keys, "target_bits": target, "background_bits": background})
 
     return losses
 
@@ -193,7 +206,8 @@ def score(docs: DataFrame, target: DataFrame, smoothing: float = 1.0) -> DataFra
     background.  ``smoothing`` is added to the count of every n-gram.  Losses
     are bits a byte.  Null texts and those without words, and all texts if
     there is no target text, score 0.  Extra columns are ignored; an empty
-    table gives no rows.
+    table gives no rows.  ``docs`` is read several times and must give its rows in
+    the same order each time, as files do; if it doesn't, the job fails.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
@@ -221,13 +235,15 @@ def score(docs: DataFrame, target: DataFrame, smoothing: float = 1.0) -> DataFra
     if len(grams):
         held, often = _table(count(wanted, among=grams))
         times[0, np.searchsorted(grams, held)] = often
-    frequent = spark.sparkContext.broadcast((grams, _losses(grams, times, *model)))
+    frequent = spark.sparkContext.broadcast((grams, _losses(grams & np.uint64(1) == 0, times, *model)))
 
     parts = max(1, -(-2 * total // GROUP_GRAMS))
     lists = texts.mapInArrow(_list_grams(parts, False, CHUNK_WORDS, frequent), LISTS).unionByName(
         wanted.mapInArrow(_list_grams(parts, True, CHUNK_WORDS, frequent), LISTS)
     )
-    sums = lists.groupBy("part").applyInPandas(_sum_losses(*model), "key long, target_bits double, background_bits double")
+    counted = lists.groupBy("part").applyInPandas(_count_lists, LISTS)
+    chunks = texts.mapInArrow(_list_texts(CHUNK_WORDS, frequent), LISTS).unionByName(counted)
+    sums = chunks.groupBy("chunk").applyInPandas(_sum_losses(*model), "key long, target_bits double, background_bits double")
     nothing = F.lit(None)
     every = rows.select(
         "key", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(1).alias("copies"), F.lit(0.0).alias("target_bits"), F.lit(0.0).alias("background_bits")
