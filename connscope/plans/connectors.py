@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from connscope import vocab
 from connscope.functions.apps import connector_tags, in_names
-from connscope.functions.calendar import last_complete_months, recent_weeks_start, ts_literal
+from connscope.functions.calendar import last_complete_months, recent_weeks_start
 from connscope.operators import adoption, clusters, filters
 from connscope.plans import defaults
 from connscope.session import fresh_dir, shared_dir

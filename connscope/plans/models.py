@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connscope.functions.apps import driver_family
-from connscope.functions.calendar import add_months, last_complete_months, month_range, recent_weeks_start, ts_literal, week_start
+from connscope.functions.calendar import add_months, last_complete_months, recent_weeks_start, ts_literal, week_start
 from connscope.functions.ids import normalized_gid
 from connscope.operators import filters, forecast, models, revenue, tools
 from connscope.plans import defaults
