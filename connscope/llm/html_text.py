@@ -47,6 +47,16 @@ CHROME_WORDS = set(
 HEADER_WORDS = {"header", "topbar"}
 # Words that names of page furniture have besides, as in "related-posts".
 PART_WORDS = set("area article bar block box button buttons container entry form icons item items link links list page post posts section signup site slot unit widget wrapper".split())
+# Reader comments go even where only an id names them, unless it is a heading's or a single paragraph's.
+COMMENT_WORDS = {"comment", "comments", "disqus", "reply", "replies"}
+COMMENT_PARTS = PART_WORDS | set("author body content count head header footer meta reader readers text thread title top user users".split())
+HOLDERS = {"div", "section", "ul", "ol", "li", "dl", "table", "details"}
+
+
+def is_comment(name: str) -> bool:
+    """Whether a whole name says nothing but reader comments, as "user-comments" and "comment-17" do."""
+    words = set(re.findall(r"[^\W\d_]+", name))
+    return bool(words & COMMENT_WORDS) and words <= COMMENT_WORDS | COMMENT_PARTS
 
 
 def is_furniture(name: str) -> bool:
@@ -99,6 +109,7 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
         if within:
             # Sections and headings of an article often have ids and classes made from their titles.
             chrome = any(is_furniture(n) for kind, value in named if kind != "id" for n in value.split())
+            chrome = chrome or name in HOLDERS and any(is_comment(n) for _, value in named for n in value.split())
         else:
             labels = {w for _, value in named for w in re.findall(r"[a-z]+", value)}
             chrome = name == "header" or labels & (CHROME_WORDS | HEADER_WORDS)

@@ -246,6 +246,12 @@ def test_article_sections_keep_their_text():
     assert html_text.page_blocks(page) == (["Search results", "A month", "Comments"], True)
 
 
+@pytest.mark.parametrize("given", ['id="comments"', 'class="comment-body"', 'class="box user-comments"', "id=comment-17", 'id="disqus_thread"'])
+def test_reader_comments_inside_an_article_go(given):
+    page = f'<article><h2 id="comments-on-the-budget">Budget</h2><p>One</p><div {given}><p>Me too</p><div>And me</div></div><section id="comment-law"><p>Two</p></section></article>'
+    assert html_text.page_blocks(page) == (["Budget", "One", "Two"], True)
+
+
 def test_empty_tables(spark):
     docs, labels = _docs(spark, ["a"]).where("false"), spark.createDataFrame([], "doc_id long, toxic int")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
