@@ -10,10 +10,11 @@ loss: above zero, it reads more like the target.
 
 The counts grow with the corpus, so no task holds a whole model.  The losses of
 frequent n-grams, of which there can only be so many, go to every task, which
-adds them up where the texts are.  The rarer ones are dealt over groups by their
-digest, packed with the documents that hold them.  A group counts its n-grams in
-both models, and each document's share of the loss goes back to it as one sum.
-So no group grows with the frequency of one word or phrase.
+adds them up where the texts are.  The rarer ones of each chunk of texts are
+dealt over groups by their digest.  A group counts its n-grams in both models and
+sends the counts back to the chunks, where each document's losses are added up.
+So no group grows with the frequency of one word or phrase, and what is shuffled
+grows with the texts only.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,32 +38,44 @@ ONE_IN = 1_000_000
 #: Frequent pairs are those of a sample, one document in so many, that occur there this often or more.
 SAMPLED, TIMES = 64, 8
 
-LISTS = "part int, wanted boolean, grams binary, runs binary, docs binary, keys binary"
+#: Digests of rarer n-grams have so many bits more than it takes to number all n-grams, which keeps them apart.
+SPARE_BITS = 20
 
+#: A row holds either a chunk's n-grams in one group, how often each occurs and in which documents, or the chunk's
+#: documents with the losses of their frequent n-grams.
+LISTS = "part int, chunk long, grams binary, runs binary, docs binary, ids array<long>, n_bytes binary, sums binary"
+COUNTS = "chunk long, runs binary, docs binary, ids array<long>, n_bytes binary, sums binary, counts binary"
+SCORES = "doc_id long, n_bytes long, target_bits double, background_bits double"
+KINDS = dict(part=pa.int32(), chunk=pa.int64(), grams=pa.binary(), runs=pa.binary(), docs=pa.binary(), ids=pa.list_(pa.int64()), n_bytes=pa.binary(), sums=pa.binary())
+WANTED = -1  # the chunk of all target texts
 
-def _chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Digests of the words of many texts, the words in each text and the texts' keys.
+
+def _chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray, list, np.ndarray]]:
+    """Digests of the words of many texts, the words in each text, the texts' ids and their bytes.
 
     Every text with words begins with the empty word, which stands for its border.
     """
     import xxhash
 
-    digest, words, sizes, keys, held = xxhash.xxh64_intdigest, [], [], [], 0
+    digest = xxhash.xxh64_intdigest
+    words, sizes, ids, n_bytes, held = [], [], [], [], 0
     for batch in batches:
         for part in batches_of(batch, 500):
-            for key, text in zip(part.column("key").to_pylist(), part.column("text").to_pylist()):
-                own = text.encode().split()  # bytes: ASCII white space only
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                data = text.encode()
+                own = data.split()  # bytes: ASCII white space only
                 if own:
                     own.insert(0, b"")
-                    words.append(np.fromiter(map(digest, own), np.uint64, len(own)))
-                    sizes.append(len(own))
-                    keys.append(key)
-                    held += len(own)
+                words.append(np.fromiter(map(digest, own), np.uint64, len(own)))
+                sizes.append(len(own))
+                ids.append(doc_id)
+                n_bytes.append(len(data))
+                held += len(own) + 1
                 if held >= most:
-                    yield np.concatenate(words), np.array(sizes), np.array(keys, np.int64)
-                    words, sizes, keys, held = [], [], [], 0
+                    yield np.concatenate(words), np.array(sizes), ids, np.array(n_bytes)
+                    words, sizes, ids, n_bytes, held = [], [], [], [], 0
     if held:
-        yield np.concatenate(words), np.array(sizes), np.array(keys, np.int64)
+        yield np.concatenate(words), np.array(sizes), ids, np.array(n_bytes)
 
 
 def _grams(words: np.ndarray) -> np.ndarray:
@@ -76,7 +89,7 @@ def _count_grams(most: int, pairs: bool, among: np.ndarray | None = None):
     """How often each task's texts have each word, or each pair; with ``among``, each of those n-grams."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, _, _ in _chunks(batches, most):
+        for words, *_ in _chunks(batches, most):
             grams = _grams(words)
             if among is None:
                 grams = grams[len(words) :] if pairs else grams[: len(words)]
@@ -95,11 +108,14 @@ def _table(counted: DataFrame) -> np.ndarray:
     return np.stack((rows["gram"].to_numpy().view(np.uint64), rows["times"].to_numpy().astype(np.uint64)))
 
 
-def _losses(grams: np.ndarray, counts: np.ndarray, vocabulary: int, target: int, background: int, smoothing: float) -> np.ndarray:
-    """What each n-gram costs in the target and in the background model, from how often both have it."""
+def _losses(word: np.ndarray, counts: np.ndarray, vocabulary: int, target: int, background: int, smoothing: float) -> np.ndarray:
+    """What n-grams cost in the target and in the background model, from how often both have them.
+
+    ``word`` tells words from pairs.
+    """
     counts = counts * np.array([[1.0], [target / max(background, 1)]])
     # A pair's loss is that of both words together less that of the first, which its own entry takes off.
-    own, word = -np.log2(counts + smoothing), grams & np.uint64(1) == 0
+    own = -np.log2(counts + smoothing)
     own[:, word] += np.log2(target + smoothing * vocabulary) + np.log2(counts[:, word] + smoothing * vocabulary)
     return own / 2
 
@@ -113,75 +129,80 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _row(*values) -> pa.RecordBatch:
-    kinds = pa.int32(), pa.bool_(), *[pa.binary()] * 4
-    return pa.record_batch([pa.array([x], k) for x, k in zip(values, kinds)], ["part", "wanted", "grams", "runs", "docs", "keys"])
+def _row(**values) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([values.get(name)], kind) for name, kind in KINDS.items()], list(KINDS))
 
 
-def _list_grams(parts: int, wanted: bool, most: int, frequent):
-    """Packed n-grams for each of ``parts`` ranges of digests; those of texts to be scored come with the texts' keys.
-
-    ``frequent`` n-grams and their losses are added up here, in a row without
-    n-grams for each chunk of texts.
-    """
-    edges = np.array([k * 2**64 // parts for k in range(parts)], np.uint64)
+def _list_grams(parts: int, bits: int, wanted: bool, most: int, frequent):
+    """Each chunk's documents and, for each of ``parts`` ranges of ``bits``-bit digests, its rarer n-grams."""
+    edges = np.array([k * 2**bits // parts for k in range(parts)], np.uint64)
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, sizes, keys in _chunks(batches, most):
+        from pyspark import TaskContext
+
+        known, losses = frequent.value
+        for k, (words, sizes, ids, n_bytes) in enumerate(_chunks(batches, most)):
+            chunk = WANTED if wanted else (TaskContext.get().partitionId() << 32) + k
             grams, docs = _grams(words), np.tile(np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes), 2)
-            known, losses = frequent.value
+            sums = np.zeros((2, len(sizes)))
             if len(known):
                 places = np.searchsorted(known, grams) % len(known)
                 common = known[places] == grams
-                if not wanted:
-                    sums = [_packed(np.bincount(docs[common], own[places[common]], len(sizes))) for own in losses]
-                    yield _row(int(keys[0] % parts), False, b"", *sums, _packed(keys))
+                sums = np.stack([np.bincount(docs[common], own[places[common]], len(sizes)) for own in losses])
                 grams, docs = grams[~common], docs[~common]
                 del places, common
-            if not len(grams):
-                continue
+            if not wanted:
+                yield _row(part=chunk % parts, chunk=chunk, ids=ids, n_bytes=_packed(n_bytes), sums=_packed(sums.ravel()))
+            grams = grams >> np.uint64(64 - bits) & ~np.uint64(1) | grams & np.uint64(1)
             order = np.argsort(grams)
             docs, grams = docs[order], grams[order]
-            starts = np.concatenate(([0], np.nonzero(grams[1:] != grams[:-1])[0] + 1, [len(grams)]))
+            starts = np.append(np.nonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])[0], len(grams))
             grams = grams[starts[:-1]]
             cuts = np.append(np.searchsorted(grams, edges), len(grams))
             for part in np.nonzero(np.diff(cuts))[0]:
                 a, b = cuts[part], cuts[part + 1]
-                own, runs = grams[a:b], np.diff(starts[a : b + 1]).astype(np.uint32)
-                row = [int(part), wanted, _packed(np.diff(own, prepend=np.uint64(0))), _packed(runs), b"", b""]
-                if not wanted:
-                    held = np.zeros(len(sizes), bool)
-                    held[docs[starts[a] : starts[b]]] = True
-                    places = (np.cumsum(held) - 1).astype(np.uint32)
-                    row[4:] = _packed(places[docs[starts[a] : starts[b]]]), _packed(keys[held])
-                yield _row(*row)
+                yield _row(
+                    part=int(part), chunk=chunk, grams=_packed(np.diff(grams[a:b], prepend=np.uint64(0))),
+                    runs=_packed(np.diff(starts[a : b + 1]).astype(np.uint32)),
+                    docs=None if wanted else _packed(docs[starts[a] : starts[b]]),
+                )
 
     return lists
 
 
+def _count_lists(rows: pa.Table) -> pa.Table:
+    """A group's rows with how often the target and the background have each n-gram; ``runs`` are odd for pairs then."""
+    texts = rows.filter(pc.is_valid(rows["ids"]))
+    rows = rows.filter(pc.is_null(rows["ids"]))
+    lists = [np.cumsum(_unpacked(g, np.uint64), dtype=np.uint64) for g in rows["grams"].to_pylist()]
+    runs = [_unpacked(r, np.uint32) for r in rows["runs"].to_pylist()]
+    grams, places = np.unique(np.concatenate([np.zeros(0, np.uint64), *lists]), return_inverse=True)
+    places = np.split(places, np.cumsum([len(x) for x in lists])[:-1]) if lists else []
+    wanted = [chunk == WANTED for chunk in rows["chunk"].to_pylist()]
+    counts = np.zeros((2, len(grams)), np.uint32)
+    for target, place, run in zip(wanted, places, runs):
+        counts[0 if target else 1][place] += run  # a list has each n-gram once
+    runs = [_packed(run * np.uint32(2) + (own & np.uint64(1)).astype(np.uint32)) for own, run in zip(lists, runs)]
+    found = [None if target else _packed(counts[:, place].ravel()) for target, place in zip(wanted, places)]
+    rows = rows.set_column(rows.column_names.index("runs"), "runs", pa.array(runs, pa.binary())).append_column("counts", pa.array(found, pa.binary()))
+    texts = texts.append_column("counts", pa.nulls(len(texts), pa.binary()))
+    return pa.concat_tables([texts, rows.filter(pc.is_valid(rows["counts"]))]).drop_columns(["part", "grams"])
+
+
 def _sum_losses(*model):
-    def losses(rows: pd.DataFrame) -> pd.DataFrame:
-        done = rows["grams"].map(len) == 0  # sums of frequent n-grams
-        out = [
-            pd.DataFrame({"key": _unpacked(k, np.int64), "target_bits": _unpacked(t, float), "background_bits": _unpacked(b, float)})
-            for k, t, b in zip(*(rows.loc[done, c] for c in ("keys", "runs", "docs")))
-        ]
-        rows = rows[~done]
+    """The losses of a chunk's documents."""
+
+    def losses(rows: pa.Table) -> pa.Table:
+        texts = rows.filter(pc.is_valid(rows["ids"])).to_batches()[0]
+        rows = rows.filter(pc.is_null(rows["ids"]))
+        sums = _unpacked(texts["sums"][0].as_py(), float).reshape(2, -1)
         if len(rows):
-            lists = [np.cumsum(_unpacked(g, np.uint64), dtype=np.uint64) for g in rows["grams"]]
-            runs = [_unpacked(r, np.uint32) for r in rows["runs"]]
-            grams, places = np.unique(np.concatenate(lists), return_inverse=True)
-            places = np.split(places, np.cumsum([len(x) for x in lists])[:-1])
-            counts = np.zeros((2, len(grams)))
-            for wanted, place, run in zip(rows["wanted"], places, runs):
-                counts[0 if wanted else 1][place] += run  # a list has each n-gram once
-            own = _losses(grams, counts, *model)
-            for wanted, place, run, docs, keys in zip(rows["wanted"], places, runs, rows["docs"], rows["keys"]):
-                if not wanted:
-                    docs, keys = _unpacked(docs, np.uint32), _unpacked(keys, np.int64)
-                    sums = [np.bincount(docs, np.repeat(o[place], run), len(keys)) for o in own]
-                    out.append(pd.DataFrame({"key": keys, "target_bits": sums[0], "background_bits": sums[1]}))
-        return pd.concat(out) if out else pd.DataFrame({"key": [], "target_bits": [], "background_bits": []})
+            runs, docs = (np.concatenate([_unpacked(x, np.uint32) for x in rows[c].to_pylist()]) for c in ("runs", "docs"))
+            counts = np.concatenate([_unpacked(x, np.uint32).reshape(2, -1) for x in rows["counts"].to_pylist()], 1)
+            own = _losses(runs & 1 == 0, counts, *model)
+            sums = np.stack([s + np.bincount(docs, np.repeat(o, runs >> 1), len(s)) for s, o in zip(sums, own)])
+        columns = texts["ids"][0].values, pa.array(_unpacked(texts["n_bytes"][0].as_py(), np.int64)), *map(pa.array, sums)
+        return pa.table(columns, ["doc_id", "n_bytes", "target_bits", "background_bits"])
 
     return losses
 
@@ -196,9 +217,8 @@ def score(docs: DataFrame, target: DataFrame, smoothing: float = 1.0) -> DataFra
     table gives no rows.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
-    texts = rows.select("key", "text")
-    wanted = settled(target.select(F.lit(0).cast("long").alias("key"), text_or_empty().alias("text")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    wanted = settled(target.select(F.lit(0).cast("long").alias("doc_id"), text_or_empty().alias("text")))
 
     def count(some: DataFrame, pairs: bool = False, among: np.ndarray | None = None) -> DataFrame:
         found = some.mapInArrow(_count_grams(CHUNK_WORDS, pairs, among), "gram long, times long")
@@ -210,7 +230,7 @@ def score(docs: DataFrame, target: DataFrame, smoothing: float = 1.0) -> DataFra
     learnt = wanted.where(length > 0).agg(F.coalesce(F.sum(length + 1), F.lit(0))).first()[0]  # a border counts as a word
     model = known + 1, learnt, total, smoothing  # words that only target texts have count as one more word
 
-    common = count(texts.where(F.pmod("key", F.lit(SAMPLED)) == 0), pairs=True).where(
+    common = count(texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SAMPLED)) == 0), pairs=True).where(
         (F.col("times") >= TIMES) & (F.col("times") * SAMPLED * ONE_IN >= total)
     )
     counts = [_table(words.where(F.col("times") * ONE_IN >= total)), _table(common)]
@@ -221,25 +241,15 @@ def score(docs: DataFrame, target: DataFrame, smoothing: float = 1.0) -> DataFra
     if len(grams):
         held, often = _table(count(wanted, among=grams))
         times[0, np.searchsorted(grams, held)] = often
-    frequent = spark.sparkContext.broadcast((grams, _losses(grams, times, *model)))
+    frequent = spark.sparkContext.broadcast((grams, _losses(grams & np.uint64(1) == 0, times, *model)))
 
     parts = max(1, -(-2 * total // GROUP_GRAMS))
-    lists = texts.mapInArrow(_list_grams(parts, False, CHUNK_WORDS, frequent), LISTS).unionByName(
-        wanted.mapInArrow(_list_grams(parts, True, CHUNK_WORDS, frequent), LISTS)
-    )
-    sums = lists.groupBy("part").applyInPandas(_sum_losses(*model), "key long, target_bits double, background_bits double")
-    nothing = F.lit(None)
-    every = rows.select(
-        "key", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(1).alias("copies"), F.lit(0.0).alias("target_bits"), F.lit(0.0).alias("background_bits")
-    ).unionByName(
-        sums.select("key", nothing.cast("long").alias("doc_id"), nothing.cast("long").alias("n_bytes"), F.lit(0).alias("copies"), "target_bits", "background_bits")
+    bits = min(64, (2 * total).bit_length() + SPARE_BITS)
+    lists = texts.mapInArrow(_list_grams(parts, bits, False, CHUNK_WORDS, frequent), LISTS).unionByName(
+        wanted.mapInArrow(_list_grams(parts, bits, True, CHUNK_WORDS, frequent), LISTS)
     )
-    # Rows that are equal in id and text share a key, and their sums.
-    merged = every.groupBy("key").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("copies").cast("int").alias("copies"),
-        F.sum("target_bits").alias("target_bits"), F.sum("background_bits").alias("background_bits"),
-    ).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    size = F.greatest("n_bytes", F.lit(1)) * F.col("copies")
-    return merged.select(
+    sums = lists.groupBy("part").applyInArrow(_count_lists, COUNTS).groupBy("chunk").applyInArrow(_sum_losses(*model), SCORES)
+    size = F.greatest("n_bytes", F.lit(1))
+    return sums.select(
         "doc_id", "n_bytes", (F.col("target_bits") / size).alias("target_loss"), (F.col("background_bits") / size).alias("background_loss")
     ).withColumn("score", F.col("background_loss") - F.col("target_loss"))
