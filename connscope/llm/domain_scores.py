@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from connscope.llm.common import WORD, batches_of, settled, text_or_empty
 
 #: Words that a task packs at once, and n-grams in a group, about.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 GROUP_GRAMS = 3_000_000
 
 #: An n-gram is frequent if it is at least one in so many words, which also bounds how many there are.
@@ -121,12 +121,16 @@ def _losses(word: np.ndarray, counts: np.ndarray, vocabulary: int, target: int,
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second ones and so on, which compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The numbers' first bytes, then their second ones and so on, compressed."""
+    import zstandard
+
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    import zstandard
+
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _row(**values) -> pa.RecordBatch:
