@@ -51,6 +51,14 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first longer form of it that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def batches_of(batch, rows: int) -> Iterator:
     """Slices of an Arrow batch, so that a few very long texts don't expand together."""
     for start in range(0, batch.num_rows, rows):

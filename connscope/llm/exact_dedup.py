@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from connscope.llm.common import batches_of, text_or_empty
+from connscope.llm.common import batches_of, free_name, text_or_empty
 
 #: Bytes of text that one task's trie holds before it writes subtrees out.
 TRIE_BYTES = 96 << 20
@@ -215,7 +215,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, less the rows whose text a smaller id also has."""
-    dropped = exact_groups(docs).where("not kept").select(F.col("doc_id").alias("__dropped"), F.col("text_sha256").alias("__digest")).distinct()
+    key, of_text = free_name(docs, "__dropped"), free_name(docs, "__digest")
+    dropped = exact_groups(docs).where("not kept").select(F.col("doc_id").alias(key), F.col("text_sha256").alias(of_text)).distinct()
     # An id can stand for several texts, of which only the copies go.
     digest = F.sha2(F.encode(normalised(text_or_empty()), "UTF-8"), 256)
-    return docs.join(dropped, (F.col("doc_id") == F.col("__dropped")) & (digest == F.col("__digest")), "left_anti")
+    return docs.join(dropped, (F.col("doc_id") == F.col(key)) & (digest == F.col(of_text)), "left_anti")

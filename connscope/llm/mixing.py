@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from connscope.llm.common import WORD, settled, text_or_empty
+from connscope.llm.common import WORD, free_name, settled, text_or_empty
 
 SLICE_BITS = 16
 
@@ -116,5 +116,6 @@ def mixed_documents(docs: DataFrame, **parameters) -> DataFrame:
     Keeps all columns of ``docs``.  Works from the ids, so rows with equal ids are taken alike.
     """
     taken = mix(docs, **parameters).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    taken = taken.select(F.col("doc_id").alias("__taken"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("__copy"))
-    return docs.join(taken, docs.doc_id.eqNullSafe(taken["__taken"])).drop("__taken", "__copy")
+    key, copy = free_name(docs, "__taken"), free_name(docs, "__copy")
+    taken = taken.select(F.col("doc_id").alias(key), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(copy))
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col(key))).drop(key, copy)

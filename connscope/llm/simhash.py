@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connscope.llm.common import connected_components, settled, text_or_empty
+from connscope.llm.common import connected_components, free_name, settled, text_or_empty
 
 #: Posting lists up to this length are compared in pairs, longer ones through midpoints.
 PAIRED = 2_000
@@ -209,6 +209,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
 
 
 def one_of_each(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
-    """``docs`` with all its columns, less every row that has a near duplicate with a smaller id."""
-    dropped = near_duplicates(docs, shingle, bits).where("doc_id > component_id").select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")
+    """``docs`` with all its columns, less every row but the smallest id of each group that near duplicates link.
+
+    Rows that repeat an id stay or go together; rows without an id stay.
+    """
+    key = free_name(docs, "__dropped")
+    dropped = near_duplicates(docs, shingle, bits).where("doc_id > component_id").select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(dropped, F.col("doc_id") == F.col(key), "left_anti")

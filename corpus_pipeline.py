@@ -15,14 +15,17 @@ from connscope.session import fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents that aren't predicted toxic, by a model of the labels that aren't held out."""
     return toxicity.without_toxic(docs, queries.toxicity_labels(spark, data_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The first document of each group whose texts are equal but for white space."""
     return exact_dedup.without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The first document of each group whose fingerprints are at most four bits apart."""
     return simhash.one_of_each(docs, shingle=4, bits=4)
 
 
