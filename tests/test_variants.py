@@ -1,6 +1,10 @@
 """Spelling-variant groups against brute force: all pairs, edit distance, union-find."""
 
-from connscope.operators.variants import variant_groups
+import random
+
+from pyspark.sql import functions as F
+
+from connscope.operators.variants import variant_groups, variant_links
 from connscope.sources import read_handshakes, table_path
 
 
@@ -70,3 +74,29 @@ def test_a_long_chain_of_single_edits_is_one_group(spark):
     got = {r["name"]: r["group_name"] for r in variant_groups(names).collect()}
     assert {got[c] for c in chain} == {"a" * 12}
     assert got["zzzzzzzzzzzz"] == "zzzzzzzzzzzz"
+
+
+def _edited(name, rng):
+    """The name with one character replaced, added or removed anywhere, ends included."""
+    i, letter = rng.randrange(len(name) + 1), rng.choice("ab/é")
+    return rng.choice([name[:i] + letter + name[i + 1:], name[:i] + letter + name[i:], name[:i] + name[i + 1:]])
+
+
+def test_edits_anywhere_in_names_of_any_length_match_brute_force(spark):
+    # Made-up names of two letters, so that many are near each other.
+    rng = random.Random(5)
+    names = ["".join(rng.choice("ab") for _ in range(rng.choice([1, 4, 5, 6, 7, 9, 16, 17, 40]))) for _ in range(60)]
+    names += [_edited(n, rng) for n in names for _ in range(2)]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    for min_length in (1, 5):
+        got = sorted(tuple(r) for r in variant_groups(df, min_length).select("name", "group_name", "rows").collect())
+        assert got == brute_force(names, min_length)
+
+
+def test_long_names_are_not_broadcast_character_by_character(spark):
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("abcdefgh") for _ in range(2000)) for _ in range(20)]
+    norms = spark.createDataFrame([(t,) for t in [*texts, texts[0][:-1]]], "norm string").withColumn("v", F.sha2("norm", 256)).checkpoint()
+    links = variant_links(norms)
+    assert len(links.collect()) == 2
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
