@@ -15,7 +15,7 @@ from connscope.operators.enrich import platform_errors as errors
 from connscope.operators.sessions import sessions
 from connscope.plans import defaults
 from connscope.session import fresh_dir
-from connscope.sinks import publish, read_published
+from connscope.sinks import Store, publish, read_published
 from connscope.sources import read_batches, read_billing, read_handshakes, read_projects, table_path
 
 FLAT = list(schemas.FLAT_COLUMNS)
@@ -51,23 +51,21 @@ def unknown_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_handshakes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split handshakes into clean rows and quarantined rows with reasons.
 
-    One pass: every row is tagged once and the table is published under
-    ``root`` partitioned by ``status`` (``clean`` or ``quarantine``), so
-    either part is read by partition pruning.  Returns the quarantined rows.
+    The parts are tables ``clean`` and ``quarantine`` of a store under ``root``,
+    replaced in one step.  Each is written by a pass of its own, since one pass
+    into two folders would have to sort all rows.  Returns the quarantined rows.
     """
-    root = (root or fresh_dir(spark, "validated")).rstrip("/")
-    tagged = _hs(spark, data_dir).withColumn("reason", quality.quarantine_reason())
-    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    publish(tagged.withColumn("status", status), f"{root}/handshakes", skip_empty=False, partition_by=["status"])
-    return read_validated(spark, root, "quarantine").select(*FLAT, "reason")
+    root = root or fresh_dir(spark, "validated")
+    store, rows, reason = Store(root), _hs(spark, data_dir), quality.quarantine_reason()
+    clean = store.write(rows.where(reason.isNull()), "clean")
+    store.commit(spark, clean | store.write(rows.withColumn("reason", reason).where(F.col("reason").isNotNull()), "quarantine"))
+    return read_validated(spark, root, "quarantine")
 
 
 def read_validated(spark: SparkSession, root: str, status: str) -> DataFrame:
-    """The ``clean`` or ``quarantine`` part of the published validation table."""
-    schema = StructType(schemas.HANDSHAKES.fields + [StructField("reason", StringType()), StructField("status", StringType())])
-    table = read_published(spark, f"{root.rstrip('/')}/handshakes", schema)
-    part = table.where(F.col("status") == status).drop("status")
-    return part.drop("reason") if status == "clean" else part
+    """The ``clean`` or ``quarantine`` part of the published validation tables."""
+    reason = [StructField("reason", StringType())] if status == "quarantine" else []
+    return Store(root).read(spark, status, StructType(schemas.HANDSHAKES.fields + reason)).select(*FLAT, *(f.name for f in reason))
 
 
 def dedupe_handshakes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Publishing: versioned swaps, skipped empty results, failed writes, partition replacement."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -122,3 +123,20 @@ def test_a_batch_is_appended_once_to_all_tables(spark):
     assert not append_batch({"good": frame("b"), "bad": frame("c")}, root, 1)
     assert sorted(r["v"] for r in read_appended(spark, root, "good", P).collect()) == ["a", "a", "b"]
     assert [r["v"] for r in read_appended(spark, root, "bad", P).collect()] == ["c"]
+
+
+def test_validation_keeps_every_row_without_sorting_by_part(spark, tmp_path, monkeypatch):
+    from connscope import schemas
+    from connscope.plans import quality
+
+    # Made-up handshakes; a write into partition folders would sort, and spill, all of them.
+    time = datetime(2024, 3, 1)
+    rows = [(time, gid, day) for gid in ("a" * 24, None, "short") for day in ("2024-03-01", "2024-02-30")] * 2
+    found = spark.createDataFrame(rows, "rt timestamp, gid__oid string, processed_date string")
+    found.write.parquet(f"{tmp_path}/handshakes.parquet")
+    monkeypatch.delattr(type(found.write), "partitionBy")
+    root = fresh_dir(spark, "t_validated")
+    bad = quality.validate_handshakes(spark, str(tmp_path), root)
+    assert bad.columns == [*schemas.FLAT_COLUMNS, "reason"]
+    assert {r["reason"]: r["count"] for r in bad.groupBy("reason").count().collect()} == {"null_gid": 4, "bad_gid": 4, "bad_processed_date": 2}
+    assert _rows(quality.read_validated(spark, root, "clean").select("gid__oid", "processed_date")) == [("a" * 24, "2024-03-01")] * 2
