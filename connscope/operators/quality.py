@@ -13,9 +13,31 @@ from connscope.functions.ids import is_object_id, normalized_gid
 DATE_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def _met(digest: F.Column, bits: F.Column) -> F.Column:
+    """Whether the bitmap ``bits`` of the digest's bucket has the digest's bit."""
+    at = F.bitmap_bit_position(digest)
+    byte = F.conv(F.hex(F.substring(bits, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+
+
 def copies(df: DataFrame, columns, count_col: str = "copies") -> DataFrame:
-    """One row per distinct row (NULL equals NULL) with its number of copies."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_col))
+    """One row per distinct row (NULL equals NULL) with its number of copies.
+
+    Only digests of all rows are shuffled.  Those that recur are marked in a
+    bitmap, 16 MB at most, that goes to every task.  Rows that it doesn't mark
+    have no copies and stay where they are; the others are compared whole.
+    """
+    digest = F.xxhash64(*columns)
+    place = F.pmod("digest", F.lit(2**27))
+    recurring = df.groupBy(digest.alias("digest")).count().where(F.col("count") > 1).select(place.alias("place"))
+    marked = recurring.groupBy(F.bitmap_bucket_number("place").alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("__bits")
+    ).checkpoint()
+    own = F.pmod(digest, F.lit(2**27))
+    rows = df.select(*columns, own.alias("__place")).join(F.broadcast(marked), F.bitmap_bucket_number("__place") == F.col("__bucket"), "left")
+    met = _met(F.col("__place"), F.col("__bits"))
+    compared = rows.where(met).groupBy(*columns).agg(F.count(F.lit(1)).alias(count_col))
+    return rows.where(~met).select(*columns, F.lit(1).cast("long").alias(count_col)).unionByName(compared)
 
 
 def valid_date_text(c) -> F.Column:
